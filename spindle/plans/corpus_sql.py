@@ -153,3 +153,9 @@ def ingestion_point_sql(table: str, fraction_num: int, fraction_den: int) -> str
 
 WORD_COUNT_AS_OF_SQL = "WITH " + corpus_as_of_cte(ingestion_point_sql("doc_lines", 1, 2)) + """
 SELECT word, count(*)::BIGINT AS cnt FROM tokens GROUP BY word"""
+
+WORD_COUNT_MERGED_SQL = "WITH " + corpus_as_of_cte(ingestion_point_sql("doc_lines", 3, 4)) + """
+SELECT word, count(*)::BIGINT AS cnt FROM tokens GROUP BY word"""
+
+INDEX_UPSERTED_SQL = "WITH " + corpus_as_of_cte(ingestion_point_sql("doc_lines", 3, 4)) + """
+SELECT word, doc, count(*)::BIGINT AS tf FROM tokens GROUP BY word, doc"""

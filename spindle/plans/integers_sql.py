@@ -50,3 +50,8 @@ SELECT rank, value FROM r WHERE rank <= 100"""
 
 PER_FILE_NUMBERED_SORT_SQL = "WITH " + INTEGER_LINES_CTE + """
 SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY value)::BIGINT AS position, value FROM valid"""
+
+NUMBERED_SORT_APPENDED_SQL = "WITH " + INTEGER_LINES_CTE + """
+SELECT row_number() OVER (ORDER BY value)::BIGINT AS position, value FROM valid
+WHERE ingested_at <= (SELECT make_timestamp(min(epoch_us(ingested_at))
+        + ((max(epoch_us(ingested_at)) - min(epoch_us(ingested_at))) * 3) // 4) FROM number_lines)"""
