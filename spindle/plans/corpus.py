@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.functions.text import base_name, utc_day, words
-from spindle.operators import ordering, text
+from spindle.operators import ordering, similarity, sketches, text
 from spindle.plans.params import ingestion_point
 from spindle.sources.corpus import corpus_as_of, current_corpus, doc_corpus
 from spindle.sources.tables import read_table
@@ -252,3 +252,30 @@ def non_ascii_line_report(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("file_path")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("n").cast("bigint").alias("chars"))
     )
+
+
+def approx_heavy_words(spark: SparkSession, folder: str, support: float = 0.001, error: float = 0.0001) -> DataFrame:
+    """word, est_cnt: words with at least ``support`` of all occurrences, from mergeable
+    Misra-Gries summaries."""
+    return sketches.heavy_hitters(text.tokenize(_corpus(spark, folder)), support, error)
+
+
+def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
+    """distinct_words: a HyperLogLog++ estimate of the vocabulary size."""
+    return sketches.distinct_count(text.tokenize(_corpus(spark, folder)))
+
+
+def approx_distinct_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """file_path, distinct_words: a HyperLogLog++ estimate of each file's vocabulary."""
+    return sketches.distinct_count_by(text.tokenize(_corpus(spark, folder), keep=["file_path"]), "file_path")
+
+
+def document_cosine_similarity(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """doc_a, doc_b, cosine for document pairs whose tf vectors have cosine >= threshold."""
+    return similarity.cosine_pairs(_tf(spark, folder), threshold)
+
+
+def near_duplicate_files(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """doc_a, doc_b, est_jaccard for documents whose word sets overlap highly (MinHash candidates,
+    exact Jaccard)."""
+    return similarity.near_duplicates(_tf(spark, folder).select("doc", "word"), threshold)

@@ -159,3 +159,40 @@ SELECT word, count(*)::BIGINT AS cnt FROM tokens GROUP BY word"""
 
 INDEX_UPSERTED_SQL = "WITH " + corpus_as_of_cte(ingestion_point_sql("doc_lines", 3, 4)) + """
 SELECT word, doc, count(*)::BIGINT AS tf FROM tokens GROUP BY word, doc"""
+
+INVERTED_INDEX_SQL = "WITH " + CORPUS_CTE + """,
+tf AS (SELECT word, doc, count(*)::BIGINT AS tf FROM tokens GROUP BY word, doc)
+SELECT word, list({'doc': doc, 'tf': tf} ORDER BY doc) AS postings FROM tf GROUP BY word"""
+
+DOCUMENT_COSINE_SIMILARITY_SQL = "WITH " + CORPUS_CTE + """,
+tf AS (SELECT word, doc, count(*)::BIGINT AS tf FROM tokens GROUP BY word, doc),
+n AS (SELECT doc, sqrt(sum(tf * tf)) AS norm FROM tf GROUP BY doc),
+d AS (SELECT a.doc AS doc_a, b.doc AS doc_b, sum(a.tf * b.tf) AS dot
+      FROM tf a JOIN tf b ON a.word = b.word AND a.doc < b.doc GROUP BY 1, 2)
+SELECT doc_a, doc_b, dot / (na.norm * nb.norm) AS cosine
+FROM d JOIN n na ON na.doc = doc_a JOIN n nb ON nb.doc = doc_b
+WHERE dot / (na.norm * nb.norm) >= 0.8"""
+
+NEAR_DUPLICATE_JACCARD_SQL = "WITH " + CORPUS_CTE + """,
+dw AS (SELECT DISTINCT doc, word FROM tokens),
+n AS (SELECT doc, count(*) AS n FROM dw GROUP BY doc),
+s AS (SELECT a.doc AS doc_a, b.doc AS doc_b, count(*) AS shared
+      FROM dw a JOIN dw b ON a.word = b.word AND a.doc < b.doc GROUP BY 1, 2)
+SELECT doc_a, doc_b, shared / (na.n + nb.n - shared) AS est_jaccard
+FROM s JOIN n na ON na.doc = doc_a JOIN n nb ON nb.doc = doc_b
+WHERE shared / (na.n + nb.n - shared) >= 0.8"""
+
+DOCS_WITH_ALL_TERMS_SQL = "WITH " + CORPUS_CTE + """,
+tf AS (SELECT word, doc, count(*)::BIGINT AS tf FROM tokens GROUP BY word, doc),
+terms AS (SELECT word FROM (SELECT word, count(*) AS df FROM tf GROUP BY word) ORDER BY df DESC, word LIMIT 2)
+SELECT doc, sum(tf)::BIGINT AS hits FROM tf JOIN terms USING (word)
+GROUP BY doc HAVING count(*) = (SELECT count(*) FROM terms)"""
+
+RANKED_TERM_SEARCH_SQL = "WITH " + CORPUS_CTE + """,
+tf AS (SELECT word, doc, count(*)::BIGINT AS tf FROM tokens GROUP BY word, doc),
+dfs AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+terms AS (SELECT word, df FROM dfs ORDER BY df DESC, word LIMIT 3),
+d AS (SELECT count(DISTINCT doc) AS n FROM corpus),
+s AS (SELECT doc, sum(tf * ln(d.n::DOUBLE / terms.df)) AS score FROM tf JOIN terms USING (word), d GROUP BY doc),
+r AS (SELECT row_number() OVER (ORDER BY score DESC, doc)::INTEGER AS rank, doc, score FROM s)
+SELECT * FROM r WHERE rank <= 10"""
