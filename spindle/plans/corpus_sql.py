@@ -196,3 +196,7 @@ d AS (SELECT count(DISTINCT doc) AS n FROM corpus),
 s AS (SELECT doc, sum(tf * ln(d.n::DOUBLE / terms.df)) AS score FROM tf JOIN terms USING (word), d GROUP BY doc),
 r AS (SELECT row_number() OVER (ORDER BY score DESC, doc)::INTEGER AS rank, doc, score FROM s)
 SELECT * FROM r WHERE rank <= 10"""
+
+HOURLY_WORD_COUNTS_SQL = "WITH " + CORPUS_CTE + """
+SELECT time_bucket(INTERVAL 1 hour, written_at) AS window_start, word, count(*)::BIGINT AS cnt
+FROM tokens GROUP BY 1, 2"""

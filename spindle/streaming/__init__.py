@@ -1,0 +1 @@
+"""Structured Streaming versions of the jobs: results kept current as lines arrive."""
