@@ -56,9 +56,15 @@ def _squared_distance(point: Column, centre: Sequence[float]) -> Column:
     return total
 
 
-def nearest(point: Column, centroids: Centroids) -> Column:
-    """struct(distance, cluster_id, sq_distance) of the nearest centroid; ties to the lowest id."""
+def nearest(point: Column, centroids: Centroids, float32_assign: bool = False) -> Column:
+    """struct(distance, cluster_id, sq_distance) of the nearest centroid; ties to the lowest id.
+
+    With ``float32_assign`` the point's coordinates are rounded to 32-bit floats for
+    the comparison only, as the original job did; means still use the doubles.
+    """
     ids, dims = _check(centroids)
+    if float32_assign:
+        point = point.cast("array<float>").cast("array<double>")
     if len(ids) * dims <= _UNROLL_LIMIT:
         options = []
         for cid in ids:
@@ -104,9 +110,9 @@ def centroid_distances(points: DataFrame, centroids: Centroids, point: str = "po
     return points.select("*", F.inline(rows))
 
 
-def assign_clusters(points: DataFrame, centroids: Centroids, point: str = "point") -> DataFrame:
+def assign_clusters(points: DataFrame, centroids: Centroids, point: str = "point", float32_assign: bool = False) -> DataFrame:
     """``*points``, cluster_id, distance: each point with its nearest centroid."""
-    best = nearest(F.col(point), centroids)
+    best = nearest(F.col(point), centroids, float32_assign)
     return points.withColumn("_best", best).select(
         *points.columns, F.col("_best.cluster_id").alias("cluster_id"), F.col("_best.distance").alias("distance")
     )
@@ -175,17 +181,32 @@ class KMeansRun:
         )
 
 
-def kmeans_step(points: DataFrame, centroids: Centroids, iteration: int = 0, tol: float = DEFAULT_TOL, point: str = "point") -> Pass:
+def kmeans_step(
+    points: DataFrame,
+    centroids: Centroids,
+    iteration: int = 0,
+    tol: float = DEFAULT_TOL,
+    point: str = "point",
+    float32_assign: bool = False,
+) -> Pass:
     """One pass: assign, average, compare.  Only ``k`` rows reach the driver.
 
     The pass's squared error (each point against the new centre of its cluster)
     follows from the same aggregate: sum(|p - c_old|^2) - n * |m - c_old|^2.
     """
     _, dims = _check(centroids)
-    best = nearest(F.col(point), centroids)
+    best = nearest(F.col(point), centroids, float32_assign)
+    # With float32 assignment the squared distance is recomputed on the doubles.
     assigned = points.select(F.col(point), best.alias("_b")).select(
         point, F.col("_b.cluster_id").alias("cluster_id"), F.col("_b.sq_distance").alias("sq_distance")
     )
+    if float32_assign:
+        lookup = F.array(*[F.array(*[F.lit(float(v)) for v in centroids[c]]) for c in sorted(centroids)])
+        ids = sorted(centroids)
+        index = F.array_position(F.array(*[F.lit(c) for c in ids]), F.col("cluster_id"))
+        centre = F.element_at(lookup, index.cast("int"))
+        sq = F.aggregate(F.zip_with(F.col(point), centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
+        assigned = assigned.withColumn("sq_distance", sq)
     rows = update_centroids(assigned, dims, point).collect()
     new, sizes, stable, shift, sse = {}, {}, {}, {}, 0.0
     for r in rows:
@@ -207,6 +228,7 @@ def kmeans(
     tol: float = DEFAULT_TOL,
     first_iteration: int = 0,
     point: str = "point",
+    float32_assign: bool = False,
 ) -> KMeansRun:
     """Runs passes ``first_iteration`` .. ``max_iter - 1`` from ``start`` until all ``k`` clusters are stable.
 
@@ -223,7 +245,7 @@ def kmeans(
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for it in range(first_iteration, max_iter):
-            step = kmeans_step(data, current, it, tol, point)
+            step = kmeans_step(data, current, it, tol, point, float32_assign)
             run.passes.append(step)
             current = step.centroids
             if step.stable_clusters == run.k or not current:
@@ -263,3 +285,25 @@ def total_sse(points: DataFrame, centroids: Centroids, point: str = "point") ->
     best = nearest(F.col(point), centroids)
     value = points.select(best["sq_distance"].alias("d2")).agg(F.sum("d2")).collect()[0][0]
     return float(value or 0.0)
+
+
+def centroid_shift(old: DataFrame, new: DataFrame, tol: float = DEFAULT_TOL) -> DataFrame:
+    """cluster_id, shift, stable: the largest coordinate move of each surviving centroid.
+
+    ``old`` and ``new`` hold cluster_id, centroid; stable when no coordinate moved more
+    than ``tol``.  Both sides hold at most k rows.
+    """
+    moved = F.array_max(F.zip_with(F.col("o.centroid"), F.col("n.centroid"), lambda a, b: F.abs(a - b)))
+    return (
+        new.alias("n")
+        .join(F.broadcast(old.alias("o")), "cluster_id")
+        .select("cluster_id", moved.alias("shift"))
+        .withColumn("stable", F.col("shift") <= tol)
+    )
+
+
+def convergence(shifts: DataFrame, k: int) -> DataFrame:
+    """stable_clusters, converged: converged when all ``k`` starting clusters are stable."""
+    return shifts.agg(F.count_if("stable").alias("stable_clusters")).withColumn(
+        "converged", F.col("stable_clusters") == F.lit(k)
+    )
