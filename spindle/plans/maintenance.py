@@ -1,55 +1,27 @@
 """Incremental maintenance of stored results as new and rewritten files arrive.
 
-Stored tables are Parquet folders partitioned by a hash bucket of their key.  An
-update computes only what changed, materializes the new content of the touched
-buckets in the shared checkpoint folder (cutting the lineage back to the table
-being replaced), and rewrites just those buckets with dynamic partition
-overwrite.  Untouched buckets are never read or written.
+Stored word counts and indexes are bucketed Parquet tables (see
+``spindle.sources.bucketed``): an update computes only what changed and rewrites
+just the buckets it touches.  The stored numbering is kept as value runs, one
+row per distinct value, and renumbered with bucketed prefix sums.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.functions.text import base_name, is_hidden
 from spindle.operators import ordering, text
 from spindle.plans.params import ingestion_point
 from spindle.session import broadcast_if_bounded, cut_lineage, work_path
+from spindle.sources import bucketed
 from spindle.sources.corpus import corpus_as_of, doc_corpus
 from spindle.sources.integers import integer_lines
 from spindle.sources.tables import read_table
 
-# Hash buckets of a stored table; an update rewrites only the buckets it touches.
-TABLE_BUCKETS = 64
-
-
-def bucket_of(key: Column, buckets: int = TABLE_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = TABLE_BUCKETS) -> None:
-    """Writes a new stored table, partitioned by the hash bucket of ``key``."""
-    df.withColumn("bucket", bucket_of(F.col(key), buckets)).write.mode("errorifexists").partitionBy("bucket").parquet(path)
-
-
-def replace_buckets(spark: SparkSession, path: str, content: DataFrame) -> None:
-    """Overwrites, in place, exactly the buckets present in ``content`` (which carries ``bucket``)."""
-    frozen = cut_lineage(content)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        frozen.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def _touched(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col("bucket").isin(buckets))
-
-
 def _changed_files(doc_lines: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFrame:
     """file_path of visible files with rows ingested in (t1, t2]."""
     window = (F.col("ingested_at") > F.lit(t1)) & (F.col("ingested_at") <= F.lit(t2))
@@ -67,11 +39,11 @@ def merge_word_counts(spark: SparkSession, doc_lines: DataFrame, table: str, t1:
     before = text.word_count(corpus_as_of(lines, t1)).select("word", (-F.col("cnt")).alias("cnt"))
     after = text.word_count(corpus_as_of(lines, t2))
     delta = before.unionByName(after).groupBy("word").agg(F.sum("cnt").alias("cnt")).filter(F.col("cnt") != 0)
-    delta = cut_lineage(delta.withColumn("bucket", bucket_of(F.col("word"))))
+    delta = cut_lineage(delta.withColumn("bucket", bucketed.bucket_of(["word"])))
     buckets = [r.bucket for r in delta.select("bucket").distinct().collect()]
     if not buckets:
         return
-    stored = _touched(spark, table, buckets).select("word", "cnt", "bucket")
+    stored = bucketed.read(spark, table, "cnt", buckets).select("word", "cnt", "bucket")
     merged = (
         stored.unionByName(delta.select("word", "cnt", "bucket"))
         .groupBy("word", "bucket")
@@ -79,7 +51,7 @@ def merge_word_counts(spark: SparkSession, doc_lines: DataFrame, table: str, t1:
         .filter(F.col("cnt") > 0)
         .select("word", "cnt", "bucket")
     )
-    replace_buckets(spark, table, merged)
+    bucketed.rewrite(spark, table, merged, buckets, "cnt")
 
 
 def word_count_merge(
@@ -95,9 +67,9 @@ def word_count_merge(
     t2 = t2 or ingestion_point(doc_lines, 0.75)
     if table is None:
         table = work_path(spark, "word-counts")
-        write_bucketed(text.word_count(corpus_as_of(doc_lines, t1)), table, "word")
+        bucketed.create(text.word_count(corpus_as_of(doc_lines, t1)), table, ["word"])
     merge_word_counts(spark, doc_lines, table, t1, t2)
-    return spark.read.parquet(table).select("word", "cnt")
+    return bucketed.read(spark, table, "cnt").select("word", "cnt")
 
 
 def upsert_index(spark: SparkSession, doc_lines: DataFrame, index: str, t1: dt.datetime, t2: dt.datetime) -> None:
@@ -107,16 +79,16 @@ def upsert_index(spark: SparkSession, doc_lines: DataFrame, index: str, t1: dt.d
     dropped and recomputed from every file sharing their name.
     """
     changed_docs = _changed_files(doc_lines, t1, t2).select(base_name(F.col("file_path")).alias("doc")).distinct()
-    changed_docs = cut_lineage(changed_docs.withColumn("bucket", bucket_of(F.col("doc"))))
+    changed_docs = cut_lineage(changed_docs.withColumn("bucket", bucketed.bucket_of(["doc"])))
     buckets = [r.bucket for r in changed_docs.select("bucket").distinct().collect()]
     if not buckets:
         return
     small = broadcast_if_bounded(changed_docs.select("doc"))
     lines = doc_lines.withColumn("doc", base_name(F.col("file_path"))).join(small, "doc", "left_semi").drop("doc")
     fresh = text.term_frequencies(doc_corpus(corpus_as_of(lines, t2)))
-    kept = _touched(spark, index, buckets).join(small, "doc", "left_anti")
+    kept = bucketed.read(spark, index, "tf", buckets).join(small, "doc", "left_anti")
     content = kept.select("word", "doc", "tf").unionByName(fresh.select("word", "doc", "tf"))
-    replace_buckets(spark, index, content.withColumn("bucket", bucket_of(F.col("doc"))))
+    bucketed.rewrite(spark, index, content.withColumn("bucket", bucketed.bucket_of(["doc"])), buckets, "tf")
 
 
 def inverted_index_upsert(
@@ -129,9 +101,9 @@ def inverted_index_upsert(
     t2 = t2 or ingestion_point(doc_lines, 0.75)
     if index is None:
         index = work_path(spark, "index")
-        write_bucketed(text.term_frequencies(doc_corpus(corpus_as_of(doc_lines, t1))), index, "doc")
+        bucketed.create(text.term_frequencies(doc_corpus(corpus_as_of(doc_lines, t1))), index, ["doc"])
     upsert_index(spark, doc_lines, index, t1, t2)
-    return spark.read.parquet(index).select("word", "doc", "tf")
+    return bucketed.read(spark, index, "tf").select("word", "doc", "tf")
 
 
 def append_numbers(

@@ -1,0 +1,75 @@
+"""Parquet tables partitioned by a hash bucket of their key, updated in place.
+
+An update rewrites exactly the buckets it touches with dynamic partition
+overwrite and never reads or writes the others.  Every touched bucket receives a
+marker row (null key, zero value) besides its new content, so a bucket whose
+keys all disappear is still rewritten; readers keep only rows whose value is
+positive.  The new content is materialized in the shared checkpoint folder
+before the overwrite, which cuts its lineage back to the files being replaced.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spindle.session import cut_lineage
+
+# Hash buckets of a stored table; an update rewrites only the buckets it touches.
+TABLE_BUCKETS = 64
+
+
+def bucket_of(keys: Sequence[str], buckets: int = TABLE_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def create(df: DataFrame, path: str, keys: Sequence[str], buckets: int = TABLE_BUCKETS) -> None:
+    """Writes a new table; ``path`` must not exist yet."""
+    df.withColumn("bucket", bucket_of(keys, buckets)).write.mode("errorifexists").partitionBy("bucket").parquet(path)
+
+
+def read(spark: SparkSession, path: str, value: str, buckets: Sequence[int] | None = None) -> DataFrame:
+    """The live rows (positive ``value``) of a table, optionally of some buckets only, with ``bucket``."""
+    rows = spark.read.parquet(path)
+    if buckets is not None:
+        rows = rows.filter(F.col("bucket").isin(list(buckets)))
+    return rows.filter(F.col(value) > 0)
+
+
+def rewrite(spark: SparkSession, path: str, content: DataFrame, buckets: Sequence[int], value: str) -> None:
+    """Replaces the listed buckets of the table at ``path`` by ``content`` (which carries ``bucket``)."""
+    fields = [f for f in content.schema.fields if f.name != "bucket"]
+    markers = spark.createDataFrame(
+        [tuple(0 if f.name == value else None for f in fields) + (b,) for b in buckets],
+        content.select(*[f.name for f in fields], "bucket").schema,
+    )
+    frozen = cut_lineage(content.select(*[f.name for f in fields], "bucket").unionByName(markers))
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        frozen.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], value: str) -> None:
+    """Sets ``value`` for each key in ``updates`` (absolute values; zero or less removes the key)."""
+    staged = cut_lineage(updates.select(*keys, value).withColumn("bucket", bucket_of(keys)))
+    buckets = [r.bucket for r in staged.select("bucket").distinct().collect()]
+    if not buckets:
+        return
+    if path_exists(spark, path):
+        kept = read(spark, path, value, buckets).join(staged.select(*keys), list(keys), "left_anti")
+        content = kept.select(*keys, value, "bucket").unionByName(staged)
+    else:
+        content = staged
+    rewrite(spark, path, content.filter(F.col(value) > 0), buckets, value)

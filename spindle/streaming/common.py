@@ -5,16 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spindle.session import cut_lineage
+from spindle.sources import bucketed
 from spindle.sources.tables import SCHEMAS
 
 # Re-delivered copies of a line share every column, ingestion time included, so a
 # short watermark on ingestion time bounds the dedupe state without missing a copy.
 DEDUP_DELAY = "1 hour"
-# Hash buckets of a streaming result table; a batch rewrites only the buckets it touches.
-RESULT_BUCKETS = 32
 
 
 def read_line_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,17 +27,6 @@ def distinct_lines(stream: DataFrame, key: str, delay: str = DEDUP_DELAY, event_
     return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark([key])
 
 
-def _bucket(keys: Sequence[str]):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(RESULT_BUCKETS)).cast("int")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def upsert_sink(path: str, keys: Sequence[str], value: str):
     """A ``foreachBatch`` function writing absolute ``value`` per key into a bucketed table.
 
@@ -51,31 +37,13 @@ def upsert_sink(path: str, keys: Sequence[str], value: str):
     keys = list(keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch.select(*keys, value).withColumn("bucket", _bucket(keys))
-        updates = cut_lineage(updates)
-        buckets = [r.bucket for r in updates.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        if path_exists(spark, path):
-            stored = spark.read.parquet(path).filter(F.col("bucket").isin(buckets))
-            kept = stored.join(updates.select(*keys), keys, "left_anti").select(*keys, value, "bucket")
-            content = kept.unionByName(updates)
-        else:
-            content = updates
-        frozen = cut_lineage(content.filter(F.col(value) > 0))
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            frozen.write.mode("overwrite").partitionBy("bucket").parquet(path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        bucketed.upsert(batch.sparkSession, path, batch, keys, value)
 
     return write
 
 
-def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_result(spark: SparkSession, path: str, schema: str, value: str = "cnt") -> DataFrame:
     """The current content of a table kept by ``upsert_sink`` (empty before the first batch)."""
-    if not path_exists(spark, path):
+    if not bucketed.path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("bucket")
+    return bucketed.read(spark, path, value).drop("bucket")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from spindle.functions.parsing import point_reason, point_value
 from spindle.functions.text import is_hidden
 from spindle.operators import clustering
-from spindle.streaming.common import path_exists, distinct_lines, read_line_stream
+from spindle.sources.bucketed import path_exists
+from spindle.streaming.common import distinct_lines, read_line_stream
 
 
 def valid_point_stream(spark: SparkSession, source: str, files_per_batch: int = 1, dims: int = 2) -> DataFrame:
