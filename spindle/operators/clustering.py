@@ -121,10 +121,11 @@ def assign_clusters(points: DataFrame, centroids: Centroids, point: str = "point
 def update_centroids(assigned: DataFrame, dims: int, point: str = "point") -> DataFrame:
     """cluster_id, size, centroid, sq_sum: member count, element-wise mean and summed
     squared distance to the assigning centroid, for each non-empty cluster."""
+    sq = F.sum("sq_distance") if "sq_distance" in assigned.columns else F.lit(None).cast("double")
     return assigned.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("size"),
         F.array(*[F.avg(F.col(point)[i]) for i in range(dims)]).alias("centroid"),
-        F.sum("sq_distance").alias("sq_sum"),
+        sq.alias("sq_sum"),
     )
 
 

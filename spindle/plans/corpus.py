@@ -279,3 +279,9 @@ def near_duplicate_files(spark: SparkSession, folder: str, threshold: float = 0.
     """doc_a, doc_b, est_jaccard for documents whose word sets overlap highly (MinHash candidates,
     exact Jaccard)."""
     return similarity.near_duplicates(_tf(spark, folder).select("doc", "word"), threshold)
+
+
+def postings_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """df, words: how many words have postings lists of each length, for sizing the index."""
+    dfs = text.document_frequency(_tf(spark, folder))
+    return dfs.groupBy("df").agg(F.count(F.lit(1)).alias("words"))

@@ -200,3 +200,7 @@ SELECT * FROM r WHERE rank <= 10"""
 HOURLY_WORD_COUNTS_SQL = "WITH " + CORPUS_CTE + """
 SELECT time_bucket(INTERVAL 1 hour, written_at) AS window_start, word, count(*)::BIGINT AS cnt
 FROM tokens GROUP BY 1, 2"""
+
+POSTINGS_LENGTH_HISTOGRAM_SQL = "WITH " + CORPUS_CTE + """,
+dfs AS (SELECT word, count(DISTINCT doc) AS df FROM tokens GROUP BY word)
+SELECT df::BIGINT AS df, count(*)::BIGINT AS words FROM dfs GROUP BY df"""

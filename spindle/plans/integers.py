@@ -77,3 +77,17 @@ def per_file_numbered_sort(spark: SparkSession, folder: str) -> DataFrame:
     """file_path, position, value: the numbered sort done separately per file."""
     runs = ordering.value_runs(_valid(spark, folder), within=["file_path"])
     return ordering.expand_runs(runs, ["file_path", "value"]).select("file_path", "position", "value")
+
+
+def integer_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """file_path, lines, valid, rejected, min_value, max_value, distinct_values per integer file."""
+    lines = integer_lines(read_table(spark, folder, "number_lines"))
+    per_value = lines.groupBy("file_path", "value").agg(F.count(F.lit(1)).alias("n"))
+    return per_value.groupBy("file_path").agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("valid"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("rejected"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.count("value").alias("distinct_values"),
+    )

@@ -55,3 +55,11 @@ NUMBERED_SORT_APPENDED_SQL = "WITH " + INTEGER_LINES_CTE + """
 SELECT row_number() OVER (ORDER BY value)::BIGINT AS position, value FROM valid
 WHERE ingested_at <= (SELECT make_timestamp(min(epoch_us(ingested_at))
         + ((max(epoch_us(ingested_at)) - min(epoch_us(ingested_at))) * 3) // 4) FROM number_lines)"""
+
+INTEGER_FILE_SUMMARY_SQL = "WITH " + INTEGER_LINES_CTE + """
+SELECT file_path, count(*)::BIGINT AS lines, count(*) FILTER (WHERE reason IS NULL)::BIGINT AS valid,
+       count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS rejected,
+       min(TRY_CAST(line AS INTEGER)) FILTER (WHERE reason IS NULL) AS min_value,
+       max(TRY_CAST(line AS INTEGER)) FILTER (WHERE reason IS NULL) AS max_value,
+       count(DISTINCT TRY_CAST(line AS INTEGER)) FILTER (WHERE reason IS NULL)::BIGINT AS distinct_values
+FROM checked GROUP BY file_path"""

@@ -240,3 +240,10 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, seed_set: str = SWEEP_SEED_
         rows.append((k, clusters, passes, converged, sse))
     pts.unpersist()
     return spark.createDataFrame(rows, "k int, clusters int, passes int, converged boolean, sse double")
+
+
+def kmeans_pass_drift(spark: SparkSession, folder: str, seed_set: str = DEFAULT_SEED_SET) -> DataFrame:
+    """iteration, cluster_id, shift, size: how far each centroid moved in each pass."""
+    run, _ = fit(spark, folder, seed_set)
+    rows = [(p.iteration, cid, p.shift[cid], p.sizes[cid]) for p in run.passes for cid in sorted(p.centroids)]
+    return spark.createDataFrame(rows, "iteration int, cluster_id int, shift double, size bigint")

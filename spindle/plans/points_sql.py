@@ -199,3 +199,9 @@ FROM {_FINAL} f LEFT JOIN asg a USING (cluster_id) GROUP BY f.cluster_id, f.cx,
 KMEANS_OUTLIERS_SQL = kmeans_passes_sql("six") + f""", asg AS ({nearest_sql(_FINAL)}),
 spread AS (SELECT cluster_id, sqrt(sum(distance * distance) / count(*)) AS rms FROM asg GROUP BY cluster_id)
 SELECT a.point_id, a.cluster_id, a.distance, s.rms FROM asg a JOIN spread s USING (cluster_id) WHERE a.distance > 3 * s.rms"""
+
+KMEANS_PASS_DRIFT_SQL = kmeans_passes_sql("six") + """,
+prev AS (SELECT 0 AS iteration, cluster_id, cx, cy FROM c0
+         UNION ALL SELECT iteration + 1, cluster_id, cx, cy FROM passes)
+SELECT p.iteration::INTEGER AS iteration, p.cluster_id, greatest(abs(p.cx - q.cx), abs(p.cy - q.cy)) AS shift, p.size
+FROM passes p JOIN prev q ON q.iteration = p.iteration AND q.cluster_id = p.cluster_id"""
