@@ -209,17 +209,7 @@ def kmeans_step(
         sq = F.aggregate(F.zip_with(F.col(point), centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
         assigned = assigned.withColumn("sq_distance", sq)
     rows = update_centroids(assigned, dims, point).collect()
-    new, sizes, stable, shift, sse = {}, {}, {}, {}, 0.0
-    for r in rows:
-        cid = r["cluster_id"]
-        mean = [float(v) for v in r["centroid"]]
-        old = [float(v) for v in centroids[cid]]
-        moved = max(abs(a - b) for a, b in zip(mean, old))
-        new[cid], sizes[cid] = mean, int(r["size"])
-        shift[cid], stable[cid] = moved, moved <= tol
-        offset = sum((a - b) ** 2 for a, b in zip(mean, old))
-        sse += max(0.0, float(r["sq_sum"]) - sizes[cid] * offset)
-    return Pass(iteration, new, sizes, stable, shift, sse)
+    return _pass_from_rows(rows, centroids, iteration, tol)
 
 
 def kmeans(
@@ -308,3 +298,91 @@ def convergence(shifts: DataFrame, k: int) -> DataFrame:
     return shifts.agg(F.count_if("stable").alias("stable_clusters")).withColumn(
         "converged", F.col("stable_clusters") == F.lit(k)
     )
+
+
+def kmeans_many(
+    points: DataFrame,
+    starts: Mapping[str, Sequence[Sequence[float]]],
+    max_iter: int = DEFAULT_MAX_ITER,
+    tol: float = DEFAULT_TOL,
+    point: str = "point",
+) -> dict[str, KMeansRun]:
+    """Runs one k-means per named start, sharing each pass's scan of the points.
+
+    Every pass evaluates the nearest centroid of each model still running in a
+    single projection and aggregates by (model, cluster), so ``len(starts)`` runs
+    cost one scan per pass instead of one per model.  Each run stops on its own
+    terms, exactly as ``kmeans`` would.
+    """
+    names = sorted(starts)
+    current = {n: {i: [float(v) for v in c] for i, c in enumerate(starts[n])} for n in names}
+    for c in current.values():
+        _check(c)
+    runs = {n: KMeansRun(k=len(current[n])) for n in names}
+    data = points.select(point)
+    owned = not points.is_cached
+    if owned:
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        active = list(names)
+        for it in range(max_iter):
+            if not active:
+                break
+            dims = len(next(iter(current[active[0]].values())))
+            picks = F.array(
+                *[
+                    F.struct(F.lit(i).alias("model"), nearest(F.col(point), current[n]).alias("b"))
+                    for i, n in enumerate(active)
+                ]
+            )
+            rows = (
+                data.select(point, F.explode(picks).alias("m"))
+                .groupBy(F.col("m.model").alias("model"), F.col("m.b.cluster_id").alias("cluster_id"))
+                .agg(
+                    F.count(F.lit(1)).alias("size"),
+                    F.array(*[F.avg(F.col(point)[d]) for d in range(dims)]).alias("centroid"),
+                    F.sum("m.b.sq_distance").alias("sq_sum"),
+                )
+                .collect()
+            )
+            by_model: dict[int, list] = {}
+            for r in rows:
+                by_model.setdefault(r["model"], []).append(r)
+            still = []
+            for i, n in enumerate(active):
+                step = _pass_from_rows(by_model.get(i, []), current[n], it, tol)
+                runs[n].passes.append(step)
+                current[n] = step.centroids
+                if step.stable_clusters != runs[n].k and current[n]:
+                    still.append(n)
+            active = still
+    finally:
+        if owned:
+            data.unpersist()
+    return runs
+
+
+def _pass_from_rows(rows, old: Centroids, iteration: int, tol: float) -> Pass:
+    new, sizes, stable, shift, sse = {}, {}, {}, {}, 0.0
+    for r in rows:
+        cid = r["cluster_id"]
+        mean = [float(v) for v in r["centroid"]]
+        before = [float(v) for v in old[cid]]
+        moved = max(abs(a - b) for a, b in zip(mean, before))
+        new[cid], sizes[cid] = mean, int(r["size"])
+        shift[cid], stable[cid] = moved, moved <= tol
+        offset = sum((a - b) ** 2 for a, b in zip(mean, before))
+        sse += max(0.0, float(r["sq_sum"] or 0.0) - sizes[cid] * offset)
+    return Pass(iteration, new, sizes, stable, shift, sse)
+
+
+def total_sse_many(points: DataFrame, models: Mapping[str, Centroids], point: str = "point") -> dict[str, float]:
+    """For each named model, the sum over points of the squared distance to its nearest centroid,
+    all in one scan."""
+    names = [n for n in sorted(models) if models[n]]
+    if not names:
+        return {n: 0.0 for n in models}
+    sums = points.agg(*[F.sum(nearest(F.col(point), models[n])["sq_distance"]).alias(f"m{i}") for i, n in enumerate(names)]).collect()[0]
+    result = {n: 0.0 for n in models}
+    result.update({n: float(sums[f"m{i}"] or 0.0) for i, n in enumerate(names)})
+    return result

@@ -207,21 +207,21 @@ def kmeans_outliers(spark: SparkSession, folder: str, seed_set: str = DEFAULT_SE
     )
 
 
-def _summary_row(run: clustering.KMeansRun, pts: DataFrame) -> tuple[int, int, int, bool, float]:
-    sse = clustering.total_sse(pts, run.final) if run.final else 0.0
-    return run.k, len(run.final), len(run.passes), run.converged, sse
-
-
 def kmeans_best_seed_set(spark: SparkSession, folder: str) -> DataFrame:
-    """seed_set, k, clusters, passes, converged, sse, best: one run from every seed set."""
+    """seed_set, k, clusters, passes, converged, sse, best: one run from every seed set.
+
+    All runs share each pass's scan of the points, and the final errors come from one
+    more scan.
+    """
     seed_table = read_table(spark, folder, "seed_lines")
     names = [r.seed_set for r in seed_table.select("seed_set").distinct().orderBy("seed_set").collect()]
     pts = _points(spark, folder).select("point").persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
-    for name in names:
-        run = clustering.kmeans(pts, seed_rows(seed_table, name))
-        rows.append((name, *_summary_row(run, pts)))
-    pts.unpersist()
+    try:
+        runs = clustering.kmeans_many(pts, {n: seed_rows(seed_table, n) for n in names})
+        sse = clustering.total_sse_many(pts, {n: runs[n].final for n in names})
+    finally:
+        pts.unpersist()
+    rows = [(n, runs[n].k, len(runs[n].final), len(runs[n].passes), runs[n].converged, sse[n]) for n in names]
     best = min(rows, key=lambda r: (r[5], r[0]))[0] if rows else None
     return spark.createDataFrame(
         [(*r, r[0] == best) for r in rows],
@@ -230,15 +230,20 @@ def kmeans_best_seed_set(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_k_sweep(spark: SparkSession, folder: str, seed_set: str = SWEEP_SEED_SET, max_k: int = SWEEP_MAX_K) -> DataFrame:
-    """k, clusters, passes, converged, sse for runs from the first k seeds, k = 1..max_k."""
+    """k, clusters, passes, converged, sse for runs from the first k seeds, k = 1..max_k,
+    all sharing each pass's scan of the points."""
     seeds = _seeds(spark, folder, seed_set)
+    ks = list(range(1, min(max_k, len(seeds)) + 1))
     pts = _points(spark, folder).select("point").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        runs = clustering.kmeans_many(pts, {f"{k:06d}": seeds[:k] for k in ks})
+        sse = clustering.total_sse_many(pts, {name: run.final for name, run in runs.items()})
+    finally:
+        pts.unpersist()
     rows = []
-    for k in range(1, min(max_k, len(seeds)) + 1):
-        run = clustering.kmeans(pts, seeds[:k])
-        _, clusters, passes, converged, sse = _summary_row(run, pts)
-        rows.append((k, clusters, passes, converged, sse))
-    pts.unpersist()
+    for k in ks:
+        run = runs[f"{k:06d}"]
+        rows.append((k, len(run.final), len(run.passes), run.converged, sse[f"{k:06d}"]))
     return spark.createDataFrame(rows, "k int, clusters int, passes int, converged boolean, sse double")
 
 

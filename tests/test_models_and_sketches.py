@@ -129,3 +129,21 @@ def test_saved_pass_reads_back(spark, data_root):
         assert rows == []
     else:
         assert [r.cluster_id for r in rows] == list(range(len(rows)))
+
+
+def test_shared_scan_runs_equal_separate_runs(spark, tables):
+    folder, _ = tables
+    from spindle.sources.seeds import seed_rows
+
+    seed_table = read_table(spark, folder, "seed_lines")
+    names = [r.seed_set for r in seed_table.select("seed_set").distinct().collect()]
+    pts = valid_points(read_table(spark, folder, "point_lines")).select("point")
+    starts = {n: seed_rows(seed_table, n) for n in names}
+    together = clustering.kmeans_many(pts, starts)
+    for n in names:
+        alone = clustering.kmeans(pts, starts[n])
+        assert len(alone.passes) == len(together[n].passes)
+        for a, b in zip(alone.passes, together[n].passes):
+            assert a.sizes == b.sizes and a.stable == b.stable
+            for cid in a.centroids:
+                assert a.centroids[cid] == pytest.approx(b.centroids[cid], rel=1e-12)
