@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.functions.text import is_hidden, utc_day
-from spindle.session import cut_lineage, local_path, shuffle_partitions, work_path
+from spindle.session import broadcast_if_bounded, cut_lineage, local_path, shuffle_partitions, work_path
 from spindle.sources.corpus import current_corpus
 from spindle.sources.tables import read_table
 
@@ -72,8 +72,9 @@ def file_version_diff(spark: SparkSession, folder: str) -> DataFrame:
         F.min("written_at").alias("previous_written"),
         F.count(F.lit(1)).alias("versions"),
     ).filter(F.col("versions") == 2)
+    # One row per rewritten file: broadcast when proven small, so a hot file is not funnelled.
     tagged = rows.join(
-        pairs.select("file_path", "latest_written", "previous_written"), "file_path"
+        broadcast_if_bounded(pairs.select("file_path", "latest_written", "previous_written")), "file_path"
     ).filter((F.col("written_at") == F.col("latest_written")) | (F.col("written_at") == F.col("previous_written")))
     texts = tagged.groupBy("file_path", F.coalesce(F.col("line"), F.lit("")).alias("text")).agg(
         F.count_if(F.col("written_at") == F.col("latest_written")).alias("in_latest"),
