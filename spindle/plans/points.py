@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from spindle.functions.parsing import render_centroid
 from spindle.operators import clustering
-from spindle.plans.params import ingestion_point
 from spindle.sources.points import point_lines, valid_points
 from spindle.sources.saved_centroids import pass_report, saved_centroid_lines, saved_pass
 from spindle.sources.seeds import seed_centroids, seed_rows

@@ -131,29 +131,41 @@ SELECT point_id, cluster_id, distance FROM (
 def kmeans_passes_sql(seed_set: str = "six", max_iter: int = 5) -> str:
     """CTEs c0..c{max_iter} (cluster_id, cx, cy, size, stable) of a k-means run, plus ``passes``
     holding the passes up to the first with every cluster stable."""
-    parts = ["WITH " + POINTS_CTE, SEEDS_CTE, f"c0 AS (SELECT cluster_id, cx, cy, NULL::BIGINT AS size, false AS stable, NULL::DOUBLE AS sse FROM {_seed_centroids_of(seed_set)})",
-             "k AS (SELECT count(*) AS k FROM c0)"]
+    return "WITH " + POINTS_CTE + ",\n" + SEEDS_CTE + ",\n" + _run_ctes("", _seed_centroids_of(seed_set), max_iter) + "\n"
+
+
+def _run_ctes(tag: str, start_sql: str, max_iter: int = 5) -> str:
+    """CTEs of one k-means run from the centroids of ``start_sql``; names carry ``tag``."""
+    parts = [f"{tag}c0 AS (SELECT cluster_id, cx, cy, NULL::BIGINT AS size, false AS stable, NULL::DOUBLE AS sse FROM {start_sql})",
+             f"{tag}k AS (SELECT count(*) AS k FROM {tag}c0)"]
     for i in range(1, max_iter + 1):
-        parts.append(f"""a{i} AS (
+        parts.append(f"""{tag}a{i} AS (
   SELECT point_id, x, y, cluster_id FROM (
     SELECT p.point_id, p.x, p.y, c.cluster_id,
            row_number() OVER (PARTITION BY p.point_id ORDER BY {_dist('p', 'c')}, c.cluster_id) AS r
-    FROM pts p, c{i - 1} c) WHERE r = 1)""")
-        parts.append(f"""m{i} AS (SELECT cluster_id, avg(x) AS cx, avg(y) AS cy, count(*)::BIGINT AS size FROM a{i} GROUP BY cluster_id)""")
-        parts.append(f"""c{i} AS (
+    FROM pts p, {tag}c{i - 1} c) WHERE r = 1)""")
+        parts.append(f"""{tag}m{i} AS (SELECT cluster_id, avg(x) AS cx, avg(y) AS cy, count(*)::BIGINT AS size FROM {tag}a{i} GROUP BY cluster_id)""")
+        parts.append(f"""{tag}c{i} AS (
   SELECT m.cluster_id, m.cx, m.cy, m.size,
          greatest(abs(m.cx - o.cx), abs(m.cy - o.cy)) <= 1e-11 AS stable,
          (SELECT sum((a.x - mm.cx) * (a.x - mm.cx) + (a.y - mm.cy) * (a.y - mm.cy))
-            FROM a{i} a JOIN m{i} mm USING (cluster_id)) AS sse
-  FROM m{i} m JOIN c{i - 1} o USING (cluster_id))""")
-    union = " UNION ALL ".join(f"SELECT {i - 1} AS iteration, * FROM c{i}" for i in range(1, max_iter + 1))
-    parts.append(f"all_passes AS ({union})")
-    parts.append("""stops AS (
+            FROM {tag}a{i} a JOIN {tag}m{i} mm USING (cluster_id)) AS sse
+  FROM {tag}m{i} m JOIN {tag}c{i - 1} o USING (cluster_id))""")
+    union = " UNION ALL ".join(f"SELECT {i - 1} AS iteration, * FROM {tag}c{i}" for i in range(1, max_iter + 1))
+    parts.append(f"{tag}all_passes AS ({union})")
+    parts.append(f"""{tag}stops AS (
   SELECT min(iteration) AS last FROM (
-    SELECT iteration, count(*) FILTER (WHERE stable) AS s FROM all_passes GROUP BY iteration)
-  WHERE s = (SELECT k FROM k))""")
-    parts.append(f"passes AS (SELECT * FROM all_passes WHERE iteration <= coalesce((SELECT last FROM stops), {max_iter - 1}))")
-    return ",\n".join(parts) + "\n"
+    SELECT iteration, count(*) FILTER (WHERE stable) AS s FROM {tag}all_passes GROUP BY iteration)
+  WHERE s = (SELECT k FROM {tag}k))""")
+    parts.append(f"{tag}passes AS (SELECT * FROM {tag}all_passes WHERE iteration <= coalesce((SELECT last FROM {tag}stops), {max_iter - 1}))")
+    parts.append(f"""{tag}final AS (SELECT cluster_id, cx, cy FROM {tag}passes WHERE iteration = (SELECT max(iteration) FROM {tag}passes))""")
+    parts.append(f"""{tag}summary AS (
+  SELECT (SELECT k FROM {tag}k)::INTEGER AS k, (SELECT count(*) FROM {tag}final)::INTEGER AS clusters,
+         (SELECT count(DISTINCT iteration) FROM {tag}passes)::INTEGER AS passes,
+         coalesce((SELECT last FROM {tag}stops) IS NOT NULL, false) AS converged,
+         (SELECT sum(d) FROM (SELECT min(({_dist('p', 'f')}) * ({_dist('p', 'f')})) AS d
+                              FROM pts p, {tag}final f GROUP BY p.point_id)) AS sse)""")
+    return ",\n".join(parts)
 
 
 def kmeans_history_sql(seed_set: str = "six") -> str:
@@ -205,3 +217,35 @@ prev AS (SELECT 0 AS iteration, cluster_id, cx, cy FROM c0
          UNION ALL SELECT iteration + 1, cluster_id, cx, cy FROM passes)
 SELECT p.iteration::INTEGER AS iteration, p.cluster_id, greatest(abs(p.cx - q.cx), abs(p.cy - q.cy)) AS shift, p.size
 FROM passes p JOIN prev q ON q.iteration = p.iteration AND q.cluster_id = p.cluster_id"""
+
+
+def best_seed_set_sql(seed_sets: list[str]) -> str:
+    """Runs k-means from each named seed set and ranks the final squared errors."""
+    runs = ",\n".join(_run_ctes(f"r{i}_", _seed_centroids_of(name)) for i, name in enumerate(seed_sets))
+    rows = " UNION ALL ".join(f"SELECT '{name}' AS seed_set, * FROM r{i}_summary" for i, name in enumerate(seed_sets))
+    return ("WITH " + POINTS_CTE + ",\n" + SEEDS_CTE + ",\n" + runs + f""",
+rows AS (SELECT * FROM ({rows}) WHERE seed_set IN (SELECT seed_set FROM seeds))
+SELECT seed_set, k, clusters, passes, converged, sse,
+       row_number() OVER (ORDER BY sse, seed_set) = 1 AS best FROM rows""")
+
+
+def k_sweep_sql(seed_set: str = "wide", max_k: int = 10) -> str:
+    """Runs k-means from the first k seeds of a set for k = 1..max_k."""
+    runs = ",\n".join(
+        _run_ctes(f"k{k}_", f"(SELECT * FROM {_seed_centroids_of(seed_set)} WHERE cluster_id < {k})") for k in range(1, max_k + 1)
+    )
+    rows = " UNION ALL ".join(f"SELECT {k} AS k, clusters, passes, converged, sse FROM k{k}_summary" for k in range(1, max_k + 1))
+    return "WITH " + POINTS_CTE + ",\n" + SEEDS_CTE + ",\n" + runs + f"\nSELECT * FROM ({rows}) WHERE k <= (SELECT count(*) FROM seeds WHERE seed_set = '{seed_set}')"
+
+
+# The seed sets this reference SQL covers (SQL cannot unroll one run per set it finds).
+SEED_SETS = ["pair", "six", "twin", "wide"]
+
+KMEANS_BEST_SEED_SET_SQL = best_seed_set_sql(SEED_SETS)
+
+KMEANS_K_SWEEP_SQL = k_sweep_sql("wide", 10)
+
+SAVED_PASS_CENTROIDS_SQL = "WITH " + SAVED_LINES_CTE + """,
+per_pass AS (SELECT run_name, iteration, count(*) - count(centroid) AS bad FROM saved_parsed GROUP BY 1, 2),
+chosen AS (SELECT run_name, iteration FROM per_pass WHERE bad = 0 ORDER BY run_name, iteration DESC LIMIT 1)
+SELECT cluster_id, centroid FROM saved_parsed JOIN chosen USING (run_name, iteration)"""

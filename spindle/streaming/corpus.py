@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from spindle.functions.text import base_name, is_hidden, utc_hour, words
+from spindle.functions.text import is_hidden, words
 from spindle.streaming.common import distinct_lines, read_line_stream, read_result, upsert_sink
 
 _CHANGES = StructType(

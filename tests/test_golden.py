@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from spindle.operators import clustering, ordering, text
 from spindle.operators.parse import parse_integers

@@ -4,7 +4,6 @@ numbering never funnels into one task, and assignment never shuffles points."""
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
