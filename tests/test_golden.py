@@ -220,3 +220,29 @@ def test_kmeans_files(spark, scratch):
     out = os.path.join(scratch, "out")
     run = files.kmeans_files(spark, os.path.dirname(pts), seeds, out)
     assert run.converged and sorted(os.listdir(out)) == ["0", "1", "2"]
+
+
+def test_numbering_under_heavy_skew(spark):
+    # One value holds most rows, spread over many input partitions.
+    hot = spark.range(0, 5000, numPartitions=16).selectExpr("CAST(IF(id % 10 = 0, id, 0) AS INT) AS value")
+    runs = ordering.value_runs(hot, within=[]).orderBy("value").collect()
+    assert runs[0].value == 0 and runs[0].first_position == 1 and runs[0].last_position == 4501
+    got = ordering.expand_runs(ordering.value_runs(hot), ["value"], chunk=333, ordered=True)
+    positions = [r.position for r in got.collect()]
+    assert positions == list(range(1, 5001))
+
+
+def test_per_group_numbering_under_heavy_skew(spark):
+    rows = spark.range(0, 3000, numPartitions=12).selectExpr(
+        "IF(id < 2000, 'big', CONCAT('f', CAST(id % 7 AS STRING))) AS file_path", "CAST(id % 13 AS INT) AS value"
+    )
+    runs = ordering.value_runs(rows, within=["file_path"])
+    got = ordering.expand_runs(runs, ["file_path", "value"], chunk=50)
+    by_file = {}
+    for r in got.collect():
+        by_file.setdefault(r.file_path, []).append((r.position, r.value))
+    expected = {}
+    for r in rows.collect():
+        expected.setdefault(r.file_path, []).append(r.value)
+    for f, values in expected.items():
+        assert sorted(by_file[f]) == list(enumerate(sorted(values), start=1))

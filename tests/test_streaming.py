@@ -103,3 +103,19 @@ def test_point_streams(spark, scratch):
     final = {r.cluster_id: (list(r.centroid), r.weight) for r in centres.filter(f"batch = {last}").collect()}
     assert final[0] == ([0.0, 0.0], 1.0)
     assert final[1][1] == 2.0 and final[1][0] == [9.5, 10.5]
+
+
+def test_late_window_counts_drop_lines_after_the_allowance(spark, scratch):
+    land, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    # Made-up lines: hour 10 closes once writing time passes 12:00 (one hour plus the allowance).
+    batches = [
+        [(1, "/c/a.txt", 1, "red red", _at(5), _at(6)), (2, "/c/a.txt", 2, "blue", _at(10), _at(11))],
+        [(3, "/c/b.txt", 1, "green", _at(185), _at(186))],  # writing time 13:05 closes hour 10
+        [(4, "/c/c.txt", 1, "late red", _at(20), _at(200))],  # written in hour 10, arrives after it closed
+        [(5, "/c/d.txt", 1, "tail", _at(400), _at(401))],  # moves writing time far enough to close hour 13
+    ]
+    for i, rows in enumerate(batches):
+        _land(spark, land, i, rows)
+        stream_corpus.start_late_window_counts(spark, land, out, ckpt, allowance="1 hour").awaitTermination()
+    got = {(r.window_start.hour, r.word): r.cnt for r in spark.read.parquet(out).collect()}
+    assert got == {(10, "red"): 2, (10, "blue"): 1, (13, "green"): 1}
