@@ -56,13 +56,37 @@ def _squared_distance(point: Column, centre: Sequence[float]) -> Column:
     return total
 
 
-def nearest(point: Column, centroids: Centroids, float32_assign: bool = False) -> Column:
+def _double_sql(value: float) -> str:
+    """An exact double literal in SQL text: the shortest round-trip digits, cast."""
+    return f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
+def _nearest_sql(point_sql: str, centroids: Centroids, ids: list[int]) -> str:
+    options = []
+    for cid in ids:
+        terms = [
+            f"(({point_sql}[{i}] - {_double_sql(c)}) * ({point_sql}[{i}] - {_double_sql(c)}))"
+            for i, c in enumerate(centroids[cid])
+        ]
+        sq = " + ".join(terms)
+        options.append(f"named_struct('distance', sqrt({sq}), 'cluster_id', {int(cid)}, 'sq_distance', {sq})")
+    return options[0] if len(options) == 1 else f"least({', '.join(options)})"
+
+
+def nearest(point: Column | str, centroids: Centroids, float32_assign: bool = False) -> Column:
     """struct(distance, cluster_id, sq_distance) of the nearest centroid; ties to the lowest id.
 
-    With ``float32_assign`` the point's coordinates are rounded to 32-bit floats for
-    the comparison only, as the original job did; means still use the doubles.
+    ``point`` is a column or a column name.  With ``float32_assign`` the point's
+    coordinates are rounded to 32-bit floats for the comparison only, as the original
+    job did; means still use the doubles.  For a small ``k * dims`` the comparison is
+    unrolled into one SQL expression built in a single call.
     """
     ids, dims = _check(centroids)
+    if isinstance(point, str):
+        if len(ids) * dims <= _UNROLL_LIMIT:
+            point_sql = f"CAST(CAST(`{point}` AS ARRAY<FLOAT>) AS ARRAY<DOUBLE>)" if float32_assign else f"`{point}`"
+            return F.expr(_nearest_sql(point_sql, centroids, ids))
+        point = F.col(point)
     if float32_assign:
         point = point.cast("array<float>").cast("array<double>")
     if len(ids) * dims <= _UNROLL_LIMIT:
@@ -112,7 +136,7 @@ def centroid_distances(points: DataFrame, centroids: Centroids, point: str = "po
 
 def assign_clusters(points: DataFrame, centroids: Centroids, point: str = "point", float32_assign: bool = False) -> DataFrame:
     """``*points``, cluster_id, distance: each point with its nearest centroid."""
-    best = nearest(F.col(point), centroids, float32_assign)
+    best = nearest(point, centroids, float32_assign)
     return points.withColumn("_best", best).select(
         *points.columns, F.col("_best.cluster_id").alias("cluster_id"), F.col("_best.distance").alias("distance")
     )
@@ -196,7 +220,7 @@ def kmeans_step(
     follows from the same aggregate: sum(|p - c_old|^2) - n * |m - c_old|^2.
     """
     _, dims = _check(centroids)
-    best = nearest(F.col(point), centroids, float32_assign)
+    best = nearest(point, centroids, float32_assign)
     # With float32 assignment the squared distance is recomputed on the doubles.
     assigned = points.select(F.col(point), best.alias("_b")).select(
         point, F.col("_b.cluster_id").alias("cluster_id"), F.col("_b.sq_distance").alias("sq_distance")
@@ -273,7 +297,7 @@ def cluster_spread(assigned: DataFrame, centroids: Centroids) -> DataFrame:
 
 def total_sse(points: DataFrame, centroids: Centroids, point: str = "point") -> float:
     """Sum over points of the squared distance to the nearest centroid."""
-    best = nearest(F.col(point), centroids)
+    best = nearest(point, centroids)
     value = points.select(best["sq_distance"].alias("d2")).agg(F.sum("d2")).collect()[0][0]
     return float(value or 0.0)
 
@@ -331,7 +355,7 @@ def kmeans_many(
             dims = len(next(iter(current[active[0]].values())))
             picks = F.array(
                 *[
-                    F.struct(F.lit(i).alias("model"), nearest(F.col(point), current[n]).alias("b"))
+                    F.struct(F.lit(i).alias("model"), nearest(point, current[n]).alias("b"))
                     for i, n in enumerate(active)
                 ]
             )
@@ -382,7 +406,7 @@ def total_sse_many(points: DataFrame, models: Mapping[str, Centroids], point: st
     names = [n for n in sorted(models) if models[n]]
     if not names:
         return {n: 0.0 for n in models}
-    sums = points.agg(*[F.sum(nearest(F.col(point), models[n])["sq_distance"]).alias(f"m{i}") for i, n in enumerate(names)]).collect()[0]
+    sums = points.agg(*[F.sum(nearest(point, models[n])["sq_distance"]).alias(f"m{i}") for i, n in enumerate(names)]).collect()[0]
     result = {n: 0.0 for n in models}
     result.update({n: float(sums[f"m{i}"] or 0.0) for i, n in enumerate(names)})
     return result
