@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindle.functions.text import directory, words
-from spindle.session import broadcast_if_bounded
+from spindle.session import broadcast_if_bounded, cut_lineage
 
 # Sub-groups per group for the first stage of a skew-safe top-k.
 TOP_K_SALT = 16
@@ -76,7 +76,12 @@ def document_frequency(tf: DataFrame, doc: str = "doc") -> DataFrame:
 
 
 def tf_idf(tf: DataFrame, documents: int, doc: str = "doc") -> DataFrame:
-    """word, doc, tf, df, tfidf = tf * ln(documents / df)."""
+    """word, doc, tf, df, tfidf = tf * ln(documents / df).
+
+    The term frequencies feed both the per-word document counts and the join, so
+    they are materialized once.
+    """
+    tf = cut_lineage(tf)
     df_table = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     return tf.join(broadcast_if_bounded(df_table), "word").select(
         "word",
@@ -167,27 +172,30 @@ def counts_by_directory(tokens: DataFrame) -> DataFrame:
     )
 
 
-def docs_with_all_terms(tokens: DataFrame, terms: Iterable[str], doc: str = "doc") -> DataFrame:
-    """doc, hits: documents holding every distinct term, with the terms' summed tf."""
+def docs_with_all_terms(tf: DataFrame, terms: Iterable[str], doc: str = "doc") -> DataFrame:
+    """doc, hits: documents holding every distinct term, with the terms' summed tf.
+
+    Reads the term-frequency table (word, ``doc``, tf) as an index: only the rows of
+    the query terms are touched.
+    """
     wanted = sorted(set(terms))
     if not wanted:
-        return tokens.sparkSession.createDataFrame([], f"{doc} string, hits bigint")
-    hits = tokens.filter(F.col("word").isin(wanted)).groupBy(doc, "word").agg(F.count(F.lit(1)).alias("tf"))
+        return tf.sparkSession.createDataFrame([], f"{doc} string, hits bigint")
     return (
-        hits.groupBy(doc)
+        tf.filter(F.col("word").isin(wanted))
+        .groupBy(doc)
         .agg(F.count(F.lit(1)).alias("terms"), F.sum("tf").alias("hits"))
         .filter(F.col("terms") == len(wanted))
         .select(doc, "hits")
     )
 
 
-def ranked_search(tokens: DataFrame, terms: Iterable[str], documents: int, k: int = 10, doc: str = "doc") -> DataFrame:
+def ranked_search(tf: DataFrame, terms: Iterable[str], documents: int, k: int = 10, doc: str = "doc") -> DataFrame:
     """rank, doc, score: the ``k`` documents with the highest summed tf-idf of the terms."""
     wanted = sorted(set(terms))
     if not wanted:
-        return tokens.sparkSession.createDataFrame([], f"rank int, {doc} string, score double")
-    tf = tokens.filter(F.col("word").isin(wanted)).groupBy("word", doc).agg(F.count(F.lit(1)).alias("tf"))
-    weighted = tf_idf(tf, documents, doc)
+        return tf.sparkSession.createDataFrame([], f"rank int, {doc} string, score double")
+    weighted = tf_idf(tf.filter(F.col("word").isin(wanted)), documents, doc)
     scores = weighted.groupBy(doc).agg(F.sum("tfidf").alias("score"))
     top = scores.orderBy(F.col("score").desc(), F.col(doc).asc()).limit(k)
     order = Window.orderBy(F.col("score").desc(), F.col(doc).asc())

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from spindle.functions.text import base_name, utc_day, words
 from spindle.operators import ordering, similarity, sketches, text
 from spindle.plans.params import ingestion_point
-from spindle.sources.corpus import corpus_as_of, current_corpus, doc_corpus
+from spindle.session import cut_lineage
+from spindle.sources.corpus import corpus_as_of, current_corpus, doc_corpus, document_count
 from spindle.sources.tables import read_table
 
 
@@ -30,11 +31,6 @@ def _tf(spark: SparkSession, folder: str) -> DataFrame:
     return text.term_frequencies(_docs(spark, folder), "doc", "line")
 
 
-def document_count(corpus: DataFrame) -> int:
-    """Documents in the corpus: distinct base names of kept files, with or without words."""
-    return corpus.select(base_name(F.col("file_path")).alias("doc")).distinct().count()
-
-
 def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
     """file_path, line_no, line, written_at: the current visible lines of every file."""
     return _corpus(spark, folder).select("file_path", "line_no", "line", "written_at")
@@ -89,8 +85,8 @@ def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     """word, doc, tf, df, tfidf with natural-log inverse document frequency."""
-    docs = _docs(spark, folder)
-    return text.tf_idf(text.term_frequencies(docs), document_count(docs))
+    lines = read_table(spark, folder, "doc_lines")
+    return text.tf_idf(text.term_frequencies(doc_corpus(current_corpus(lines))), document_count(lines))
 
 
 def word_counts_by_directory(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +143,8 @@ def top_words_global(spark: SparkSession, folder: str, k: int = 100) -> DataFram
 
 def word_rank_by_count(spark: SparkSession, folder: str) -> DataFrame:
     """position, word, cnt, cum_share: the frequency curve of the vocabulary."""
-    counts = word_counts(spark, folder)
+    # Counts feed both the total and the ranking: materialize them once.
+    counts = cut_lineage(word_counts(spark, folder))
     ranked = ordering.running_totals(
         counts,
         [F.col("cnt").desc(), F.col("word").asc()],
@@ -189,19 +186,22 @@ def _frequent_terms(tf: DataFrame, n: int) -> list[str]:
 
 def docs_with_all_terms(spark: SparkSession, folder: str, terms: Sequence[str] | None = None) -> DataFrame:
     """doc, hits: documents holding every term (default: the two words in most documents)."""
-    docs = _docs(spark, folder)
-    tokens = text.tokenize(docs, "line", keep=["doc"])
-    wanted = list(terms) if terms is not None else _frequent_terms(text.term_frequencies(docs), 2)
-    return text.docs_with_all_terms(tokens, wanted)
+    tf = _tf(spark, folder)
+    if terms is None:
+        tf = cut_lineage(tf)
+        terms = _frequent_terms(tf, 2)
+    return text.docs_with_all_terms(tf, terms)
 
 
 def ranked_term_search(spark: SparkSession, folder: str, terms: Sequence[str] | None = None, k: int = 10) -> DataFrame:
     """rank, doc, score: the best ``k`` documents by summed tf-idf of the terms
     (default: the three words in most documents)."""
-    docs = _docs(spark, folder)
-    tokens = text.tokenize(docs, "line", keep=["doc"])
-    wanted = list(terms) if terms is not None else _frequent_terms(text.term_frequencies(docs), 3)
-    return text.ranked_search(tokens, wanted, document_count(docs), k)
+    lines = read_table(spark, folder, "doc_lines")
+    tf = text.term_frequencies(doc_corpus(current_corpus(lines)))
+    if terms is None:
+        tf = cut_lineage(tf)
+        terms = _frequent_terms(tf, 3)
+    return text.ranked_search(tf, terms, document_count(lines), k)
 
 
 def per_file_line_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,8 +62,10 @@ def late_file_report(spark: SparkSession, folder: str, hours: float = 24.0) -> D
 def file_version_diff(spark: SparkSession, folder: str) -> DataFrame:
     """file_path, latest_written, previous_written, lines_added, lines_removed for every
     file with two or more versions, comparing line texts as multisets."""
-    rows = read_table(spark, folder, "doc_lines").dropDuplicates(["line_id"])
-    versions = rows.groupBy("file_path", "written_at").agg(F.count(F.lit(1)).alias("n"))
+    raw = read_table(spark, folder, "doc_lines")
+    rows = raw.dropDuplicates(["line_id"])
+    # Re-deliveries never add a version, so versions come from two raw columns.
+    versions = raw.groupBy("file_path", "written_at").agg(F.count(F.lit(1)).alias("n"))
     # Versions per file are few, so ranking them in a window per file is cheap.
     newest = Window.partitionBy("file_path").orderBy(F.col("written_at").desc())
     ranked = versions.withColumn("v", F.row_number().over(newest)).filter(F.col("v") <= 2)

@@ -56,3 +56,16 @@ def doc_corpus(corpus: DataFrame, full_path: bool = False) -> DataFrame:
     """
     doc = F.col("file_path") if full_path else base_name(F.col("file_path"))
     return corpus.withColumn("doc", doc)
+
+
+def document_count(doc_lines: DataFrame, as_of: dt.datetime | None = None) -> int:
+    """Documents of the corpus: distinct base names of visible files, with or without words.
+
+    Every visible file keeps its latest version, so this reads only ``file_path``
+    (and ``ingested_at`` for an as-of count) instead of the lines.
+    """
+    rows = doc_lines
+    if as_of is not None:
+        rows = rows.filter(F.col("ingested_at") <= F.lit(as_of))
+    names = rows.filter(~is_hidden(F.col("file_path"))).select(base_name(F.col("file_path")).alias("doc"))
+    return names.distinct().count()
