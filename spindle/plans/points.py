@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spindle.functions.parsing import render_centroid
 from spindle.operators import clustering
+from spindle.session import cut_lineage
 from spindle.sources.points import point_lines, valid_points
 from spindle.sources.saved_centroids import pass_report, saved_centroid_lines, saved_pass
 from spindle.sources.seeds import seed_centroids, seed_rows
@@ -154,56 +155,73 @@ def first_pass_centroid_shift(spark: SparkSession, folder: str, seed_set: str =
 
 
 def fit(spark: SparkSession, folder: str, seed_set: str = DEFAULT_SEED_SET) -> tuple[clustering.KMeansRun, DataFrame]:
-    """Runs k-means from a seed set over the valid points; returns the run and the points."""
-    pts = _points(spark, folder).select("point_id", "point")
+    """Runs k-means from a seed set over the valid points.
+
+    Returns the run and the points, still persisted so that labelling them with the
+    final model does not parse them again; callers release them with ``unpersist``.
+    """
+    pts = _points(spark, folder).select("point_id", "point").persist(StorageLevel.MEMORY_AND_DISK)
     run = clustering.kmeans(pts, _seeds(spark, folder, seed_set))
     return run, pts
 
 
+def _release(result: DataFrame, pts: DataFrame) -> DataFrame:
+    """Materializes a result that reads the persisted points, then releases them."""
+    frozen = cut_lineage(result)
+    pts.unpersist()
+    return frozen
+
+
 def kmeans_history(spark: SparkSession, folder: str, seed_set: str = DEFAULT_SEED_SET) -> DataFrame:
     """iteration, cluster_id, centroid, size, stable for every pass of the run."""
-    run, _ = fit(spark, folder, seed_set)
+    run, pts = fit(spark, folder, seed_set)
+    pts.unpersist()
     return run.history(spark)
 
 
 def kmeans_convergence_report(spark: SparkSession, folder: str, seed_set: str = DEFAULT_SEED_SET) -> DataFrame:
     """iteration, clusters, stable_clusters, converged per pass."""
-    run, _ = fit(spark, folder, seed_set)
+    run, pts = fit(spark, folder, seed_set)
+    pts.unpersist()
     return run.report(spark).drop("sse")
 
 
 def kmeans_sse_per_pass(spark: SparkSession, folder: str, seed_set: str = DEFAULT_SEED_SET) -> DataFrame:
     """iteration, clusters, sse per pass: each point against the new centre of its cluster."""
-    run, _ = fit(spark, folder, seed_set)
+    run, pts = fit(spark, folder, seed_set)
+    pts.unpersist()
     return run.report(spark).select("iteration", "clusters", "sse")
 
 
 def kmeans_point_assignments(spark: SparkSession, folder: str, seed_set: str = DEFAULT_SEED_SET) -> DataFrame:
     """point_id, cluster_id, distance under the final model."""
     run, pts = fit(spark, folder, seed_set)
-    return clustering.assign_clusters(pts, run.final).select("point_id", "cluster_id", "distance")
+    return _release(clustering.assign_clusters(pts, run.final).select("point_id", "cluster_id", "distance"), pts)
 
 
 def kmeans_cluster_summary(spark: SparkSession, folder: str, seed_set: str = DEFAULT_SEED_SET) -> DataFrame:
     """cluster_id, centroid, size, sse, max_distance of each final cluster."""
     run, pts = fit(spark, folder, seed_set)
     assigned = clustering.assign_clusters(pts, run.final)
-    return clustering.cluster_spread(assigned, run.final)
+    return _release(clustering.cluster_spread(assigned, run.final), pts)
 
 
 def kmeans_outliers(spark: SparkSession, folder: str, seed_set: str = DEFAULT_SEED_SET) -> DataFrame:
     """point_id, cluster_id, distance, rms for points beyond 3 rms of their final centre."""
     run, pts = fit(spark, folder, seed_set)
-    assigned = clustering.assign_clusters(pts, run.final).persist(StorageLevel.MEMORY_AND_DISK)
+    assigned = clustering.assign_clusters(pts, run.final)
     spread = clustering.cluster_spread(assigned, run.final).collect()
     rms = {r.cluster_id: (r.sse / r.size) ** 0.5 for r in spread if r.size}
     if not rms:
+        pts.unpersist()
         return spark.createDataFrame([], "point_id bigint, cluster_id int, distance double, rms double")
+    # k numbers: carried in the plan as a literal map, no join.
     table = F.create_map(*[x for cid, v in sorted(rms.items()) for x in (F.lit(cid), F.lit(float(v)))])
     with_rms = assigned.withColumn("rms", F.element_at(table, F.col("cluster_id")))
-    return with_rms.filter(F.col("distance") > F.lit(OUTLIER_RMS) * F.col("rms")).select(
+    outliers = with_rms.filter(F.col("distance") > F.lit(OUTLIER_RMS) * F.col("rms")).select(
         "point_id", "cluster_id", "distance", "rms"
     )
+    return _release(outliers, pts)
 
 
 def kmeans_best_seed_set(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,6 +266,7 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, seed_set: str = SWEEP_SEED_
 
 def kmeans_pass_drift(spark: SparkSession, folder: str, seed_set: str = DEFAULT_SEED_SET) -> DataFrame:
     """iteration, cluster_id, shift, size: how far each centroid moved in each pass."""
-    run, _ = fit(spark, folder, seed_set)
+    run, pts = fit(spark, folder, seed_set)
+    pts.unpersist()
     rows = [(p.iteration, cid, p.shift[cid], p.sizes[cid]) for p in run.passes for cid in sorted(p.centroids)]
     return spark.createDataFrame(rows, "iteration int, cluster_id int, shift double, size bigint")
