@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from spindle.functions.parsing import render_centroid
 from spindle.operators import clustering
-from spindle.session import cut_lineage
+from spindle.session import cut_lineage, work_path
+from spindle.sources.textfiles import write_centroids
 from spindle.sources.points import point_lines, valid_points
 from spindle.sources.saved_centroids import pass_report, saved_centroid_lines, saved_pass
 from spindle.sources.seeds import seed_centroids, seed_rows
@@ -77,9 +78,17 @@ def seed_centroid_table(spark: SparkSession, folder: str) -> DataFrame:
     return seed_centroids(read_table(spark, folder, "seed_lines"))
 
 
-def centroid_line_render(spark: SparkSession, folder: str) -> DataFrame:
-    """seed_set, cluster_id, line: seed centroids in the saved text form ``x,y,``."""
-    seeds = seed_centroid_table(spark, folder)
+def centroid_line_render(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """seed_set, cluster_id, line: seed centroids in the saved text form ``x,y,``.
+
+    Each seed set is also written to ``root/<seed_set>`` as lines in cluster_id order
+    (seed files are small and few, so one small write per set).
+    """
+    out = root or work_path(spark, "rendered-seeds")
+    seeds = cut_lineage(seed_centroid_table(spark, folder))
+    names = [r.seed_set for r in seeds.select("seed_set").distinct().orderBy("seed_set").collect()]
+    for name in names:
+        write_centroids(seeds.filter(F.col("seed_set") == name), out, name)
     return seeds.select("seed_set", "cluster_id", render_centroid(F.col("centroid")).alias("line"))
 
 

@@ -147,3 +147,14 @@ def test_shared_scan_runs_equal_separate_runs(spark, tables):
             assert a.sizes == b.sizes and a.stable == b.stable
             for cid in a.centroids:
                 assert a.centroids[cid] == pytest.approx(b.centroids[cid], rel=1e-12)
+
+
+def test_rendered_seed_folders(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    root = os.path.join(scratch, "seeds")
+    rows = points.centroid_line_render(spark, folder, root).collect()
+    by_set = {}
+    for r in sorted(rows, key=lambda r: (r.seed_set, r.cluster_id)):
+        by_set.setdefault(r.seed_set, []).append(r.line)
+    for name, lines in by_set.items():
+        assert [r.value for r in spark.read.text(os.path.join(root, name)).collect()] == lines
