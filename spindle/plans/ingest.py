@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spindle.functions.text import is_hidden, utc_day
 from spindle.session import broadcast_if_bounded, cut_lineage, local_path, shuffle_partitions, work_path
+from spindle.sources.bucketed import path_exists
 from spindle.sources.corpus import current_corpus
 from spindle.sources.tables import read_table
 
@@ -155,14 +156,16 @@ def _file_writer(root: str):
 
 
 def corpus_text_export(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Writes each current, visible file of the corpus below ``root`` at its own path,
-    lines in line_no order joined by line feeds.  Returns file_path, lines, chars of
-    what was written.
+    """Writes each current, visible file of the corpus below ``root`` (which must not
+    exist yet) at its own path, lines in line_no order joined by line feeds.  Returns
+    file_path, lines, chars of what was written.
 
     Files are hash-partitioned and each is streamed by one writer in line order,
     never held in memory; a retried task rewrites its files from the start.
     """
     target = root or work_path(spark, "corpus-export")
+    if path_exists(spark, target):
+        raise FileExistsError(f"export root {target} already exists")
     corpus = current_corpus(read_table(spark, folder, "doc_lines")).select("file_path", "line_no", "line")
     ordered = corpus.repartition(shuffle_partitions(spark), "file_path").sortWithinPartitions("file_path", "line_no")
     written = ordered.mapInPandas(_file_writer(target), "file_path string, lines bigint, chars bigint")
