@@ -77,8 +77,8 @@ def nearest(point: Column | str, centroids: Centroids, float32_assign: bool = Fa
     """struct(distance, cluster_id, sq_distance) of the nearest centroid; ties to the lowest id.
 
     ``point`` is a column or a column name.  With ``float32_assign`` the point's
-    coordinates are rounded to 32-bit floats for the comparison only, as the original
-    job did; means still use the doubles.  For a small ``k * dims`` the comparison is
+    coordinates are rounded to 32-bit floats for the comparison only, to reproduce
+    results computed that way; means still use the doubles.  For a small ``k * dims`` the comparison is
     unrolled into one SQL expression built in a single call.
     """
     ids, dims = _check(centroids)

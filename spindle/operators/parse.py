@@ -1,7 +1,7 @@
 """Strict parsers that turn tables of raw lines into typed tables, failing on any bad line.
 
-These are the table forms of the original jobs' per-line parsing: a bad line
-fails the job with an error naming it, as the original jobs did.
+A bad line fails the job with an error naming it, so malformed input never
+passes silently into a sort or a clustering run.
 """
 
 from __future__ import annotations

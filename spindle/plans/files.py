@@ -1,4 +1,4 @@
-"""The four original jobs, file to file: text files in, text files out.
+"""The four jobs over text files: text files in, text files out.
 
 * word count: text files -> ``word<TAB>count`` lines in word order;
 * inverted index: text files -> ``word<TAB>(file,count),...`` lines in word order;
