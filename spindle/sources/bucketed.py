@@ -53,12 +53,7 @@ def rewrite(spark: SparkSession, path: str, content: DataFrame, buckets: Sequenc
         content.select(*[f.name for f in fields], "bucket").schema,
     )
     frozen = cut_lineage(content.select(*[f.name for f in fields], "bucket").unionByName(markers))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        frozen.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], value: str) -> None:

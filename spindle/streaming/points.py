@@ -77,12 +77,7 @@ def centre_updates(out: str, seeds: Sequence[Sequence[float]], decay: float = 1.
             centre = [(ci * kept + si) / total for ci, si in zip(c, s)] if total > 0 else c
             rows.append((batch_id, cid, [float(v) for v in centre], float(total)))
         frame = spark.createDataFrame(rows, "batch long, cluster_id int, centroid array<double>, weight double")
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            frame.write.mode("overwrite").partitionBy("batch").parquet(out)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out)
 
     return update
 
