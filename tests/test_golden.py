@@ -246,3 +246,12 @@ def test_per_group_numbering_under_heavy_skew(spark):
         expected.setdefault(r.file_path, []).append(r.value)
     for f, values in expected.items():
         assert sorted(by_file[f]) == list(enumerate(sorted(values), start=1))
+
+
+def test_command_line(spark, scratch):
+    from spindle.__main__ import main
+
+    src = _write(os.path.join(scratch, "in", "a.txt"), "red fish, blue fish\n")
+    out = os.path.join(scratch, "wc")
+    assert main(["files-word-count", "--inputs", os.path.dirname(src), "--out", out]) == 0
+    assert [r.value for r in spark.read.text(out).collect()] == ["blue\t1", "fish\t2", "red\t1"]
