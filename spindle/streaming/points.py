@@ -59,6 +59,9 @@ def centre_updates(out: str, seeds: Sequence[Sequence[float]], decay: float = 1.
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch.isEmpty():
+            # Batches that only advance the watermark leave the centres as they are.
+            return
         current = _latest_centres(spark, out, batch_id) or {i: (list(c), 0.0) for i, c in enumerate(seeds)}
         centres = {cid: c for cid, (c, _) in current.items()}
         dims = len(next(iter(centres.values())))
