@@ -134,8 +134,8 @@ def kmeans_passes_sql(seed_set: str = "six", max_iter: int = 5) -> str:
     return "WITH " + POINTS_CTE + ",\n" + SEEDS_CTE + ",\n" + _run_ctes("", _seed_centroids_of(seed_set), max_iter) + "\n"
 
 
-def _run_ctes(tag: str, start_sql: str, max_iter: int = 5) -> str:
-    """CTEs of one k-means run from the centroids of ``start_sql``; names carry ``tag``."""
+def _run_ctes(tag: str, start_sql: str, max_iter: int = 5, pts: str = "pts") -> str:
+    """CTEs of one k-means run over ``pts`` from the centroids of ``start_sql``; names carry ``tag``."""
     parts = [f"{tag}c0 AS (SELECT cluster_id, cx, cy, NULL::BIGINT AS size, false AS stable, NULL::DOUBLE AS sse FROM {start_sql})",
              f"{tag}k AS (SELECT count(*) AS k FROM {tag}c0)"]
     for i in range(1, max_iter + 1):
@@ -143,7 +143,7 @@ def _run_ctes(tag: str, start_sql: str, max_iter: int = 5) -> str:
   SELECT point_id, x, y, cluster_id FROM (
     SELECT p.point_id, p.x, p.y, c.cluster_id,
            row_number() OVER (PARTITION BY p.point_id ORDER BY {_dist('p', 'c')}, c.cluster_id) AS r
-    FROM pts p, {tag}c{i - 1} c) WHERE r = 1)""")
+    FROM {pts} p, {tag}c{i - 1} c) WHERE r = 1)""")
         parts.append(f"""{tag}m{i} AS (SELECT cluster_id, avg(x) AS cx, avg(y) AS cy, count(*)::BIGINT AS size FROM {tag}a{i} GROUP BY cluster_id)""")
         parts.append(f"""{tag}c{i} AS (
   SELECT m.cluster_id, m.cx, m.cy, m.size,
@@ -164,7 +164,7 @@ def _run_ctes(tag: str, start_sql: str, max_iter: int = 5) -> str:
          (SELECT count(DISTINCT iteration) FROM {tag}passes)::INTEGER AS passes,
          coalesce((SELECT last FROM {tag}stops) IS NOT NULL, false) AS converged,
          (SELECT sum(d) FROM (SELECT min(({_dist('p', 'f')}) * ({_dist('p', 'f')})) AS d
-                              FROM pts p, {tag}final f GROUP BY p.point_id)) AS sse)""")
+                              FROM {pts} p, {tag}final f GROUP BY p.point_id)) AS sse)""")
     return ",\n".join(parts)
 
 
@@ -249,3 +249,18 @@ SAVED_PASS_CENTROIDS_SQL = "WITH " + SAVED_LINES_CTE + """,
 per_pass AS (SELECT run_name, iteration, count(*) - count(centroid) AS bad FROM saved_parsed GROUP BY 1, 2),
 chosen AS (SELECT run_name, iteration FROM per_pass WHERE bad = 0 ORDER BY run_name, iteration DESC LIMIT 1)
 SELECT cluster_id, centroid FROM saved_parsed JOIN chosen USING (run_name, iteration)"""
+
+
+_CUTOFF = """(SELECT make_timestamp(min(epoch_us(ingested_at))
+        + (max(epoch_us(ingested_at)) - min(epoch_us(ingested_at))) // 2) FROM point_lines)"""
+
+KMEANS_PREDICT_NEW_POINTS_SQL = (
+    "WITH " + POINTS_CTE + ",\n" + SEEDS_CTE + f""",
+fit_pts AS (SELECT * FROM pts WHERE ingested_at <= {_CUTOFF}),
+new_pts AS (SELECT * FROM pts WHERE ingested_at > {_CUTOFF}),
+""" + _run_ctes("m_", _seed_centroids_of("six"), pts="fit_pts") + f"""
+SELECT point_id, cluster_id, distance FROM (
+  SELECT p.point_id, c.cluster_id, {_dist('p', 'c')} AS distance,
+         row_number() OVER (PARTITION BY p.point_id ORDER BY {_dist('p', 'c')}, c.cluster_id) AS r
+  FROM new_pts p, m_final c) WHERE r = 1"""
+)
