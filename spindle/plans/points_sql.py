@@ -264,3 +264,35 @@ SELECT point_id, cluster_id, distance FROM (
          row_number() OVER (PARTITION BY p.point_id ORDER BY {_dist('p', 'c')}, c.cluster_id) AS r
   FROM new_pts p, m_final c) WHERE r = 1"""
 )
+
+
+def kmeans_resume_sql(max_iter: int = 5) -> str:
+    """Restart of the least run name whose pass 0 is sound, from its last pass m with
+    passes 0..m sound, for passes m + 1 .. max_iter - 1 (none if pass m is already stable
+    against pass m - 1 or is the last)."""
+    steps = max_iter - 1
+    report = STALE_PASS_REPORT_SQL.split("WITH ", 1)[1]
+    runs = _run_ctes("z_", "(SELECT cluster_id, cx, cy FROM start_centroids)", steps)
+    return (
+        "WITH " + POINTS_CTE + ",\n" + report.replace("\nSELECT p.*,", ",\nreport AS (SELECT p.*,", 1) + """),
+firsts AS (SELECT run_name, min(iteration) FILTER (WHERE NOT sound) AS first_bad,
+                  bool_or(iteration = 0 AND sound) AS ok0 FROM report GROUP BY run_name),
+chosen AS (SELECT run_name FROM firsts WHERE ok0 ORDER BY run_name LIMIT 1),
+start AS (
+  SELECT f.run_name, coalesce(f.first_bad, (SELECT max(iteration) + 1 FROM report r WHERE r.run_name = f.run_name)) - 1 AS m
+  FROM firsts f JOIN chosen USING (run_name)),
+pass_lines AS (
+  SELECT s.iteration, s.cluster_id, s.centroid[1] AS cx, s.centroid[2] AS cy
+  FROM saved_parsed s JOIN start t ON s.run_name = t.run_name),
+start_centroids AS (SELECT cluster_id, cx, cy FROM pass_lines WHERE iteration = (SELECT m FROM start)),
+already AS (
+  SELECT (SELECT m FROM start) >= 1 AND count(*) = (SELECT count(*) FROM start_centroids) AS done
+  FROM start_centroids a JOIN pass_lines b ON b.iteration = (SELECT m FROM start) - 1 AND a.cluster_id = b.cluster_id
+  WHERE greatest(abs(a.cx - b.cx), abs(a.cy - b.cy)) <= 1e-11),
+""" + runs + f"""
+SELECT (iteration + (SELECT m FROM start) + 1)::INTEGER AS iteration, cluster_id, [cx, cy] AS centroid, size, stable
+FROM z_passes
+WHERE iteration + (SELECT m FROM start) + 1 <= {steps} AND NOT (SELECT done FROM already)"""
+    )
+
+KMEANS_RESUME_SQL = kmeans_resume_sql()
