@@ -158,3 +158,23 @@ def test_rendered_seed_folders(spark, data_root, scratch):
         by_set.setdefault(r.seed_set, []).append(r.line)
     for name, lines in by_set.items():
         assert [r.value for r in spark.read.text(os.path.join(root, name)).collect()] == lines
+
+
+def test_jobs_refuse_existing_outputs_and_write_rejects(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    out, rejects = os.path.join(scratch, "sorted"), os.path.join(scratch, "rejects")
+    numbered = jobs.numbered_sort_job(spark, folder, out, rejects)
+    assert sorted(r.position for r in numbered.collect()) == list(range(1, numbered.count() + 1))
+    bad = spark.read.parquet(rejects)
+    assert bad.columns == ["file_path", "line_no", "line", "reason"]
+    assert {r.reason for r in bad.select("reason").distinct().collect()} <= {"null", "empty", "range", "format"}
+    with pytest.raises(Exception):
+        jobs.numbered_sort_job(spark, folder, out, os.path.join(scratch, "other-rejects"))
+    wc = os.path.join(scratch, "wc")
+    jobs.word_count_job(spark, folder, wc)
+    with pytest.raises(Exception):
+        jobs.word_count_job(spark, folder, wc)
+    km = os.path.join(scratch, "km")
+    history = jobs.kmeans_job(spark, folder, km, os.path.join(scratch, "km-rejects"))
+    last = history.agg({"iteration": "max"}).collect()[0][0]
+    assert sorted(os.listdir(km)) == [str(i) for i in range(last + 1)]
