@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spindle.llm.common import documents_view, in_fold
 from spindle.llm.digest import digest_column, likeness_column
+from spindle.llm.forest import near_duplicate_vectors
 from spindle.llm.language import fit_language_model, language_column
 from spindle.llm.neighbours import with_next
 from spindle.llm.packing import cut_column, pack_pieces
@@ -102,3 +103,9 @@ def edited_document_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = rows.select("doc_id", size.cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "fingerprint", digest_column(F.col("edited")).alias("edited_fingerprint"), "next_fingerprint")
     near = lambda other: likeness_column(F.col("fingerprint"), F.col(other))
     return rows.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", near("edited_fingerprint").alias("near_edited"), near("next_fingerprint").alias("near_next"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near copies among the embeddings of each label, and which vector of a group to keep."""
+    found = near_duplicate_vectors(read(spark, sf_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
