@@ -11,6 +11,7 @@ from spindle.llm.common import documents_view, in_fold
 from spindle.llm.digest import digest_column, likeness_column
 from spindle.llm.forest import near_duplicate_vectors
 from spindle.llm.language import fit_language_model, language_column
+from spindle.llm.lm import corpus_scores
 from spindle.llm.neighbours import with_next
 from spindle.llm.packing import cut_column, pack_pieces
 from spindle.llm.simhash import hex_column, near_duplicates
@@ -109,3 +110,9 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near copies among the embeddings of each label, and which vector of a group to keep."""
     found = near_duplicate_vectors(read(spark, sf_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of those outside the held-out fold."""
+    docs = documents_view(read(spark, sf_dir, "documents")).withColumn("taught", ~in_fold(F.col("doc_id"), 7, 2))
+    return corpus_scores(docs, "taught").select("doc_id", in_fold(F.col("doc_id"), 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
