@@ -14,9 +14,11 @@ from spindle.llm.language import fit_language_model, language_column
 from spindle.llm.lm import corpus_scores
 from spindle.llm.neighbours import with_next
 from spindle.llm.packing import cut_column, pack_pieces
+from spindle.llm.pii import KINDS, fit_span_classifier, spans_column, with_candidates, written_column
 from spindle.llm.simhash import hex_column, near_duplicates
 from spindle.llm.tokens import decoded_column, distinct_words, encoded_column, id_text_column, token_count_column
 from spindle.llm.toxicity import fit_toxicity_model, toxicity_column
+from spindle.session import cut_lineage
 
 
 WINDOW_TOKENS = 2048
@@ -116,3 +118,14 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log10 probability of every document under a model of those outside the held-out fold."""
     docs = documents_view(read(spark, sf_dir, "documents")).withColumn("taught", ~in_fold(F.col("doc_id"), 7, 2))
     return corpus_scores(docs, "taught").select("doc_id", in_fold(F.col("doc_id"), 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the strict matches, and all spans."""
+    docs = documents_view(read(spark, sf_dir, "documents"))
+    found = cut_lineage(with_candidates(docs).select("doc_id", "candidates"))
+    spans = found.select("doc_id", spans_column(F.col("candidates"), fit_span_classifier(found)).alias("spans"))
+    spans = spans.withColumn("strict", F.filter("spans", lambda s: s["strict"]))
+    strict_kinds = F.transform("strict", lambda s: s["kind"])
+    counts = [(F.size(strict_kinds) - F.size(F.array_remove(strict_kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    return spans.select("doc_id", *counts, F.sha2(written_column(F.col("strict")).cast("binary"), 256).alias("base_sha256"), written_column(F.col("spans")).alias("spans"))
