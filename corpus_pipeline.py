@@ -16,7 +16,7 @@ from spindle.llm.common import documents_view
 from spindle.llm.language import UNDETERMINED, fit_language_model, language_column
 from spindle.llm.packing import pack_pieces
 from spindle.llm.pii import fit_span_classifier, masked_column, spans_column, with_candidates
-from spindle.llm.queries import token_pieces
+from spindle.llm.queries import WINDOW_TOKENS, pack_groups, token_pieces
 from spindle.llm.simhash import near_duplicates
 from spindle.llm.toxicity import fit_toxicity_model, toxicity_column
 from spindle.session import work_path
@@ -57,7 +57,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts the documents into pieces of token ids and places each in a window."""
-    return pack_pieces(token_pieces(documents_view(docs)))
+    return pack_pieces(token_pieces(documents_view(docs)), capacity=WINDOW_TOKENS, groups=pack_groups(docs))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

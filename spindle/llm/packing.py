@@ -76,17 +76,18 @@ def cut_column(length: Column, capacity: int = 2048) -> Column:
     return F.concat(F.slice(full, 1, (whole / capacity).cast("int")), tail)
 
 
-def pack_pieces(pieces: DataFrame, length: str = "length", capacity: int = 2048, group_pieces: int = 1200) -> DataFrame:
+def pack_pieces(pieces: DataFrame, length: str = "length", capacity: int = 2048, groups: int | None = None) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
 
-    Pieces are packed in groups of about ``group_pieces``, dealt out by their content, so
-    that no task depends on the size of the table.  A piece that fills a window has it
+    Pieces are packed in ``groups``, dealt out by their content, so that no task depends on
+    the size of the table; about 1000 pieces shorter than a window make a good group.
+    Without a number of groups the pieces are counted first.  A piece that fills a window has it
     alone.  All columns are kept but for earlier ones of the two added names; the
     offsets of a sequence leave no gap.  Rows with a null or non-positive length are
     an error of the caller and fail.
     """
     pieces = pieces.drop("sequence_id", "offset", "_group")
-    groups = max(1, round(pieces.count() / group_pieces))
+    groups = max(1, groups if groups is not None else round(pieces.count() / 1000))
     names = pieces.columns
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 

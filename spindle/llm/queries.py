@@ -16,7 +16,7 @@ from spindle.llm.neighbours import with_next
 from spindle.llm.packing import cut_column, pack_pieces
 from spindle.llm.pii import KINDS, fit_span_classifier, spans_column, with_candidates, written_column
 from spindle.llm.simhash import hex_column, near_duplicates
-from spindle.llm.tokens import decoded_column, distinct_words, encoded_column, id_text_column, token_count_column
+from spindle.llm.tokens import distinct_words, encoded_column, text_columns, token_count_column
 from spindle.llm.toxicity import fit_toxicity_model, toxicity_column
 from spindle.session import cut_lineage
 
@@ -55,12 +55,9 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = documents_view(read(spark, sf_dir, "documents"))
     path = tokenizer_file("word_bpe_49k.json")
     encoded = docs.select("doc_id", encoded_column(docs, F.col("text"), path, distinct_words(docs)).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2(id_text_column(docs, F.col("ids")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decoded_column(docs, F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"),
-    )
+    digest = lambda c: F.sha2(F.col(c).cast("binary"), 256)
+    decoded = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), text_columns(docs, F.col("ids"), path).alias("out"))
+    return decoded.select("doc_id", "n_tokens", digest("out.numbers").alias("ids_sha256"), digest("out.text").alias("decoded_sha256"))
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,11 +76,16 @@ def token_pieces(docs: DataFrame) -> DataFrame:
     return sized.select("doc_id", "doc_tokens", F.inline(cut))
 
 
+def pack_groups(docs: DataFrame) -> int:
+    """Every document leaves up to three pieces shorter than a window."""
+    return 1 + docs.count() // 200
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document cut into pieces and packed into windows of 2048 tokens."""
-    pieces = token_pieces(documents_view(read(spark, sf_dir, "documents")))
-    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(pieces, capacity=WINDOW_TOKENS)
+    docs = documents_view(read(spark, sf_dir, "documents"))
+    pieces = token_pieces(docs).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pack_pieces(pieces, capacity=WINDOW_TOKENS, groups=pack_groups(docs))
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

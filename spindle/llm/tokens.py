@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from spindle.llm.common import by_bytes
 
-_MEMO = 700_000  # parts kept per Python worker
+_MEMO = 420_000  # parts kept per Python worker
 _LONG = 64  # longer parts are rarely seen again and are not kept
-_GROUP = 4_000_000  # bytes of text looked at together
+_GROUP = 2_000_000  # bytes of text looked at together
 _BATCH = 250_000  # bytes given to the tokenizer at once
+_JOINED = 150  # words that go through the tokenizer as one text
+_MARK = "\u2022"  # a sign that stands alone between joined words
 
 # Unicode white space.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -73,24 +75,13 @@ class LedWords:
 
     @staticmethod
     def resplit(text: str) -> list[str]:
-        return [p[1:] if p[0] == " " and not LedWords.unsafe(p) else " " + p for p in _LED_WORDS.findall(text)]
+        return [p[1:] if p[0] == " " != p[1:2] and not LedWords.unsafe(p) else " " + p for p in _LED_WORDS.findall(text)]
 
     @staticmethod
     def source(key: str) -> str:
         return key[1:] if key[0] == " " else " " + key
 
 
-class _Memo(dict):
-    """A dict that notes the keys it lacks."""
-
-    def __init__(self, known: dict):
-        super().__init__(known)
-        self.missing: list[str] = []
-
-    def __missing__(self, key: str) -> None:
-        self.missing.append(key)
-
-
 class PartEncoder:
     """Looks up the value of each part of a text, encoding parts that were not seen before in batches."""
 
@@ -101,42 +92,62 @@ class PartEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.parts, self.value, self.known = parts, value, known or {}
-        self.memo = _Memo(self.known)
+        self.memo = dict(self.known)
+        (self.mark,) = self.tokenizer.encode(parts.source(_MARK), add_special_tokens=False).ids
 
     def _learned(self, keys: set[str]) -> dict:
+        """Values of new parts.
+
+        Words go through the tokenizer many at a time with a mark between them, whose id
+        then tells where each ends; parts that are long or hold the mark or blanks go alone.
+        """
         fresh = {}
-        for batch in by_bytes(sorted(keys, key=len), _BATCH):
+        plain, odd = [], []
+        for key in keys:
+            (odd if len(key) > _LONG or _MARK in key or key[:1] == " " or self.parts.unsafe(key) else plain).append(key)
+        for batch in by_bytes(odd, _BATCH):
             sources = list(map(self.parts.source, batch))
             for key, encoding in zip(batch, self.tokenizer.encode_batch_fast(sources, add_special_tokens=False)):
-                fresh[key] = self.value(encoding.ids)
+                fresh[key] = self.value(np.array(encoding.ids, "<u4"), [0], [len(encoding.ids)])[0]
+        groups = [plain[i:i + _JOINED] for i in range(0, len(plain), _JOINED)]
+        for start in range(0, len(groups), 100):
+            some = groups[start:start + 100]
+            joined = [f" {_MARK} ".join(group) if self.parts is BareWords else " " + f" {_MARK} ".join(group) for group in some]
+            for group, encoding in zip(some, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+                ids = np.array(encoding.ids, "<u4")
+                marks = np.flatnonzero(ids == self.mark)
+                fresh.update(zip(group, self.value(ids, [0, *(marks + 1).tolist()], [*marks.tolist(), len(ids)]), strict=True))
         return fresh
 
-    def _looked_up(self, text: str) -> tuple[list, list | None]:
-        """Values of the parts, and the parts where some are unknown."""
-        memo = self.memo
-        memo.missing = []
-        keys = self.parts.split(text)
-        values = list(map(memo.__getitem__, keys))
-        if any(map(self.parts.unsafe, memo.missing)):
-            memo.missing = []
-            keys = self.parts.resplit(text)
-            values = list(map(memo.__getitem__, keys))
-        return values, keys if memo.missing else None
+    def _looked_up(self, keys: list[str]) -> tuple[list, list[int]]:
+        """Values of the parts, and the places of the unknown ones."""
+        values, holes, place = list(map(self.memo.get, keys)), [], -1
+        for _ in range(values.count(None)):
+            place = values.index(None, place + 1)
+            holes.append(place)
+        return values, holes
 
     def values(self, texts: list[str]) -> Iterator[list]:
         """For each text, the values of its parts in order."""
         for group in by_bytes(texts, _GROUP):
             found, new = [], set()
             for text in group:
-                found.append(self._looked_up(text) if text else ([], None))
-                if found[-1][1]:
-                    new.update(self.memo.missing)
+                keys = self.parts.split(text) if text else []
+                values, holes = self._looked_up(keys)
+                if any(self.parts.unsafe(keys[i]) for i in holes):
+                    keys = self.parts.resplit(text)
+                    values, holes = self._looked_up(keys)
+                missing = [keys[i] for i in holes]
+                new.update(missing)
+                found.append((values, holes, missing))
             fresh = self._learned(new)
             if len(self.memo) + len(fresh) > _MEMO + len(self.known):
-                self.memo = _Memo(self.known)
+                self.memo = dict(self.known)
             self.memo.update((k, v) for k, v in fresh.items() if len(k) <= _LONG and not self.parts.unsafe(k))
-            for values, keys in found:
-                yield values if keys is None else [fresh[k] if v is None else v for k, v in zip(keys, values)]
+            for values, holes, missing in found:
+                for place, key in zip(holes, missing):
+                    values[place] = fresh[key]
+                yield values
 
 
 def read_tokenizer(path: str) -> str:
@@ -144,27 +155,38 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+# The encoder that this Python worker used last, and what it was made from.
+_LAST: list = [None, None]
+
+
+def _worker_encoder(source: tuple, make: Callable[[], PartEncoder]) -> PartEncoder:
+    """Tasks that run in the same worker share what it has learned."""
+    if _LAST[0] is not source:
+        _LAST[:] = None, None  # the old one goes before the new one grows
+        _LAST[:] = source, make()
+    return _LAST[1]
+
+
 def token_count_column(docs: DataFrame, text: Column, tokenizer_path: str) -> Column:
     """Number of tokens of each whole text, by a byte-level tokenizer; null counts as empty.
 
     Only lengths leave the Arrow function.  Texts go to the tokenizer in batches of equal
     bytes, cut in front of white space.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-    kept: list[PartEncoder] = []
+    shared = docs.sparkSession.sparkContext.broadcast((read_tokenizer(tokenizer_path),))
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if not kept:
-            kept.append(PartEncoder(shared.value, LedWords, len))
+        encoder = _worker_encoder(shared.value, lambda: PartEncoder(*shared.value, LedWords, _lengths))
         for batch in batches:
             texts = [t or "" for t in batch.to_pylist()]
-            yield pa.array([sum(lengths) for lengths in kept[0].values(texts)], pa.int64())
+            yield pa.array([sum(lengths) for lengths in encoder.values(texts)], pa.int64())
 
     return count_tokens.asNondeterministic()(text)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _LAST[:] = None, None
     counts: Counter = Counter()
 
     def rows() -> pa.RecordBatch:
@@ -186,8 +208,13 @@ def distinct_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _packed_ids(ids: list[int]) -> bytes:
-    return np.asarray(ids, "<u4").tobytes()
+def _packed_ids(ids: np.ndarray, starts: list[int], ends: list[int]) -> list[bytes]:
+    data = ids.tobytes()
+    return [data[4 * a:4 * b] for a, b in zip(starts, ends)]
+
+
+def _lengths(ids: np.ndarray, starts: list[int], ends: list[int]) -> list[int]:
+    return [b - a for a, b in zip(starts, ends)]
 
 
 def encode_words(words: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -203,7 +230,7 @@ def encode_words(words: DataFrame, tokenizer_json: str) -> DataFrame:
     return words.withColumn("ids", ids("word"))
 
 
-def encoded_column(docs: DataFrame, text: Column, tokenizer_path: str, shared_words: DataFrame | None = None, most_shared: int = 200_000) -> Column:
+def encoded_column(docs: DataFrame, text: Column, tokenizer_path: str, shared_words: DataFrame | None = None, most_shared: int = 100_000) -> Column:
     """Token ids of each whole text as little-endian 32-bit integers, for a tokenizer that drops white space.
 
     ``shared_words`` is a distinct-word table.  Its ``most_shared`` commonest words of at
@@ -219,16 +246,15 @@ def encoded_column(docs: DataFrame, text: Column, tokenizer_path: str, shared_wo
         table = encode_words(common.repartition(16, "word"), definition).toArrow()
         known = dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
     shared = docs.sparkSession.sparkContext.broadcast((definition, known))
-    kept: list[PartEncoder] = []
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if not kept:
-            definition, known = shared.value
-            kept.append(PartEncoder(definition, BareWords, _packed_ids, known))
+        encoder = _worker_encoder(shared.value, lambda: PartEncoder(shared.value[0], BareWords, _packed_ids, shared.value[1]))
         for batch in batches:
-            texts = [t or "" for t in batch.to_pylist()]
-            yield pa.array([b"".join(parts) for parts in kept[0].values(texts)], pa.binary())
+            # A few rows at a time keep what waits for the next batch small.
+            for start in range(0, len(batch), 1000):
+                texts = [t or "" for t in batch.slice(start, 1000).to_pylist()]
+                yield pa.array([b"".join(parts) for parts in encoder.values(texts)], pa.binary())
 
     return encode.asNondeterministic()(text)
 
@@ -244,25 +270,22 @@ def _id_lists(packed: pa.Array) -> pa.ListArray:
 
 def _texts(packed: pa.Array, pieces: pa.Array) -> Iterator[pa.Array]:
     """Joins each row's pieces with one blank, a few rows at a time to bound memory."""
-    sizes = np.cumsum([len(p or b"") for p in packed.to_pylist()])
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(packed), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(packed):
         before = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, before + 16_000_000)))
+        end = max(start + 1, int(np.searchsorted(sizes, before + 4_000_000)))
         lists = _id_lists(pc.fill_null(packed.slice(start, end - start), b""))
         words = pa.ListArray.from_arrays(lists.offsets, pieces.take(lists.values))
         yield pc.binary_join(words, " ")
         start = end
 
 
-def _joined(packed: pa.Array, pieces: pa.Array) -> pa.Array:
-    return pa.concat_arrays([pa.array([], pa.string()), *_texts(packed, pieces)])
-
+def text_columns(docs: DataFrame, ids: Column, tokenizer_path: str) -> Column:
+    """Struct of ``text``, what packed ids decode to, and ``numbers``, the ids in decimal with blanks between.
 
-def decoded_column(docs: DataFrame, ids: Column, tokenizer_path: str) -> Column:
-    """Text of packed token ids, special tokens included, by a join with the table of pieces.
-
-    The tokenizer has no decoder of its own, so its pieces are joined with blanks.
+    Special tokens are written out.  The tokenizer has no decoder of its own, so the ids
+    are joined with the table of pieces, and pieces with blanks.
     """
     from tokenizers import Tokenizer
 
@@ -270,22 +293,12 @@ def decoded_column(docs: DataFrame, ids: Column, tokenizer_path: str) -> Column:
     pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("struct<text: string, numbers: string>")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = pa.array(shared.value, pa.string())
+        numbers = pa.array([str(i) for i in range(len(table))], pa.string())
         for batch in batches:
-            yield _joined(batch, table)
-
-    return decode(ids)
-
-
-def id_text_column(docs: DataFrame, ids: Column, vocabulary: int = 1 << 17) -> Column:
-    """Packed ids written as decimal numbers with one blank between them."""
-
-    @F.arrow_udf("string")
-    def write(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        numbers = pa.array([str(i) for i in range(vocabulary)], pa.string())
-        for batch in batches:
-            yield _joined(batch, numbers)
+            for texts, written in zip(_texts(batch, table), _texts(batch, numbers)):
+                yield pa.StructArray.from_arrays([texts, written], ["text", "numbers"])
 
-    return write(ids)
+    return decode.asNondeterministic()(ids)
