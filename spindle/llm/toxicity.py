@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -45,16 +46,22 @@ class ToxicityModel:
         self.weights = np.fromiter(weights.values(), float, len(weights))
         self.intercept = intercept
         self.memo: dict[str, tuple[int, ...]] = {}
+        self.finder = ahocorasick.Automaton()
+        for gram, i in self.grams.items():
+            self.finder.add_word(gram, i)
+        self.finder.make_automaton()
 
     def features(self, text: str) -> set[int]:
         """Which selected n-grams occur in the text."""
         words = distinct_words(text)
         if len(self.memo) > _MEMO:
             self.memo.clear()
-        memo, grams = self.memo, self.grams
+        if not self.grams:
+            return set()
+        memo, find = self.memo, self.finder.iter
         for word in words:
             if word not in memo:
-                memo[word] = tuple(grams[g] for g in word_grams(word) if g in grams)
+                memo[word] = tuple({i for _, i in find(f" {word} ")})
         return set().union(*map(memo.__getitem__, words))
 
     def score(self, text: str) -> float:
