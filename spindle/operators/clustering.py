@@ -17,7 +17,7 @@ only ``k`` partial rows per task.  Points are persisted across passes, and only
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -73,7 +73,7 @@ def _nearest_sql(point_sql: str, centroids: Centroids, ids: list[int]) -> str:
     return options[0] if len(options) == 1 else f"least({', '.join(options)})"
 
 
-def nearest(point: Column | str, centroids: Centroids, float32_assign: bool = False) -> Column:
+def _nearest(point: Column | str, centroids: Centroids, float32_assign: bool = False) -> Column:
     """struct(distance, cluster_id, sq_distance) of the nearest centroid; ties to the lowest id.
 
     ``point`` is a column or a column name.  With ``float32_assign`` the point's
@@ -111,6 +111,24 @@ def nearest(point: Column | str, centroids: Centroids, float32_assign: bool = Fa
     return F.array_min(F.transform(table, score))
 
 
+def nearest(point: Column | str, centroids: Centroids, float32_assign: bool = False) -> Column:
+    """Struct of cluster_id, distance and sq_distance of the nearest centroid, ties to the lowest id.
+
+    A point that is null, of another length or not finite raises where it is read.
+    """
+    _, dims = _check(centroids)
+    return F.when(_is_sound(point, dims), _nearest(point, centroids, float32_assign)).otherwise(_raise_bad(point))
+
+
+def _is_sound(point: Column | str, dims: int) -> Column:
+    finite = F.forall(point, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
+    return F.coalesce((F.size(point) == dims) & finite, F.lit(False))
+
+
+def _raise_bad(point: Column | str) -> Column:
+    return F.raise_error(F.concat(F.lit("point of wrong dimension or not finite: "), F.coalesce((F.col(point) if isinstance(point, str) else point).cast("string"), F.lit("null"))))
+
+
 def check_dimensions(points: DataFrame, dims: int, point: str = "point") -> None:
     """Raises when a point is null, ragged or not finite, instead of scoring it silently."""
     bad = points.filter(
@@ -124,14 +142,14 @@ def check_dimensions(points: DataFrame, dims: int, point: str = "point") -> None
 
 def centroid_distances(points: DataFrame, centroids: Centroids, point: str = "point") -> DataFrame:
     """``*points``, cluster_id, distance: one row per point and centroid."""
-    ids, _ = _check(centroids)
+    ids, dims = _check(centroids)
     rows = F.array(
         *[
             F.struct(F.lit(cid).alias("cluster_id"), F.sqrt(_squared_distance(F.col(point), centroids[cid])).alias("distance"))
             for cid in ids
         ]
     )
-    return points.select("*", F.inline(rows))
+    return points.select("*", F.inline(F.when(_is_sound(point, dims), rows).otherwise(_raise_bad(point))))
 
 
 def assign_clusters(points: DataFrame, centroids: Centroids, point: str = "point", float32_assign: bool = False) -> DataFrame:
@@ -244,11 +262,14 @@ def kmeans(
     first_iteration: int = 0,
     point: str = "point",
     float32_assign: bool = False,
+    on_pass: Callable[[Pass], None] | None = None,
 ) -> KMeansRun:
     """Runs passes ``first_iteration`` .. ``max_iter - 1`` from ``start`` until all ``k`` clusters are stable.
 
     ``start`` maps cluster ids to centroids, or lists them in id order; ``k`` is
     their number.  The points are persisted for the run unless already cached.
+    ``on_pass`` gets each pass as soon as it is done, so that a stopped run leaves
+    what it had finished.
     """
     current = dict(start) if isinstance(start, Mapping) else {i: list(c) for i, c in enumerate(start)}
     current = {int(k): [float(v) for v in c] for k, c in current.items()}
@@ -262,6 +283,8 @@ def kmeans(
         for it in range(first_iteration, max_iter):
             step = kmeans_step(data, current, it, tol, point, float32_assign)
             run.passes.append(step)
+            if on_pass:
+                on_pass(step)
             current = step.centroids
             if step.stable_clusters == run.k or not current:
                 break

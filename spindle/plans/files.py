@@ -53,7 +53,5 @@ def kmeans_files(
     start = {r.cluster_id: list(r.centroid) for r in read_seed_centroids(spark, seeds, dims).collect()}
     if not start:
         raise ValueError(f"seed file {seeds} holds no centroids")
-    run = clustering.kmeans(pts, start, max_iter=max_iter, tol=tol)
-    for p in run.passes:
-        write_centroids(clustering.model_frame(spark, p.centroids), output, p.iteration)
-    return run
+    save = lambda p: write_centroids(clustering.model_frame(spark, p.centroids), output, p.iteration)
+    return clustering.kmeans(pts, start, max_iter=max_iter, tol=tol, on_pass=save)
