@@ -18,7 +18,7 @@ from spindle.llm.packing import pack_pieces
 from spindle.llm.pii import fit_span_classifier, masked_column, spans_column, with_candidates
 from spindle.llm.queries import WINDOW_TOKENS, pack_groups, token_pieces
 from spindle.llm.simhash import near_duplicates
-from spindle.llm.toxicity import fit_toxicity_model, toxicity_column
+from spindle.llm.toxicity import fit_toxicity_model, labelled_sample, toxicity_column
 from spindle.session import work_path
 
 
@@ -35,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are more likely toxic than not, learning from the labels of those here."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    model = fit_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity_model(labelled_sample(docs, labels))
     return docs.withColumn("_toxic", toxicity_column(docs, F.col("text"), model)).where("_toxic < 0.5").select(docs.columns)
 
 

@@ -17,7 +17,7 @@ from spindle.llm.packing import cut_column, pack_pieces
 from spindle.llm.pii import KINDS, fit_span_classifier, spans_column, with_candidates, written_column
 from spindle.llm.simhash import hex_column, near_duplicates
 from spindle.llm.tokens import distinct_words, encoded_column, text_columns, token_count_column
-from spindle.llm.toxicity import fit_toxicity_model, toxicity_column
+from spindle.llm.toxicity import fit_toxicity_model, labelled_sample, toxicity_column
 from spindle.session import cut_lineage
 
 
@@ -37,7 +37,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents outside the held-out fold."""
     docs = documents_view(read(spark, sf_dir, "documents")).withColumn("held_out", in_fold(F.col("doc_id"), 5, 0))
     labels = read(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = fit_toxicity_model(docs.where("not held_out").join(labels, "doc_id"))
+    model = fit_toxicity_model(labelled_sample(docs.where("not held_out"), labels))
     scored = docs.select("doc_id", "held_out", toxicity_column(docs, F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

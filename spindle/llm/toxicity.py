@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spindle.session import cut_lineage
+
 SHORTEST, LONGEST = 3, 6
 LONGEST_WORD = 60  # characters; longer words are looked at in overlapping windows of this size
 _MEMO = 300_000
@@ -97,6 +99,18 @@ def _split_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(list(clean), pa.string()), pa.array(clean.values(), pa.int64()), pa.array([toxic[g] for g in clean], pa.int64())], ["gram", "clean", "toxic"])
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 40_000) -> DataFrame:
+    """``text`` and ``label`` of about ``most`` labelled documents, chosen by the id they share as ``doc_id``.
+
+    The bound keeps the chosen ids small enough to send to every task, so texts stay where
+    they are.
+    """
+    labels = labels.select("doc_id", "label").where("doc_id is not null and label is not null")
+    part = min(1.0, most / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < part * (1 << 30))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
 def fit_toxicity_model(labelled: DataFrame, max_features: int = 4096, max_rows: int = 20_000, penalty: float = 1.0) -> ToxicityModel:
     """Learns from columns ``text`` and ``label`` (1: toxic, 0: clean; other rows teach nothing).
 
@@ -107,6 +121,7 @@ def fit_toxicity_model(labelled: DataFrame, max_features: int = 4096, max_rows:
     """
     rows = labelled.select("text", F.col("label").cast("int").alias("label")).where("text is not null and label in (0, 1)")
     rows = rows.withColumn("key", F.xxhash64("text")).dropDuplicates(["key", "label"])
+    rows = cut_lineage(rows)
     totals = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     clean, toxic = totals.get(0, 0), totals.get(1, 0)
     prior = float(np.log((toxic + 0.5) / (clean + 0.5)))
