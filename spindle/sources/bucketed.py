@@ -54,17 +54,3 @@ def rewrite(spark: SparkSession, path: str, content: DataFrame, buckets: Sequenc
     )
     frozen = cut_lineage(content.select(*[f.name for f in fields], "bucket").unionByName(markers))
     frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-
-
-def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], value: str) -> None:
-    """Sets ``value`` for each key in ``updates`` (absolute values; zero or less removes the key)."""
-    staged = cut_lineage(updates.select(*keys, value).withColumn("bucket", bucket_of(keys)))
-    buckets = [r.bucket for r in staged.select("bucket").distinct().collect()]
-    if not buckets:
-        return
-    if path_exists(spark, path):
-        kept = read(spark, path, value, buckets).join(staged.select(*keys), list(keys), "left_anti")
-        content = kept.select(*keys, value, "bucket").unionByName(staged)
-    else:
-        content = staged
-    rewrite(spark, path, content.filter(F.col(value) > 0), buckets, value)

@@ -1,18 +1,15 @@
-"""Stream sources and an idempotent upsert sink shared by the streaming jobs."""
+"""Stream sources and the append-only table of per-batch counts shared by the streaming jobs."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spindle.sources import bucketed
+from spindle.sources.bucketed import path_exists
 from spindle.sources.tables import SCHEMAS
 
-# Re-delivered copies of a line share every column, ingestion time included, so a
-# short watermark on ingestion time bounds the dedupe state without missing a copy.
-DEDUP_DELAY = "1 hour"
-
 
 def read_line_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of Parquet files landing anywhere below ``source``, with the declared schema of ``table``."""
@@ -22,28 +19,38 @@ def read_line_stream(spark: SparkSession, source: str, table: str, files_per_bat
     return reader.parquet(source)
 
 
-def distinct_lines(stream: DataFrame, key: str, delay: str = DEDUP_DELAY, event_time: str = "ingested_at") -> DataFrame:
-    """Each ``key`` once, with the dedupe state bounded by a watermark on ``event_time``."""
-    return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark([key])
+def distinct_lines(stream: DataFrame, key: str) -> DataFrame:
+    """The first delivery of each ``key``, however late it arrives.
+
+    No watermark limits how long keys are remembered, since one would also drop first
+    deliveries behind it.  The state holds one key per line; on large streams keep it on
+    disk with the RocksDB state store.
+    """
+    return stream.dropDuplicates([key])
 
 
-def upsert_sink(path: str, keys: Sequence[str], value: str):
-    """A ``foreachBatch`` function writing absolute ``value`` per key into a bucketed table.
+def counts_sink(path: str, keys: Sequence[str]):
+    """A ``foreachBatch`` function that counts the rows of each micro-batch by ``keys``.
 
-    Rows whose value is zero or less are removed.  Each micro-batch rewrites only
-    the buckets it touches, and because it writes absolute values, replaying a
-    batch after a restart leaves the same table.
+    Each micro-batch has its own folder, which a repeated batch replaces, so that a
+    restart counts nothing twice and no stored counts are ever read or rewritten.
     """
-    keys = list(keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        bucketed.upsert(batch.sparkSession, path, batch, keys, value)
+        counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
+        counts.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return write
 
 
-def read_result(spark: SparkSession, path: str, schema: str, value: str = "cnt") -> DataFrame:
-    """The current content of a table kept by ``upsert_sink`` (empty before the first batch)."""
-    if not bucketed.path_exists(spark, path):
+def read_counts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The counts of all micro-batches so far; a key has a row for each batch that held it."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return bucketed.read(spark, path, value).drop("bucket")
+    return spark.read.schema(schema).parquet(path)
+
+
+def start(writer, checkpoint: str, trigger_once: bool):
+    """Starts a stream writer; with ``trigger_once`` it stops after all that has arrived."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if trigger_once else writer).start()

@@ -1,137 +1,66 @@
 """Streaming corpus jobs: word counts, hourly counts and the index, kept current as
 lines of new and rewritten files arrive.
 
-Each file's latest version is tracked in Spark's state store, keyed by file: when a
-newer version starts to arrive, the counts of the older one are retracted; lines
-of an older version arriving late change nothing.  The per-file operator emits
-signed count changes, a streaming aggregation sums them per result key, and the
-sink upserts the absolute totals, so a restart neither loses nor double-counts.
+Each micro-batch appends its counts per file, version and word to one table.  The
+current corpus is what that table holds of each file's latest version: as soon as a
+newer version starts to arrive, the counts of the older one no longer take part, and
+lines of an older version arriving late change nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
-
-from spindle.functions.text import is_hidden, words
-from spindle.streaming.common import distinct_lines, read_line_stream, read_result, upsert_sink
-
-_CHANGES = StructType(
-    [
-        StructField("word", StringType()),
-        StructField("doc", StringType()),
-        StructField("hour_us", LongType()),
-        StructField("delta", LongType()),
-    ]
-)
-_STATE = StructType(
-    [
-        StructField("version", LongType()),
-        StructField("words", ArrayType(StringType())),
-        StructField("counts", ArrayType(LongType())),
-    ]
-)
-_HOUR_US = 3_600_000_000
-
-
-def _version_tracker():
-    """The per-file state function: keep the newest version's word counts and emit signed
-    changes.  Built as a closure so executors need only pandas to run it."""
-    hour_us = _HOUR_US
-
-    def track(key, batches, state):
-        import pandas as pd
-
-        file_path = key[0]
-        doc = file_path.rsplit("/", 1)[-1]
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            version, words_, counts = state.get
-            current = dict(zip(words_, counts))
-        else:
-            version, current = None, {}
-        newest = int(rows["written_us"].max())
-        out_words, out_hours, out_deltas = [], [], []
-        if version is None or newest > version:
-            if version is not None:
-                for w, c in current.items():
-                    out_words.append(w)
-                    out_hours.append(version - version % hour_us)
-                    out_deltas.append(-int(c))
-            version, current = newest, {}
-        fresh = rows.loc[(rows["written_us"] == version) & rows["word"].notna(), "word"].value_counts()
-        for w, c in fresh.items():
-            current[w] = current.get(w, 0) + int(c)
-            out_words.append(w)
-            out_hours.append(version - version % hour_us)
-            out_deltas.append(int(c))
-        state.update((version, list(current.keys()), [int(c) for c in current.values()]))
-        yield pd.DataFrame({"word": out_words, "doc": [doc] * len(out_words), "hour_us": out_hours, "delta": out_deltas})
-
-    return track
-
-
-def corpus_changes(stream: DataFrame) -> DataFrame:
-    """word, doc, hour_us, delta: signed count changes of the current corpus, from a stream
-    of doc_lines rows."""
-    lines = distinct_lines(stream, "line_id").filter(~is_hidden(F.col("file_path")))
-    tokens = lines.select(
-        "file_path",
-        F.unix_micros("written_at").alias("written_us"),
-        F.explode_outer(words(F.col("line"))).alias("word"),
-    )
-    return tokens.groupBy("file_path").applyInPandasWithState(
-        _version_tracker(), _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _start(result: DataFrame, keys: list[str], out: str, checkpoint: str, trigger_once: bool):
-    writer = (
-        result.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_sink(out, keys, "cnt"))
-    )
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    return writer.start()
 
+from spindle.functions.text import base_name, is_hidden, words
+from spindle.session import broadcast_if_bounded
+from spindle.streaming.common import counts_sink, distinct_lines, read_counts, read_line_stream, start
 
-def start_word_count(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1, trigger_once: bool = True):
-    """Starts the stream keeping word, cnt of the current corpus in the table at ``out``."""
-    changes = corpus_changes(read_line_stream(spark, source, "doc_lines", files_per_batch))
-    totals = changes.groupBy("word").agg(F.sum("delta").alias("cnt"))
-    return _start(totals, ["word"], out, checkpoint, trigger_once)
+_COUNTS = "file_path string, written_at timestamp, word string, cnt bigint"
 
 
-def start_index(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1, trigger_once: bool = True):
-    """Starts the stream keeping word, doc, tf (as ``cnt``) of the current corpus at ``out``."""
-    changes = corpus_changes(read_line_stream(spark, source, "doc_lines", files_per_batch))
-    totals = changes.groupBy("word", "doc").agg(F.sum("delta").alias("cnt"))
-    return _start(totals, ["word", "doc"], out, checkpoint, trigger_once)
+def start_file_counts(
+    spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int | None = None, trigger_once: bool = True
+):
+    """Starts the stream behind all tables of the current corpus: file_path, written_at, word,
+    cnt of each micro-batch, appended at ``out``.
 
+    A version without any word keeps a row with a null word, since it still replaces the
+    version before it.
+    """
+    lines = distinct_lines(read_line_stream(spark, source, "doc_lines", files_per_batch), "line_id")
+    tokens = lines.filter(~is_hidden(F.col("file_path"))).select(
+        "file_path", "written_at", F.explode_outer(words(F.col("line"))).alias("word")
+    )
+    writer = tokens.writeStream.foreachBatch(counts_sink(out, ["file_path", "written_at", "word"]))
+    return start(writer, checkpoint, trigger_once)
 
-def start_hourly_word_count(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1, trigger_once: bool = True):
-    """Starts the stream keeping hour_us, word, cnt per UTC hour of writing at ``out``.
 
-    Late files are counted whenever they arrive; nothing is dropped.
-    """
-    changes = corpus_changes(read_line_stream(spark, source, "doc_lines", files_per_batch))
-    totals = changes.groupBy("hour_us", "word").agg(F.sum("delta").alias("cnt"))
-    return _start(totals, ["hour_us", "word"], out, checkpoint, trigger_once)
+def current_counts(spark: SparkSession, out: str) -> DataFrame:
+    """file_path, written_at, word, cnt of each file's latest version, from the table at ``out``."""
+    counts = read_counts(spark, out, _COUNTS)
+    latest = counts.groupBy("file_path").agg(F.max("written_at").alias("written_at"))
+    current = counts.join(broadcast_if_bounded(latest), ["file_path", "written_at"], "left_semi")
+    return current.filter(F.col("word").isNotNull())
 
 
 def word_counts_table(spark: SparkSession, out: str) -> DataFrame:
-    return read_result(spark, out, "word string, cnt bigint").select("word", "cnt")
+    """word, cnt of the current corpus."""
+    return current_counts(spark, out).groupBy("word").agg(F.sum("cnt").alias("cnt"))
 
 
 def index_table(spark: SparkSession, out: str) -> DataFrame:
-    return read_result(spark, out, "word string, doc string, cnt bigint").select("word", "doc", F.col("cnt").alias("tf"))
+    """word, doc, tf of the current corpus; files sharing a base name are one document."""
+    counts = current_counts(spark, out).withColumn("doc", base_name(F.col("file_path")))
+    return counts.groupBy("word", "doc").agg(F.sum("cnt").alias("tf"))
 
 
 def hourly_table(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_result(spark, out, "hour_us bigint, word string, cnt bigint")
-    return rows.select(F.timestamp_micros("hour_us").alias("window_start"), "word", "cnt")
+    """window_start, word, cnt of the current corpus per UTC hour of writing; late files count too."""
+    hour_us = 3_600_000_000
+    written = F.unix_micros("written_at")
+    counts = current_counts(spark, out).withColumn("window_start", F.timestamp_micros(written - F.pmod(written, F.lit(hour_us))))
+    return counts.groupBy("window_start", "word").agg(F.sum("cnt").alias("cnt"))
 
 
 def start_late_window_counts(
@@ -140,22 +69,18 @@ def start_late_window_counts(
     out: str,
     checkpoint: str,
     allowance: str = "6 hours",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     trigger_once: bool = True,
 ):
     """Starts the stream appending window_start, word, cnt for each hour of writing once the
     hour closes: ``allowance`` after it, measured on writing time.  Lines arriving after
     their hour closed are dropped."""
-    stream = read_line_stream(spark, source, "doc_lines", files_per_batch)
-    lines = distinct_lines(stream, "line_id", allowance, event_time="written_at").filter(~is_hidden(F.col("file_path")))
+    stream = read_line_stream(spark, source, "doc_lines", files_per_batch).withWatermark("written_at", allowance)
+    lines = stream.dropDuplicatesWithinWatermark(["line_id"]).filter(~is_hidden(F.col("file_path")))
     counts = (
         lines.select("written_at", F.explode(words(F.col("line"))).alias("word"))
         .groupBy(F.window("written_at", "1 hour").alias("w"), "word")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .select(F.col("w.start").alias("window_start"), "word", "cnt")
     )
-    writer = counts.writeStream.outputMode("append").format("parquet").option("path", out).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    return writer.start()
+    return start(counts.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, trigger_once)

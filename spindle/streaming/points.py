@@ -12,10 +12,10 @@ from spindle.functions.parsing import point_reason, point_value
 from spindle.functions.text import is_hidden
 from spindle.operators import clustering
 from spindle.sources.bucketed import path_exists
-from spindle.streaming.common import distinct_lines, read_line_stream
+from spindle.streaming.common import distinct_lines, read_line_stream, start
 
 
-def valid_point_stream(spark: SparkSession, source: str, files_per_batch: int = 1, dims: int = 2) -> DataFrame:
+def valid_point_stream(spark: SparkSession, source: str, files_per_batch: int | None = None, dims: int = 2) -> DataFrame:
     """point_id, point: each valid point once, from a stream of point_lines rows."""
     stream = read_line_stream(spark, source, "point_lines", files_per_batch)
     lines = distinct_lines(stream, "point_id").filter(~is_hidden(F.col("file_path")))
@@ -26,17 +26,13 @@ def valid_point_stream(spark: SparkSession, source: str, files_per_batch: int =
 
 def start_assignment(
     spark: SparkSession, source: str, seeds: Sequence[Sequence[float]], out: str, checkpoint: str,
-    files_per_batch: int = 1, trigger_once: bool = True,
+    files_per_batch: int | None = None, trigger_once: bool = True,
 ):
     """Starts the stream appending point_id, cluster_id, distance of each new point's
     nearest seed to the Parquet folder ``out``; each point_id is emitted once."""
     points = valid_point_stream(spark, source, files_per_batch)
     labelled = clustering.assign_clusters(points, dict(enumerate(seeds))).select("point_id", "cluster_id", "distance")
-    writer = labelled.writeStream.outputMode("append").format("parquet").option("path", out).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    return writer.start()
+    return start(labelled.writeStream.format("parquet").option("path", out), checkpoint, trigger_once)
 
 
 def _latest_centres(spark: SparkSession, out: str, before: int):
@@ -59,9 +55,6 @@ def centre_updates(out: str, seeds: Sequence[Sequence[float]], decay: float = 1.
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch.isEmpty():
-            # Batches that only advance the watermark leave the centres as they are.
-            return
         current = _latest_centres(spark, out, batch_id) or {i: (list(c), 0.0) for i, c in enumerate(seeds)}
         centres = {cid: c for cid, (c, _) in current.items()}
         dims = len(next(iter(centres.values())))
@@ -71,6 +64,9 @@ def centre_updates(out: str, seeds: Sequence[Sequence[float]], decay: float = 1.
             .agg(F.count(F.lit(1)).alias("n"), F.array(*[F.sum(F.col("point")[i]) for i in range(dims)]).alias("s"))
             .collect()
         )
+        if not sums:
+            # A batch without a new valid point leaves the centres as they are.
+            return
         got = {r.cluster_id: (r.n, list(r.s)) for r in sums}
         rows = []
         for cid, (c, w) in sorted(current.items()):
@@ -87,13 +83,11 @@ def centre_updates(out: str, seeds: Sequence[Sequence[float]], decay: float = 1.
 
 def start_streaming_kmeans(
     spark: SparkSession, source: str, seeds: Sequence[Sequence[float]], out: str, checkpoint: str,
-    decay: float = 1.0, files_per_batch: int = 1, trigger_once: bool = True,
+    decay: float = 1.0, files_per_batch: int | None = None, trigger_once: bool = True,
 ):
     """Starts the stream updating k centres from ``seeds`` with each micro-batch of points."""
     points = valid_point_stream(spark, source, files_per_batch)
-    writer = points.writeStream.option("checkpointLocation", checkpoint).foreachBatch(centre_updates(out, seeds, decay))
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    return writer.start()
+    return start(points.writeStream.foreachBatch(centre_updates(out, seeds, decay)), checkpoint, trigger_once)
 
 
 def centres_table(spark: SparkSession, out: str) -> DataFrame:

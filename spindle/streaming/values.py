@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from spindle.functions.parsing import integer_reason, integer_value
 from spindle.functions.text import is_hidden
-from spindle.streaming.common import distinct_lines, read_line_stream, read_result, upsert_sink
+from spindle.streaming.common import counts_sink, distinct_lines, read_counts, read_line_stream, start
 
 
-def checked_lines(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def checked_lines(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The stream of kept integer lines, each rec_id once, with value and reason."""
     stream = read_line_stream(spark, source, "number_lines", files_per_batch)
     lines = distinct_lines(stream, "rec_id").filter(~is_hidden(F.col("file_path")))
@@ -20,25 +20,21 @@ def checked_lines(spark: SparkSession, source: str, files_per_batch: int = 1) ->
     )
 
 
-def start_value_counts(spark: SparkSession, source: str, out: str, rejects: str, checkpoint: str, files_per_batch: int = 1, trigger_once: bool = True):
-    """Starts two queries over one source: running value, cnt kept at ``out``, and rejected
-    lines (rec_id, file_path, line_no, line, reason) appended to ``rejects``."""
+def start_value_counts(
+    spark: SparkSession, source: str, out: str, rejects: str, checkpoint: str,
+    files_per_batch: int | None = None, trigger_once: bool = True,
+):
+    """Starts two queries over one source: value, cnt of each micro-batch appended at ``out``,
+    and rejected lines (rec_id, file_path, line_no, line, reason) appended to ``rejects``."""
     lines = checked_lines(spark, source, files_per_batch)
-    counts = lines.filter(F.col("reason").isNull()).groupBy("value").agg(F.count(F.lit(1)).alias("cnt"))
-    count_writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint}/counts")
-        .foreachBatch(upsert_sink(out, ["value"], "cnt"))
-    )
+    good = lines.filter(F.col("reason").isNull()).select("value")
     bad = lines.filter(F.col("reason").isNotNull()).select("rec_id", "file_path", "line_no", "line", "reason")
-    reject_writer = (
-        bad.writeStream.outputMode("append").format("parquet").option("path", rejects)
-        .option("checkpointLocation", f"{checkpoint}/rejects")
-    )
-    if trigger_once:
-        count_writer, reject_writer = count_writer.trigger(availableNow=True), reject_writer.trigger(availableNow=True)
-    return [count_writer.start(), reject_writer.start()]
+    return [
+        start(good.writeStream.foreachBatch(counts_sink(out, ["value"])), f"{checkpoint}/counts", trigger_once),
+        start(bad.writeStream.format("parquet").option("path", rejects), f"{checkpoint}/rejects", trigger_once),
+    ]
 
 
 def value_counts_table(spark: SparkSession, out: str) -> DataFrame:
-    return read_result(spark, out, "value int, cnt bigint").select("value", "cnt")
+    """value, cnt over all that has arrived."""
+    return read_counts(spark, out, "value int, cnt bigint").groupBy("value").agg(F.sum("cnt").alias("cnt"))

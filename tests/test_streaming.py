@@ -10,6 +10,7 @@ from spindle.sources.tables import SCHEMAS
 from spindle.streaming import corpus as stream_corpus
 from spindle.streaming import points as stream_points
 from spindle.streaming import values as stream_values
+from spindle.streaming.common import counts_sink
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, tzinfo=dt.timezone.utc)
 
@@ -48,22 +49,55 @@ def test_word_count_stream_retracts_and_dedupes(spark, scratch):
     land, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
     for i, rows in enumerate(BATCHES):
         _land(spark, land, i, rows)
-        stream_corpus.start_word_count(spark, land, out, ckpt).awaitTermination()
+        stream_corpus.start_file_counts(spark, land, out, ckpt).awaitTermination()
     got = {r.word: r.cnt for r in stream_corpus.word_counts_table(spark, out).collect()}
     assert got == {"new": 1, "text": 1, "blue": 2, "fish": 1, "sky": 1}
 
 
+def test_lines_landing_hours_behind_are_counted_once(spark, scratch):
+    land, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    # Made-up lines: the third slice was ingested ten hours before the newest one already seen.
+    late = (3, "/c/c.txt", 1, "late line", _at(-10), _at(-5))
+    slices = [
+        [(1, "/c/a.txt", 1, "first", _at(0), _at(1))],
+        [(2, "/c/b.txt", 1, "second", _at(590), _at(600))],
+        [late],
+        [late, (1, "/c/a.txt", 1, "first", _at(0), _at(1))],  # both re-delivered
+    ]
+    for i, rows in enumerate(slices):
+        _land(spark, land, i, rows)
+        stream_corpus.start_file_counts(spark, land, out, ckpt).awaitTermination()
+    got = {r.word: r.cnt for r in stream_corpus.word_counts_table(spark, out).collect()}
+    assert got == {"first": 1, "second": 1, "late": 1, "line": 1}
+
+
+def test_a_newer_version_without_words_replaces_the_older_one(spark, scratch):
+    land, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    # Made-up lines: the file is rewritten as one blank line.
+    for i, rows in enumerate([[(1, "/c/a.txt", 1, "old words", _at(0), _at(1))], [(2, "/c/a.txt", 1, None, _at(5), _at(6))]]):
+        _land(spark, land, i, rows)
+        stream_corpus.start_file_counts(spark, land, out, ckpt).awaitTermination()
+    assert stream_corpus.word_counts_table(spark, out).collect() == []
+
+
+def test_a_repeated_micro_batch_counts_once(spark, scratch):
+    out = os.path.join(scratch, "out")
+    write = counts_sink(out, ["value"])
+    batch = spark.createDataFrame([(5,), (5,), (7,)], "value int")
+    write(batch, 0)
+    write(batch, 1)
+    write(batch, 1)  # the same batch again, as after a restart
+    assert {r.value: r.cnt for r in stream_values.value_counts_table(spark, out).collect()} == {5: 4, 7: 2}
+
+
 def test_index_and_hourly_streams(spark, scratch):
     land = os.path.join(scratch, "landing")
     for i, rows in enumerate(BATCHES):
         _land(spark, land, i, rows)
-        stream_corpus.start_index(spark, land, os.path.join(scratch, "ix"), os.path.join(scratch, "ck1")).awaitTermination()
-        stream_corpus.start_hourly_word_count(
-            spark, land, os.path.join(scratch, "hr"), os.path.join(scratch, "ck2")
-        ).awaitTermination()
-    index = {(r.word, r.doc): r.tf for r in stream_corpus.index_table(spark, os.path.join(scratch, "ix")).collect()}
+        stream_corpus.start_file_counts(spark, land, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")).awaitTermination()
+    index = {(r.word, r.doc): r.tf for r in stream_corpus.index_table(spark, os.path.join(scratch, "out")).collect()}
     assert index == {("new", "a.txt"): 1, ("text", "a.txt"): 1, ("blue", "b.txt"): 2, ("fish", "b.txt"): 1, ("sky", "b.txt"): 1}
-    hourly = {(r.window_start.hour, r.word): r.cnt for r in stream_corpus.hourly_table(spark, os.path.join(scratch, "hr")).collect()}
+    hourly = {(r.window_start.hour, r.word): r.cnt for r in stream_corpus.hourly_table(spark, os.path.join(scratch, "out")).collect()}
     assert hourly == {(11, "new"): 1, (11, "text"): 1, (10, "blue"): 2, (10, "fish"): 1, (10, "sky"): 1}
 
 
