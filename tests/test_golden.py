@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from spindle.operators import clustering, ordering, text
 from spindle.operators.parse import parse_integers
@@ -255,3 +256,13 @@ def test_command_line(spark, scratch):
     out = os.path.join(scratch, "wc")
     assert main(["files-word-count", "--inputs", os.path.dirname(src), "--out", out]) == 0
     assert [r.value for r in spark.read.text(out).collect()] == ["blue\t1", "fish\t2", "red\t1"]
+
+
+def test_a_hot_value_is_spread_evenly_over_partitions(spark):
+    # A third of all values are equal, the rest are distinct.
+    hot = spark.range(30_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 ELSE CAST(id AS int) END AS value")
+    numbered = ordering.expand_runs(ordering.value_runs(hot), ["value"], chunk=500, ordered=True)
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert sum(sizes) == 30_000
+    assert max(sizes) <= 2 * 30_000 / ordering.shuffle_partitions(spark)
+    assert [r.position for r in numbered.collect()] == list(range(1, 30_001))
