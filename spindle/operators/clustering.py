@@ -161,13 +161,12 @@ def assign_clusters(points: DataFrame, centroids: Centroids, point: str = "point
 
 
 def update_centroids(assigned: DataFrame, dims: int, point: str = "point") -> DataFrame:
-    """cluster_id, size, centroid, sq_sum: member count, element-wise mean and summed
-    squared distance to the assigning centroid, for each non-empty cluster."""
-    sq = F.sum("sq_distance") if "sq_distance" in assigned.columns else F.lit(None).cast("double")
+    """cluster_id, size, centroid, variance: member count, element-wise mean and the mean
+    squared distance from it, for each non-empty cluster."""
     return assigned.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("size"),
         F.array(*[F.avg(F.col(point)[i]) for i in range(dims)]).alias("centroid"),
-        sq.alias("sq_sum"),
+        sum((F.var_pop(F.col(point)[i]) for i in range(dims)), F.lit(0.0)).alias("variance"),
     )
 
 
@@ -235,21 +234,11 @@ def kmeans_step(
     """One pass: assign, average, compare.  Only ``k`` rows reach the driver.
 
     The pass's squared error (each point against the new centre of its cluster)
-    follows from the same aggregate: sum(|p - c_old|^2) - n * |m - c_old|^2.
+    follows from the same aggregate, as size times variance.
     """
     _, dims = _check(centroids)
     best = nearest(point, centroids, float32_assign)
-    # With float32 assignment the squared distance is recomputed on the doubles.
-    assigned = points.select(F.col(point), best.alias("_b")).select(
-        point, F.col("_b.cluster_id").alias("cluster_id"), F.col("_b.sq_distance").alias("sq_distance")
-    )
-    if float32_assign:
-        lookup = F.array(*[F.array(*[F.lit(float(v)) for v in centroids[c]]) for c in sorted(centroids)])
-        ids = sorted(centroids)
-        index = F.array_position(F.array(*[F.lit(c) for c in ids]), F.col("cluster_id"))
-        centre = F.element_at(lookup, index.cast("int"))
-        sq = F.aggregate(F.zip_with(F.col(point), centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
-        assigned = assigned.withColumn("sq_distance", sq)
+    assigned = points.select(F.col(point), best["cluster_id"].alias("cluster_id"))
     rows = update_centroids(assigned, dims, point).collect()
     return _pass_from_rows(rows, centroids, iteration, tol)
 
@@ -388,7 +377,7 @@ def kmeans_many(
                 .agg(
                     F.count(F.lit(1)).alias("size"),
                     F.array(*[F.avg(F.col(point)[d]) for d in range(dims)]).alias("centroid"),
-                    F.sum("m.b.sq_distance").alias("sq_sum"),
+                    sum((F.var_pop(F.col(point)[d]) for d in range(dims)), F.lit(0.0)).alias("variance"),
                 )
                 .collect()
             )
@@ -418,8 +407,7 @@ def _pass_from_rows(rows, old: Centroids, iteration: int, tol: float) -> Pass:
         moved = max(abs(a - b) for a, b in zip(mean, before))
         new[cid], sizes[cid] = mean, int(r["size"])
         shift[cid], stable[cid] = moved, moved <= tol
-        offset = sum((a - b) ** 2 for a, b in zip(mean, before))
-        sse += max(0.0, float(r["sq_sum"] or 0.0) - sizes[cid] * offset)
+        sse += sizes[cid] * float(r["variance"])
     return Pass(iteration, new, sizes, stable, shift, sse)
 
 

@@ -1,9 +1,6 @@
 """Small-memory summaries: heavy hitters and distinct counts.
 
-Heavy hitters use Misra-Gries summaries, which are mergeable: each task folds
-its Arrow batches into at most ``k`` counters, the per-task summaries are summed
-by word across the cluster and reduced once more to ``k`` counters.  Every
-estimate is an undercount by at most ``T / (k + 1)`` for ``T`` occurrences.
+Heavy hitters use Spark's frequent-items sketch, which is merged across tasks.
 Distinct counts use Spark's HyperLogLog++ aggregate.
 """
 
@@ -18,50 +15,19 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.01
 
 
-def _summarize(k: int):
-    """A mapInPandas function folding a task's words into at most ``k`` Misra-Gries counters.
-
-    It yields (word, est) rows and one (null, total) row with the task's occurrence count.
-    """
-
-    def fold(batches):
-        import pandas as pd
-
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            words = pdf["word"]
-            total += len(words)
-            merged = pd.concat([summary, words.value_counts()])
-            summary = merged.groupby(level=0).sum()
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"word": summary.index.astype(object), "est": summary.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "est": [total]})], ignore_index=True)
-
-    return fold
-
-
 def heavy_hitters(tokens: DataFrame, support: float = 0.001, error: float = 0.0001, word: str = "word") -> DataFrame:
     """word, est_cnt for every word with at least ``support`` of all occurrences.
 
     Reported: every word with cnt >= support * T; never one with
-    cnt < (support - error) * T; each estimate within ``error * T`` below cnt.
+    cnt < (support - error) * T; each estimate within ``error * T`` of cnt.
     """
-    k = math.ceil(2.0 / error)
-    local = tokens.select(F.col(word).alias("word")).mapInPandas(_summarize(k), "word string, est bigint")
-    merged = local.groupBy("word").agg(F.sum("est").alias("est")).persist()
-    try:
-        total = merged.filter(F.col("word").isNull()).agg(F.sum("est")).collect()[0][0] or 0
-        counters = merged.filter(F.col("word").isNotNull())
-        top = counters.orderBy(F.col("est").desc()).limit(k + 1).collect()
-        cut = top[-1]["est"] if len(top) > k else 0
-        floor = (support - error / 2.0) * total
-        wanted = [(r["word"], int(r["est"] - cut)) for r in top if r["est"] - cut > 0 and r["est"] - cut >= floor]
-    finally:
-        merged.unpersist()
-    return tokens.sparkSession.createDataFrame(wanted, "word string, est_cnt bigint")
+    # The sketch errs by at most 3.5 / (tracked / 0.75) of all occurrences: half the error allowed.
+    tracked = math.ceil(0.75 * 3.5 / (error / 2))
+    most = math.ceil(1 / (support - error))
+    words = tokens.select(F.col(word).alias("word")).filter(F.col("word").isNotNull())
+    found = words.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"))
+    rows = found.select("total", F.inline("top").alias("word", "est_cnt"))
+    return rows.filter(F.col("est_cnt") >= (support - error / 2) * F.col("total")).select("word", "est_cnt")
 
 
 def distinct_count(tokens: DataFrame, word: str = "word", rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -255,8 +255,8 @@ def non_ascii_line_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_words(spark: SparkSession, folder: str, support: float = 0.001, error: float = 0.0001) -> DataFrame:
-    """word, est_cnt: words with at least ``support`` of all occurrences, from mergeable
-    Misra-Gries summaries."""
+    """word, est_cnt: words with at least ``support`` of all occurrences, from a
+    mergeable frequent-items sketch."""
     return sketches.heavy_hitters(text.tokenize(_corpus(spark, folder)), support, error)
 
 
@@ -276,8 +276,8 @@ def document_cosine_similarity(spark: SparkSession, folder: str, threshold: floa
 
 
 def near_duplicate_files(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
-    """doc_a, doc_b, est_jaccard for documents whose word sets overlap highly (MinHash candidates,
-    exact Jaccard)."""
+    """doc_a, doc_b, est_jaccard for documents whose word sets overlap highly (exact, from shared
+    rare words)."""
     return similarity.near_duplicates(_tf(spark, folder).select("doc", "word"), threshold)
 
 

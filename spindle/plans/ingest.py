@@ -3,12 +3,15 @@ skipped hidden files, and an export of the current corpus as text files."""
 
 from __future__ import annotations
 
+import itertools
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.functions.text import is_hidden, utc_day
-from spindle.session import broadcast_if_bounded, cut_lineage, local_path, shuffle_partitions, work_path
-from spindle.sources.bucketed import path_exists
+from spindle.session import broadcast_if_bounded, cut_lineage, local_path, path_exists, qualified_path, shuffle_partitions, work_path
 from spindle.sources.corpus import current_corpus
 from spindle.sources.tables import read_table
 
@@ -112,45 +115,34 @@ def skipped_file_report(spark: SparkSession, folder: str) -> DataFrame:
 def _file_writer(root: str):
     """A mapInPandas function that writes each file's lines, arriving in order, below ``root``.
 
-    The function is self-contained so executors need nothing but pandas and pyarrow.
+    A file gets its name once it is complete; until then it is a hidden one, so that a
+    repeated or stopped task never leaves half a file under the final name.  Executors
+    need pandas and pyarrow for it, but not this package.
     """
-    local_root = local_path(root)
+    local_root = local_path(root) if root.startswith("file:") else None
 
     def write(batches):
         import pandas as pd
         import pyarrow.fs as pafs
 
-        if "://" in root:
-            fs, base = pafs.FileSystem.from_uri(root)
-        else:
+        if local_root:
             fs, base = pafs.LocalFileSystem(), local_root
-        stats: dict[str, list[int]] = {}
-        current, out = None, None
-        try:
-            for pdf in batches:
-                for path, line in zip(pdf["file_path"], pdf["line"]):
-                    if path != current:
-                        if out is not None:
-                            out.close()
-                        target = base.rstrip("/") + "/" + path.lstrip("/")
-                        fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                        out, current = fs.open_output_stream(target), path
-                        stats[path] = [0, 0]
-                    if stats[path][0]:
-                        out.write(b"\n")
-                    out.write(line.encode("utf-8"))
-                    stats[path][0] += 1
-                    stats[path][1] += len(line)
-        finally:
-            if out is not None:
-                out.close()
-        yield pd.DataFrame(
-            {
-                "file_path": list(stats),
-                "lines": [v[0] for v in stats.values()],
-                "chars": [v[1] for v in stats.values()],
-            }
-        )
+        else:
+            fs, base = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
+        rows = ((path, line) for pdf in batches for path, line in zip(pdf["file_path"], pdf["line"]))
+        written = []
+        for path, lines in itertools.groupby(rows, key=lambda row: row[0]):
+            folder, name = f"{base.rstrip('/')}/{path.lstrip('/')}".rsplit("/", 1)
+            fs.create_dir(folder, recursive=True)
+            unfinished = f"{folder}/.{uuid.uuid4().hex}"
+            count = chars = 0
+            with fs.open_output_stream(unfinished) as out:
+                for _, line in lines:
+                    out.write((("\n" if count else "") + line).encode("utf-8"))
+                    count, chars = count + 1, chars + len(line)
+            fs.move(unfinished, f"{folder}/{name}")
+            written.append((path, count, chars))
+        yield pd.DataFrame(written, columns=["file_path", "lines", "chars"])
 
     return write
 
@@ -168,5 +160,5 @@ def corpus_text_export(spark: SparkSession, folder: str, root: str | None = None
         raise FileExistsError(f"export root {target} already exists")
     corpus = current_corpus(read_table(spark, folder, "doc_lines")).select("file_path", "line_no", "line")
     ordered = corpus.repartition(shuffle_partitions(spark), "file_path").sortWithinPartitions("file_path", "line_no")
-    written = ordered.mapInPandas(_file_writer(target), "file_path string, lines bigint, chars bigint")
+    written = ordered.mapInPandas(_file_writer(qualified_path(spark, target)), "file_path string, lines bigint, chars bigint")
     return cut_lineage(written)

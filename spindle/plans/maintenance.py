@@ -1,9 +1,8 @@
 """Incremental maintenance of stored results as new and rewritten files arrive.
 
-Stored word counts and indexes are bucketed Parquet tables (see
-``spindle.sources.bucketed``): an update computes only what changed and rewrites
-just the buckets it touches.  The stored numbering is kept as value runs, one
-row per distinct value, and renumbered with bucketed prefix sums.
+Stored results are tables of parts (see ``spindle.sources.increments``): an update
+computes only what changed in its interval and adds it as a part.  Repeating an
+interval changes nothing, and one that leaves a gap is refused.
 """
 
 from __future__ import annotations
@@ -17,41 +16,37 @@ from spindle.functions.text import base_name, is_hidden
 from spindle.operators import ordering, text
 from spindle.plans.params import ingestion_point
 from spindle.session import broadcast_if_bounded, cut_lineage, work_path
-from spindle.sources import bucketed
+from spindle.sources import increments
 from spindle.sources.corpus import corpus_as_of, doc_corpus
 from spindle.sources.integers import integer_lines
 from spindle.sources.tables import read_table
 
+
 def _changed_files(doc_lines: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFrame:
     """file_path of visible files with rows ingested in (t1, t2]."""
     window = (F.col("ingested_at") > F.lit(t1)) & (F.col("ingested_at") <= F.lit(t2))
     return doc_lines.filter(window & ~is_hidden(F.col("file_path"))).select("file_path").distinct()
 
 
+def stored_word_counts(spark: SparkSession, table: str) -> DataFrame:
+    """word, cnt of a stored word-count table: the sum of its parts."""
+    return increments.read(spark, table).groupBy("word").agg(F.sum("cnt").alias("cnt")).filter(F.col("cnt") > 0)
+
+
 def merge_word_counts(spark: SparkSession, doc_lines: DataFrame, table: str, t1: dt.datetime, t2: dt.datetime) -> None:
-    """Updates a stored word-count table (word, cnt as of t1) in place to the corpus as of t2.
+    """Brings a stored word-count table from the corpus as of t1 to that as of t2.
 
     For every file with rows in (t1, t2], its counts as of t1 are subtracted and
-    its counts as of t2 added; words whose count reaches 0 are removed.
+    its counts as of t2 added.
     """
+    if not increments.is_due(spark, table, t1, t2):
+        return
     changed = broadcast_if_bounded(_changed_files(doc_lines, t1, t2))
     lines = doc_lines.join(changed, "file_path", "left_semi")
     before = text.word_count(corpus_as_of(lines, t1)).select("word", (-F.col("cnt")).alias("cnt"))
     after = text.word_count(corpus_as_of(lines, t2))
     delta = before.unionByName(after).groupBy("word").agg(F.sum("cnt").alias("cnt")).filter(F.col("cnt") != 0)
-    delta = cut_lineage(delta.withColumn("bucket", bucketed.bucket_of(["word"])))
-    buckets = [r.bucket for r in delta.select("bucket").distinct().collect()]
-    if not buckets:
-        return
-    stored = bucketed.read(spark, table, "cnt", buckets).select("word", "cnt", "bucket")
-    merged = (
-        stored.unionByName(delta.select("word", "cnt", "bucket"))
-        .groupBy("word", "bucket")
-        .agg(F.sum("cnt").alias("cnt"))
-        .filter(F.col("cnt") > 0)
-        .select("word", "cnt", "bucket")
-    )
-    bucketed.rewrite(spark, table, merged, buckets, "cnt")
+    increments.add(delta, table, t2)
 
 
 def word_count_merge(
@@ -67,28 +62,36 @@ def word_count_merge(
     t2 = t2 or ingestion_point(doc_lines, 0.75)
     if table is None:
         table = work_path(spark, "word-counts")
-        bucketed.create(text.word_count(corpus_as_of(doc_lines, t1)), table, ["word"])
+        increments.add(text.word_count(corpus_as_of(doc_lines, t1)), table, t1)
     merge_word_counts(spark, doc_lines, table, t1, t2)
-    return bucketed.read(spark, table, "cnt").select("word", "cnt")
+    return stored_word_counts(spark, table)
+
+
+def stored_index(spark: SparkSession, index: str) -> DataFrame:
+    """word, doc, tf of a stored index: each document's postings from the newest part that rewrote it.
+
+    A part names each document that it rewrote in a row without a word.
+    """
+    rows = increments.read(spark, index)
+    newest = rows.filter(F.col("word").isNull()).groupBy("doc").agg(F.max("until").alias("newest"))
+    postings = rows.filter(F.col("word").isNotNull()).join(broadcast_if_bounded(newest), "doc", "left")
+    return postings.filter(F.col("newest").isNull() | (F.col("until") == F.col("newest"))).select("word", "doc", "tf")
 
 
 def upsert_index(spark: SparkSession, doc_lines: DataFrame, index: str, t1: dt.datetime, t2: dt.datetime) -> None:
-    """Updates a stored index (word, doc, tf as of t1, bucketed by doc) in place to t2.
+    """Brings a stored index from the corpus as of t1 to that as of t2.
 
-    Only documents with a file changed in (t1, t2] are rewritten: their postings are
-    dropped and recomputed from every file sharing their name.
+    Only documents with a file changed in (t1, t2] are written: their postings are
+    recomputed from every file sharing their name and replace the older ones.
     """
-    changed_docs = _changed_files(doc_lines, t1, t2).select(base_name(F.col("file_path")).alias("doc")).distinct()
-    changed_docs = cut_lineage(changed_docs.withColumn("bucket", bucketed.bucket_of(["doc"])))
-    buckets = [r.bucket for r in changed_docs.select("bucket").distinct().collect()]
-    if not buckets:
+    if not increments.is_due(spark, index, t1, t2):
         return
-    small = broadcast_if_bounded(changed_docs.select("doc"))
-    lines = doc_lines.withColumn("doc", base_name(F.col("file_path"))).join(small, "doc", "left_semi").drop("doc")
-    fresh = text.term_frequencies(doc_corpus(corpus_as_of(lines, t2)))
-    kept = bucketed.read(spark, index, "tf", buckets).join(small, "doc", "left_anti")
-    content = kept.select("word", "doc", "tf").unionByName(fresh.select("word", "doc", "tf"))
-    bucketed.rewrite(spark, index, content.withColumn("bucket", bucketed.bucket_of(["doc"])), buckets, "tf")
+    changed = _changed_files(doc_lines, t1, t2).select(base_name(F.col("file_path")).alias("doc")).distinct()
+    changed = cut_lineage(changed)
+    lines = doc_lines.withColumn("doc", base_name(F.col("file_path"))).join(broadcast_if_bounded(changed), "doc", "left_semi")
+    fresh = text.term_frequencies(doc_corpus(corpus_as_of(lines.drop("doc"), t2))).select("word", "doc", "tf")
+    marks = changed.select(F.lit(None).cast("string").alias("word"), "doc", F.lit(0).cast("bigint").alias("tf"))
+    increments.add(fresh.unionByName(marks), index, t2)
 
 
 def inverted_index_upsert(
@@ -101,42 +104,48 @@ def inverted_index_upsert(
     t2 = t2 or ingestion_point(doc_lines, 0.75)
     if index is None:
         index = work_path(spark, "index")
-        bucketed.create(text.term_frequencies(doc_corpus(corpus_as_of(doc_lines, t1))), index, ["doc"])
+        first = text.term_frequencies(doc_corpus(corpus_as_of(doc_lines, t1)))
+        increments.add(first.select("word", "doc", "tf"), index, t1)
     upsert_index(spark, doc_lines, index, t1, t2)
-    return bucketed.read(spark, index, "tf").select("word", "doc", "tf")
+    return stored_index(spark, index)
 
 
 def append_numbers(
-    spark: SparkSession, number_lines: DataFrame, runs_path: str, t1: dt.datetime, t2: dt.datetime, rejects: str
+    spark: SparkSession, number_lines: DataFrame, numbering: str, t1: dt.datetime, t2: dt.datetime, rejects: str
 ) -> None:
     """Adds the lines ingested in (t1, t2] to a stored numbering kept as value runs
-    (value, cnt, first_position, last_position).  Invalid new lines go to ``rejects``."""
+    (value, cnt, first_position, last_position).  Invalid new lines go to ``rejects``.
+
+    A new value moves all positions after it, so each part holds the whole numbering,
+    one row per distinct value; earlier ones stay as they were.
+    """
+    if not increments.is_due(spark, numbering, t1, t2):
+        return
     window = (F.col("ingested_at") > F.lit(t1)) & (F.col("ingested_at") <= F.lit(t2))
     new = integer_lines(number_lines.filter(window))
-    new.filter(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason").write.mode(
-        "append"
-    ).parquet(rejects)
+    bad = new.filter(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
+    if increments.micros(t2) not in increments.parts(spark, rejects):
+        increments.add(bad, rejects, t2)
     added = new.filter(F.col("reason").isNull()).groupBy("value").agg(F.count(F.lit(1)).alias("cnt"))
-    stored = spark.read.parquet(runs_path).select("value", "cnt")
+    stored = increments.read_latest(spark, numbering).select("value", "cnt")
     counts = stored.unionByName(added).groupBy("value").agg(F.sum("cnt").alias("cnt"))
     ends = ordering.running_totals(counts, [F.col("value").asc()], {"last_position": F.col("cnt")})
-    runs = ends.select("value", "cnt", (F.col("last_position") - F.col("cnt") + 1).alias("first_position"), "last_position")
-    cut_lineage(runs).write.mode("overwrite").parquet(runs_path)
+    first = (F.col("last_position") - F.col("cnt") + 1).alias("first_position")
+    increments.add(ends.select("value", "cnt", first, "last_position"), numbering, t2)
 
 
 def numbered_sort_append(
-    spark: SparkSession, folder: str, t1: dt.datetime | None = None, t2: dt.datetime | None = None, runs_path: str | None = None
+    spark: SparkSession, folder: str, t1: dt.datetime | None = None, t2: dt.datetime | None = None, numbering: str | None = None
 ) -> DataFrame:
     """position, value of every valid line ingested up to ``t2``, reached by adding the
     lines of (t1, t2] to a numbering stored as of ``t1``."""
     number_lines = read_table(spark, folder, "number_lines")
     t1 = t1 or ingestion_point(number_lines, 0.5)
     t2 = t2 or ingestion_point(number_lines, 0.75)
-    if runs_path is None:
-        runs_path = work_path(spark, "numbering")
+    if numbering is None:
+        numbering = work_path(spark, "numbering")
         first = integer_lines(number_lines.filter(F.col("ingested_at") <= F.lit(t1)))
         base = ordering.value_runs(first.filter(F.col("reason").isNull()).select("value"))
-        base.select("value", "cnt", "first_position", "last_position").write.parquet(runs_path)
-    append_numbers(spark, number_lines, runs_path, t1, t2, f"{runs_path}-rejects")
-    runs = spark.read.parquet(runs_path)
-    return ordering.expand_runs(runs, ["value"]).select("position", "value")
+        increments.add(base.select("value", "cnt", "first_position", "last_position"), numbering, t1)
+    append_numbers(spark, number_lines, numbering, t1, t2, f"{numbering}-rejects")
+    return ordering.expand_runs(increments.read_latest(spark, numbering), ["value"]).select("position", "value")

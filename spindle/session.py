@@ -39,6 +39,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, so that all executors take it for the same place."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(target).toString()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def local_path(path: str) -> str:
     """Strips a ``file:`` scheme so local paths can be handed to Python file APIs."""
     if path.startswith("file:"):

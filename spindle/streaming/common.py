@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.sources.bucketed import path_exists
+from spindle.session import path_exists
 from spindle.sources.tables import SCHEMAS
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spindle.functions.parsing import point_reason, point_value
 from spindle.functions.text import is_hidden
 from spindle.operators import clustering
-from spindle.sources.bucketed import path_exists
+from spindle.session import path_exists
 from spindle.streaming.common import distinct_lines, read_line_stream, start
 
 
