@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from spindle.llm.common import by_bytes
 
-_MEMO = 420_000  # parts kept per Python worker
+_MEMO = 420_000  # parts kept per Python worker, shared ones included
+_COUNTED = 250_000  # distinct words counted by a Python worker before it hands them on
 _LONG = 64  # longer parts are rarely seen again and are not kept
 _GROUP = 2_000_000  # bytes of text looked at together
 _BATCH = 250_000  # bytes given to the tokenizer at once
@@ -141,7 +142,7 @@ class PartEncoder:
                 new.update(missing)
                 found.append((values, holes, missing))
             fresh = self._learned(new)
-            if len(self.memo) + len(fresh) > _MEMO + len(self.known):
+            if len(self.memo) + len(fresh) > _MEMO:
                 self.memo = dict(self.known)
             self.memo.update((k, v) for k, v in fresh.items() if len(k) <= _LONG and not self.parts.unsafe(k))
             for values, holes, missing in found:
@@ -197,7 +198,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in batch.column(0):
             counts.update(BareWords.split(text.as_py() or ""))
-            if len(counts) > _MEMO:
+            if len(counts) > _COUNTED:
                 yield rows()
     yield rows()
 
