@@ -131,22 +131,27 @@ def fit_language_model(labelled: DataFrame, order: int = 4, sample_bytes: int =
     """Learns one context tree per value of ``lang`` from columns ``text`` and ``lang``.
 
     The trees are fitted on a bounded sample: about ``sample_bytes`` of text over all
-    languages together, in equal parts, from whole texts of at most ``max_doc_bytes``.
-    Which texts are taken depends on their content only.  Rows with a null or empty
-    text or a null language teach nothing.
+    languages together, in equal parts.  Equal texts count once, and of a text longer than
+    ``max_doc_bytes`` characters only that many from its start can be taken.  Which texts
+    are taken depends on their content only; every language gets at least one.  Rows with
+    a null or empty text or a null language teach nothing, nor do languages beyond the
+    1000 with the most text.
     """
-    rows = labelled.select("text", F.col("lang").cast("string").alias("lang"), F.octet_length("text").alias("size"))
-    rows = rows.where("lang is not null and size > 0").where(F.col("size") <= max_doc_bytes)
-    sizes = {r["lang"]: r["total"] for r in rows.groupBy("lang").agg(F.sum("size").alias("total")).orderBy(F.desc("total"), "lang").limit(1000).collect()}
+    rows = labelled.select(F.substring("text", 1, max_doc_bytes).alias("text"), F.col("lang").cast("string").alias("lang")).where("lang is not null and text <> ''")
+    rows = rows.withColumn("key", F.xxhash64("text"))
+    place = F.pmod("key", F.lit(1 << 30))
+    distinct = rows.groupBy("lang", "key").agg(F.max(F.octet_length("text")).alias("size"))
+    sizes = distinct.groupBy("lang").agg(F.sum("size").alias("total"), F.min(place).alias("first")).orderBy(F.desc("total"), "lang").limit(1000).collect()
     if not sizes:
         return LanguageModel({}, order)
     share = sample_bytes / len(sizes)
-    parts = F.create_map(*[F.lit(x) for name, total in sizes.items() for x in (name, min(1.0, share / total))])
-    picked = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < parts[F.col("lang")] * (1 << 30)
-    samples: dict[str, list[bytes]] = {name: [] for name in sizes}
-    for row in rows.where(F.col("lang").isin(list(sizes))).where(picked).select("text", "lang").toLocalIterator():
+    # The first text is always taken, however small the part.
+    last = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], max(r["first"], int(min(1.0, share / r["total"]) * (1 << 30))))])
+    samples: dict[str, list[bytes]] = {r["lang"]: [] for r in sizes}
+    picked = rows.where(F.col("lang").isin(list(samples))).where(place <= last[F.col("lang")])
+    for row in picked.groupBy("lang", "key").agg(F.min("text").alias("text")).toLocalIterator():
         samples[row["lang"]].append(row["text"].encode("utf-8", "replace"))
-    return LanguageModel({k: sorted(v) for k, v in samples.items() if v}, order)
+    return LanguageModel({k: sorted(v) for k, v in samples.items()}, order)
 
 
 def language_column(docs: DataFrame, text: Column, model: LanguageModel) -> Column:

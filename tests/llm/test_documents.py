@@ -134,6 +134,14 @@ def test_language_of_held_out_texts(spark):
     assert model.code_lengths(text) == pytest.approx(model.batch_code_lengths([b"zz", text])[1])
 
 
+def test_every_language_is_learned(spark):
+    finnish = "laiva lähti satamasta aamulla tuulen ja vuoroveden mukana "
+    rows = [(finnish * 1000, "fi")] + [("the ship left the harbour with the morning tide", "en")] * 2000 + [(f"das schiff verliess den hafen am morgen {i}", "de") for i in range(50)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "text string, lang string"), sample_bytes=300)
+    assert model.languages == ["de", "en", "fi"]
+    assert [found for found, _ in model.predict([finnish, "the harbour", "das schiff"])] == ["fi", "en", "de"]
+
+
 def test_toxicity_finds_the_marked_word(spark):
     # Made-up labels: texts with the invented insult "grobnik" are toxic.
     rng = np.random.default_rng(1)
