@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.llm.common import documents_view
-from spindle.llm.language import UNDETERMINED, fit_language_model, language_column
+from spindle.llm.language import fit_language_model, language_column
 from spindle.llm.packing import pack_pieces
 from spindle.llm.pii import fit_span_classifier, masked_column, spans_column, with_candidates
 from spindle.llm.queries import WINDOW_TOKENS, pack_groups, token_pieces
@@ -25,11 +25,14 @@ from spindle.session import work_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in which no language can be told: those without any letter.
 
-    ``lang`` becomes the language found in the text.
+    ``lang`` becomes the language found in the text; it stays as it is if no document
+    has a language to learn from.
     """
-    found = docs.withColumn("_found", language_column(docs, F.col("text"), fit_language_model(docs)))
-    kept = found.where(F.col("_found.lang") != UNDETERMINED)
-    return kept.withColumn("lang", F.col("_found.lang")).select(docs.columns)
+    kept = docs.where(F.col("text").rlike(r"\p{L}"))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return kept
+    return kept.withColumn("lang", language_column(docs, F.col("text"), model)["lang"]).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
