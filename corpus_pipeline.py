@@ -19,7 +19,7 @@ from spindle.llm.pii import fit_span_classifier, masked_column, spans_column, wi
 from spindle.llm.queries import WINDOW_TOKENS, pack_groups, token_pieces
 from spindle.llm.simhash import near_duplicates
 from spindle.llm.toxicity import fit_toxicity_model, labelled_sample, toxicity_column
-from spindle.session import work_path
+from spindle.session import broadcast_if_bounded, cut_lineage, work_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,11 +43,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    found = near_duplicates(docs.select("doc_id", "text"))
-    # A group whose ids are all null has no smallest one; its documents stay.
-    spare = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    """Keeps exactly one document of each group of near copies: one with the smallest id.
+
+    A document without an id is kept only if no other in its group has one.
+    """
+    # Rows with equal keys are copies of each other, so ids need not be unique.
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("content")))
+    found = near_duplicates(keyed, "_key").withColumn("spare", F.col("doc_id") != F.col("component_id"))
+    marks = found.groupBy(F.col("doc_id").alias("_key")).agg(F.first("spare").alias("spare"), F.count("*").alias("rows"))
+    marks = cut_lineage(marks.where("spare or rows > 1"))
+    kept = keyed.join(broadcast_if_bounded(marks.select("_key")), "_key", "left_anti")
+    repeated = marks.where("not spare").select("_key")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(broadcast_if_bounded(repeated), "_key", "left_semi").dropDuplicates(["_key"]))
+    return kept.select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

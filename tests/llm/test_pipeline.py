@@ -11,3 +11,11 @@ def test_texts_stay_when_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "the ship left", None), (2, "123 !", None), (3, None, None), (4, "Ω", None)], KINDS)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(1, None), (4, None)]
+
+
+def test_one_of_each_group_of_near_copies_stays(spark):
+    ship, tide, wind, lamp = "the ship left the harbour", "a tide came in at noon", "some wind blew over the hill", "one lamp burned all night"
+    rows = [(1, ship), (1, ship), (2, ship.upper()), (None, ship), (2, tide), (3, wind), (None, wind), (None, lamp), (None, lamp)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], KINDS)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, lamp), (1, ship), (2, tide), (3, wind)]
