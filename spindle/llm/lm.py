@@ -4,7 +4,7 @@ Texts are read as words with A-Z in lower case, each ended by a blank, and one m
 blank as the end of the text.  Two levels of contexts predict them.  The upper level
 knows whole passages: runs of about 32 words, cut where the content says so, as a trie
 whose contexts reach back to the passage's start would.  What it escapes from is spelled
-byte by byte by the trie of ``spindle.llm.trie``.  Both are tables that grow with the
+byte by byte by the trie of ``spindle.llm.trie``, whose contexts cross words.  Both are tables that grow with the
 corpus and are joined, never sent around; only the commonest words are broadcast.
 """
 
@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.llm import trie
+from spindle.llm.grams import GramTable
 from spindle.session import cut_lineage
 
 SHARED_WORDS = 200_000  # commonest words sent to every task, each of at most 40 bytes
+SHARED_JUNCTIONS = 2_000_000  # commonest junctions sent to every task
 _PASSAGE_CUT = np.uint64(59)  # a word's end is a cut if the first 5 bits of its hash are zero
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FLUSH = 300_000
+_JUNCTION_FLUSH = 1 << 22
 _KEY = b" "  # starts the keys of passages; no word holds a blank
 
 
@@ -62,9 +65,26 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts.clear()
         return out
 
+    links: list[np.ndarray] = []
+    weights: list[np.ndarray] = []
+    size = 0
+
+    def linked() -> pa.RecordBatch:
+        found, at = np.unique(np.concatenate(links), return_inverse=True)
+        n = np.bincount(at, np.concatenate(weights), len(found)).astype(np.int64)
+        links.clear()
+        weights.clear()
+        return pa.RecordBatch.from_arrays([trie.junction_keys(found), pa.array(n)], ["key", "n"])
+
     for batch in batches:
         for text, taught in zip(batch["text"], batch["taught"].to_pylist()):
             normal, words = normal_form(text.as_py() or "")
+            links.append(trie.junctions(normal))
+            weights.append(np.full(len(words), taught, np.int8))
+            size += len(words)
+            if size > _JUNCTION_FLUSH:
+                yield linked()
+                size = 0
             if taught:
                 counts.update(words)
                 counts.update(passage_keys(normal)[0])
@@ -74,17 +94,19 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(counts) > _FLUSH:
                 yield rows()
     yield rows()
+    if links:
+        yield linked()
 
 
 def spelled_words(words: DataFrame, block_words: int = 300_000, bucket_grams: int = 300_000) -> DataFrame:
-    """Adds ``bits``, the code length by the byte trie, to a table of distinct words with counts ``n``."""
+    """Adds ``bits``, the code length by the byte trie, to a table of distinct words and junctions with counts ``n``."""
     blocks = -(-words.count() // block_words) or 1
     words = words.select("key", "n", F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("block"))
 
     def split(table: pa.Table) -> pa.Table:
-        grams, lengths = trie.word_grams(table["key"].to_pylist())
+        grams, home = trie.key_grams(table["key"].to_pylist())
         found, at = np.unique(grams, return_inverse=True)
-        n = np.bincount(at, np.repeat(table["n"].to_numpy(), lengths), len(found))
+        n = np.bincount(at, table["n"].to_numpy()[home], len(found))
         return pa.table({"block": pa.array(np.full(len(found), table["block"][0].as_py())), "gram": pa.array(found.astype(np.int64)), "n": pa.array(n.astype(np.int64))})
 
     by_block = cut_lineage(words.groupBy("block").applyInArrow(split, "block long, gram long, n long"))
@@ -116,15 +138,25 @@ def spelled_words(words: DataFrame, block_words: int = 300_000, bucket_grams: in
     priced = by_block.select("block", "gram").join(grams.groupBy("bucket").applyInArrow(price, "gram long, bits double"), "gram")
 
     def add_up(words: pa.Table, prices: pa.Table) -> pa.Table:
-        grams, lengths = trie.word_grams(words["key"].to_pylist())
+        grams, home = trie.key_grams(words["key"].to_pylist())
         known, bits = prices["gram"].to_numpy().astype(np.uint64), prices["bits"].to_numpy()
         order = np.argsort(known)
         each = bits[order][np.searchsorted(known[order], grams)]
-        return pa.table({"key": words["key"], "n": words["n"], "bits": pa.array(np.add.reduceat(each, np.cumsum(lengths) - lengths))})
+        return pa.table({"key": words["key"], "n": words["n"], "bits": pa.array(np.bincount(home, each, words.num_rows))})
 
     return words.groupBy("block").cogroup(priced.groupBy("block")).applyInArrow(add_up, "key binary, n long, bits double")
 
 
+def common_junctions(junctions: DataFrame) -> tuple[GramTable, np.ndarray]:
+    """The commonest junctions and their bits, with a last place of no bits for all others."""
+    sizes = junctions.where("n > 0").groupBy("n").count().orderBy(F.desc("n")).collect()
+    together = np.cumsum([r["count"] for r in sizes])
+    enough = int(np.searchsorted(together, SHARED_JUNCTIONS, "right"))
+    least = sizes[enough - 1]["n"] if enough else None
+    found = junctions.where(F.col("n") >= F.lit(least)).select("key", F.col("bits").cast("float")).toArrow()
+    return GramTable(trie.junction_values(found["key"].to_pylist())), np.append(found["bits"].to_numpy(), np.float32(0))
+
+
 def corpus_scores(docs: DataFrame, taught: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probability of every whole text, learned from the rows where ``taught`` is true.
 
@@ -137,7 +169,8 @@ def corpus_scores(docs: DataFrame, taught: str, doc_id: str = "doc_id", text: st
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"), F.coalesce(F.col(f"`{taught}`"), F.lit(False)).alias("taught"))
     counted = cut_lineage(rows.select("text", "taught").mapInArrow(_count, "key binary, n long").groupBy("key").agg(F.sum("n").alias("n")))
     is_passage = F.substring("key", 1, 1) == F.lit(_KEY)
-    sums = {r["passage"]: r for r in counted.groupBy(is_passage.alias("passage")).agg(F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("distinct"), F.count_if(F.col("n") == 1).alias("once")).collect()}
+    is_junction = F.substring("key", 1, 1) == F.lit(trie.JUNCTION)
+    sums = {r["passage"]: r for r in counted.where(~is_junction).groupBy(is_passage.alias("passage")).agg(F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("distinct"), F.count_if(F.col("n") == 1).alias("once")).collect()}
     total, distinct = (sums[False]["total"], sums[False]["distinct"]) if False in sums else (0, 0)
     passages, once = (sums[True]["total"], sums[True]["once"]) if True in sums else (0, 0)
     # Good-Turing: a passage is new as often as one was seen only once.
@@ -145,13 +178,13 @@ def corpus_scores(docs: DataFrame, taught: str, doc_id: str = "doc_id", text: st
 
     words = cut_lineage(spelled_words(counted.where(~is_passage)))
     base = F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1)))
-    words = words.withColumn("base", base)
-    common = words.where((F.col("n") > 0) & (F.octet_length("key") <= 40)).orderBy(F.desc("n"), "key").limit(SHARED_WORDS).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast((common["key"].to_pylist(), common["base"].to_numpy(), common["bits"].to_numpy()))
+    words = words.withColumn("base", F.when(~is_junction, base))
+    common = words.where(~is_junction & (F.col("n") > 0) & (F.octet_length("key") <= 40)).orderBy(F.desc("n"), "key").limit(SHARED_WORDS).toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast((common["key"].to_pylist(), common["base"].to_numpy(), common["bits"].to_numpy(), *common_junctions(words.where(is_junction))))
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, base, bits = shared.value
+        keys, base, bits, links, link_bits = shared.value
         place = {key: i for i, key in enumerate(keys)}
         # The last place stands for words that are not shared.
         base, bits, known = np.append(base, 0.0), np.append(bits, 0.0), np.append(np.ones(len(keys)), 0)
@@ -172,10 +205,14 @@ def corpus_scores(docs: DataFrame, taught: str, doc_id: str = "doc_id", text: st
                 first = np.concatenate([[0], last[:-1] + 1])
                 names += found
                 ids += [doc] * len(found)
-                add(np.full(len(found), row), np.arange(len(found)), last - first + 1, np.add.reduceat(known[at], first), np.add.reduceat(base[at], first), np.add.reduceat(bits[at], first))
-                rare = np.flatnonzero(at == rest)
-                if len(rare):
-                    names += [words[i] for i in rare.tolist()]
+                joints = trie.junctions(normal)
+                link = links.find(joints)
+                spelled = bits[at] + link_bits[link]
+                add(np.full(len(found), row), np.arange(len(found)), last - first + 1, np.add.reduceat(known[at], first), np.add.reduceat(base[at], first), np.add.reduceat(spelled, first))
+                rare, apart = np.flatnonzero(at == rest), np.flatnonzero(link < 0)
+                if len(rare) or len(apart):
+                    names += [words[i] for i in rare.tolist()] + trie.junction_keys(joints[apart]).to_pylist()
+                    rare = np.concatenate([rare, apart])
                     ids += [None] * len(rare)
                     nothing = np.zeros(len(rare))
                     add(np.full(len(rare), row), np.searchsorted(last, rare), nothing, nothing, nothing, nothing)
@@ -194,10 +231,10 @@ def corpus_scores(docs: DataFrame, taught: str, doc_id: str = "doc_id", text: st
 
     parts = rows.select("row", "doc_id", "text").mapInArrow(score, f"key binary, doc_id {kind}, row long, passage int, tokens int, known int, base double, bits double")
     lookup = words.unionByName(counted.where(is_passage), allowMissingColumns=True).select("key", "n", F.col("base").alias("word_base"), F.col("bits").alias("word_bits"))
-    joined = parts.join(lookup, "key", "left").withColumn("is_word", ~is_passage)
+    joined = parts.join(lookup, "key", "left").withColumn("is_word", ~is_passage & ~is_junction)
     zero = lambda c: F.coalesce(F.col(c), F.lit(0.0))
     by_passage = (
-        joined.select("row", "passage", "doc_id", "tokens", (F.col("known") + (F.col("is_word") & (F.col("n") > 0)).cast("int")).alias("known"), (F.col("base") + zero("word_base")).alias("base"), (F.col("bits") + zero("word_bits")).alias("bits"), F.when(~F.col("is_word"), F.col("n")).alias("seen"))
+        joined.select("row", "passage", "doc_id", "tokens", (F.col("known") + (F.col("is_word") & (F.col("n") > 0)).cast("int")).alias("known"), (F.col("base") + zero("word_base")).alias("base"), (F.col("bits") + zero("word_bits")).alias("bits"), F.when(is_passage, F.col("n")).alias("seen"))
         .repartition("row")
         .groupBy("row", "passage")
         .agg(F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("tokens"), F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("bits").alias("bits"), F.max("seen").alias("seen"))

@@ -1,7 +1,9 @@
 """Code lengths in a trie of byte contexts: prediction by partial matching.
 
-The trie covers the bytes of words; a blank ends each word and no context reaches
-beyond a word's start.  The bits of a byte are those of the longest context that knows
+The trie covers the bytes of running text, in which one blank ends each word; contexts
+reach across blanks.  Only the first four bytes of a word have a context that depends on
+what comes before it, so the text is counted as distinct words and distinct junctions of
+two neighbours, which together hold each of its bytes once.  The bits of a byte are those of the longest context that knows
 it, plus the escapes from all longer ones.  A context's symbols are excluded from the
 shorter contexts below it.  Escape probabilities are estimated from the counts
 themselves: one occurrence is taken out of a context at a time, and it is noted how
@@ -11,23 +13,73 @@ often it was the only one of its symbol.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from spindle.llm.grams import last_bytes, packed
 
 ORDER = 5
+HEAD = ORDER - 1  # first bytes of a word, whose contexts reach before its leading blank
+JUNCTION = b"\t"  # starts the keys of junctions; no word holds a tab
 _CLASSES = 24  # of context sizes, for the escape estimates
 GLOBAL = 2  # contexts shorter than this are in a table of byte pairs that every task has
 
 
-def word_grams(words: list[bytes], order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of every word and its ending blank, with the context before it; and word lengths."""
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
-    grams = packed(data, order + 1)
-    # Blank out what lies before the word: byte i of a word has at most i bytes of context.
-    within = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    keep = np.minimum(within + 1, order + 1).astype(np.uint64) * np.uint64(8)
-    return grams & ((np.uint64(1) << keep) - np.uint64(1)), lengths
+def junctions(normal: bytes) -> np.ndarray:
+    """For each word of a text, the four bytes before its leading blank and its own first four as one integer.
+
+    A blank ends each word; zeros fill up what comes after it, and what lies before the text.
+    """
+    data = np.frombuffer(bytes(4) + b" " + normal + bytes(3), np.uint8)
+    starts = np.flatnonzero(data[:-4] == 32) + 1
+    out = np.zeros(len(starts), np.uint64)
+    for back in range(HEAD + 1, 1, -1):
+        out = out << np.uint64(8) | data[starts - back]
+    inside = np.ones(len(starts), bool)
+    for ahead in range(HEAD):
+        byte = data[starts + ahead]
+        out = out << np.uint64(8) | byte * inside
+        inside &= byte != 32
+    return out
+
+
+def junction_keys(found: np.ndarray) -> pa.Array:
+    """Junctions as byte strings that no word equals."""
+    rows = np.full((len(found), 9), JUNCTION[0], np.uint8)
+    rows[:, 1:] = found.astype(">u8").view(np.uint8).reshape(-1, 8)
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(9), len(found), [None, pa.py_buffer(rows)]).cast(pa.binary())
+
+
+def junction_values(keys: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join([k[1:] for k in keys]), ">u8").astype(np.uint64)
+
+
+def key_grams(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that each key stands for, with the ``ORDER`` bytes before them, and the key's number.
+
+    A junction stands for the first four bytes of the word after it, a word for the others.
+    """
+    linked = np.fromiter((k[:1] == JUNCTION for k in keys), bool, len(keys))
+    at = np.flatnonzero(linked)
+    both = junction_values([keys[i] for i in at.tolist()])
+    before, after = both >> np.uint64(32) << np.uint64(8) | np.uint64(32), both & np.uint64(0xFFFFFFFF)
+    grams, homes = [], []
+    inside = np.ones(len(at), bool)
+    for i in range(1, HEAD + 1):
+        gram = last_bytes(before << np.uint64(8 * i) | after >> np.uint64(8 * (HEAD - i)), ORDER + 1)
+        grams.append(gram[inside])
+        homes.append(at[inside])
+        inside &= gram & np.uint64(255) != 32
+
+    long = np.array([i for i in np.flatnonzero(~linked).tolist() if len(keys[i]) >= HEAD], np.int64)
+    if len(long):
+        words = [keys[i] for i in long.tolist()]
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        data = np.frombuffer(b" " + b"  ".join(words) + b" ", np.uint8)
+        within = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        rest = within > HEAD
+        grams.append(packed(data, ORDER + 1)[rest])
+        homes.append(np.repeat(long, lengths)[rest])
+    return np.concatenate(grams), np.concatenate(homes)
 
 
 def size_class(n: np.ndarray) -> np.ndarray:

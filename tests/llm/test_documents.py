@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spindle.llm import digest, language, lm, packing, pii, simhash, tokens, toxicity
+from spindle.llm import digest, language, lm, packing, pii, simhash, tokens, toxicity, trie
 from spindle.llm.components import connected_components
 from spindle.llm.forest import near_duplicate_vectors
+from spindle.llm.grams import packed
 from spindle.llm.neighbours import with_next
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -168,6 +169,31 @@ def test_corpus_scores(spark):
     assert got[4]["score"] < got[2]["score"] < 0
 
 
+def test_scores_depend_on_word_order(spark):
+    rng = np.random.default_rng(3)
+    pairs = ["silver lamp", "quiet river", "early train", "green paper", "seven stones"]
+    texts = [" ".join(rng.choice(pairs, 9)) for _ in range(200)] + ["green paper early train", "paper green train early"]
+    docs = table(spark, texts).withColumn("taught", F.col("doc_id") < 200)
+    kept, turned = [r["score"] for r in lm.corpus_scores(docs, "taught").orderBy("doc_id").collect()[200:]]
+    assert kept > turned + 3
+
+
+def test_junctions_and_words_hold_each_byte_once():
+    normal, words = lm.normal_form("A cat  sat\non the harbour wall\x00 of İstanbul")
+    keys = trie.junction_keys(trie.junctions(normal)).to_pylist() + words
+    grams, home = trie.key_grams(keys)
+    assert sorted(grams) == sorted(packed(np.frombuffer(bytes(4) + b" " + normal, np.uint8), trie.ORDER + 1)[5:])
+    assert home.max() < len(keys)
+
+
+def test_rare_junctions_are_priced_alike(spark, monkeypatch):
+    docs = table(spark, ["the cat sat on the mat", "the dog sat on a cat", "a dog on the cat"]).withColumn("taught", F.col("doc_id") < 2)
+    scores = lambda: [r["score"] for r in lm.corpus_scores(docs, "taught").orderBy("doc_id").collect()]
+    whole = scores()
+    monkeypatch.setattr(lm, "SHARED_JUNCTIONS", 1)
+    assert scores() == pytest.approx(whole, rel=1e-5)
+
+
 def test_strict_and_masked_personal_data(spark):
     # Made-up addresses and numbers.
     texts = ["é😀 jo@x.com😀1.2.3.4", "a@b.c_x@y.z 256.1.1.1", "4111 1111 1111 1111, 4111111111111112", "+1 (788) 555-0037)", "nothing at 12:30", None, "9" * 5000]
