@@ -307,6 +307,55 @@ def cluster_spread(assigned: DataFrame, centroids: Centroids) -> DataFrame:
     )
 
 
+def cluster_silhouettes(points: DataFrame, centroids: Centroids, point: str = "point") -> DataFrame:
+    """cluster_id, size, silhouette: how much nearer a cluster's members are to each other than to
+    the next cluster, as a mean over the members between -1 and 1.
+
+    Nearness is the mean squared distance.  For a point and a whole cluster that is the
+    squared distance to the members' mean plus their variance, so no pairs of points are
+    formed.  Means and variances are taken of offsets from the centroids, which keeps them
+    exact for points far from the origin.
+    """
+    _, dims = _check(centroids)
+    assigned = points.select(F.col(point).alias("point"), nearest(point, centroids)["cluster_id"].alias("cluster_id"))
+    centres = F.create_map(*[x for cid in sorted(centroids) for x in (F.lit(cid), F.array(*[F.lit(float(v)) for v in centroids[cid]]))])
+    offsets = assigned.select("cluster_id", *[(F.col("point")[i] - centres[F.col("cluster_id")][i]).alias(f"o{i}") for i in range(dims)])
+    members = offsets.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.array(*[F.avg(f"o{i}") for i in range(dims)]).alias("offset"),
+        sum((F.var_pop(f"o{i}") for i in range(dims)), F.lit(0.0)).alias("variance"),
+    ).collect()
+    schema = "cluster_id int, size bigint, silhouette double"
+    if not members:
+        return points.sparkSession.createDataFrame([], schema)
+    described = {
+        m["cluster_id"]: F.struct(
+            F.lit(m["cluster_id"]).alias("cluster_id"),
+            F.lit(float(m["size"])).alias("size"),
+            F.array(*[F.lit(float(v)) for v in centroids[m["cluster_id"]]]).alias("centroid"),
+            F.array(*[F.lit(float(v)) for v in m["offset"]]).alias("offset"),
+            F.lit(float(m["variance"])).alias("variance"),
+        )
+        for m in members
+    }
+
+    def mean_distance(cluster: Column) -> Column:
+        gap = lambda i: F.col("point")[i] - cluster["centroid"][i] - cluster["offset"][i]
+        return sum((gap(i) * gap(i) for i in range(dims)), cluster["variance"])
+
+    own = F.create_map(*[x for cid, c in described.items() for x in (F.lit(cid), c)])[F.col("cluster_id")]
+    others = F.filter(F.array(*described.values()), lambda c: c["cluster_id"] != F.col("cluster_id"))
+    # A point is no other member of its own cluster.
+    measured = assigned.select(
+        "cluster_id",
+        F.when(own["size"] > 1, mean_distance(own) * own["size"] / (own["size"] - 1)).alias("a"),
+        F.array_min(F.transform(others, mean_distance)).alias("b"),
+    )
+    alone = F.col("a").isNull() | F.col("b").isNull() | (F.greatest("a", "b") == 0)
+    score = F.when(alone, 0.0).otherwise((F.col("b") - F.col("a")) / F.when(alone, 1.0).otherwise(F.greatest("a", "b")))
+    return measured.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"), F.avg(score).alias("silhouette"))
+
+
 def total_sse(points: DataFrame, centroids: Centroids, point: str = "point") -> float:
     """Sum over points of the squared distance to the nearest centroid."""
     best = nearest(point, centroids)
@@ -318,12 +367,12 @@ def centroid_shift(old: DataFrame, new: DataFrame, tol: float = DEFAULT_TOL) ->
     """cluster_id, shift, stable: the largest coordinate move of each surviving centroid.
 
     ``old`` and ``new`` hold cluster_id, centroid; stable when no coordinate moved more
-    than ``tol``.  Both sides hold at most k rows.
+    than ``tol``.
     """
     moved = F.array_max(F.zip_with(F.col("o.centroid"), F.col("n.centroid"), lambda a, b: F.abs(a - b)))
     return (
         new.alias("n")
-        .join(F.broadcast(old.alias("o")), "cluster_id")
+        .join(old.alias("o"), "cluster_id")
         .select("cluster_id", moved.alias("shift"))
         .withColumn("stable", F.col("shift") <= tol)
     )

@@ -15,10 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindle.functions.text import directory, words
+from spindle.operators.ordering import position_within
 from spindle.session import broadcast_if_bounded, cut_lineage
 
 # Sub-groups per group for the first stage of a skew-safe top-k.
 TOP_K_SALT = 16
+# A log-likelihood ratio that chance alone reaches once in a thousand times.
+SIGNIFICANT = 10.83
+# Documents on one page of postings.
+PAGE_SIZE = 20
 
 
 def tokenize(df: DataFrame, text: str = "line", keep: Sequence[str] = (), position: str | None = None) -> DataFrame:
@@ -58,6 +63,18 @@ def inverted_index(tf: DataFrame, doc: str = "doc") -> DataFrame:
     )
 
 
+def postings_pages(tf: DataFrame, size: int = PAGE_SIZE, doc: str = "doc") -> DataFrame:
+    """word, page, postings: each word's postings by ascending document, cut into pages of ``size``.
+
+    Pages count from 1, and only a word's last one may be shorter.  Documents are numbered
+    within their word across many tasks, so a very common word never gathers in one.
+    """
+    numbered = position_within(tf, "word", doc)
+    return numbered.groupBy("word", (F.floor((F.col("position") - 1) / size) + 1).cast("int").alias("page")).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(doc).alias("doc"), F.col("tf").alias("tf")))).alias("postings")
+    )
+
+
 def render_postings(postings: Column) -> Column:
     """The published postings text, ``(a.txt,2),(b.txt,1),``, each entry followed by a comma."""
     return F.array_join(
@@ -145,6 +162,61 @@ def bigrams(df: DataFrame, text: str = "line") -> DataFrame:
     )
 
 
+def log_likelihood_ratio(both: Column, row: Column, column: Column, total: Column) -> Column:
+    """How surely two events are linked: 2 * sum of O * ln(O / E) over the four cells of their table.
+
+    ``both`` counts the events together, ``row`` and ``column`` each one with or without
+    the other, and ``total`` everything.  An empty cell adds nothing.
+    """
+    cells = [
+        (both, row, column),
+        (row - both, row, total - column),
+        (column - both, total - row, column),
+        (total - row - column + both, total - row, total - column),
+    ]
+    terms = [
+        F.when(seen > 0, seen * (F.log(seen.cast("double")) + F.log(total.cast("double")) - F.log(a.cast("double")) - F.log(b.cast("double")))).otherwise(0.0)
+        for seen, a, b in cells
+    ]
+    return F.lit(2.0) * (terms[0] + terms[1] + terms[2] + terms[3])
+
+
+def collocations(pairs: DataFrame, threshold: float = SIGNIFICANT) -> DataFrame:
+    """first, second, cnt, score: word pairs that stand side by side more often than chance has it.
+
+    ``pairs`` holds first, second, cnt, one row per ordered pair.  Both marginals come
+    from it, so it is materialized once.
+    """
+    pairs = cut_lineage(pairs)
+    total = pairs.agg(F.sum("cnt")).collect()[0][0] or 0
+    firsts = pairs.groupBy("first").agg(F.sum("cnt").alias("_row"))
+    seconds = pairs.groupBy("second").agg(F.sum("cnt").alias("_column"))
+    table = pairs.join(broadcast_if_bounded(firsts), "first").join(broadcast_if_bounded(seconds), "second")
+    n = F.lit(total).cast("bigint")
+    # Shares are compared as doubles, because the product of two counts may pass 64 bits.
+    frequent = F.col("cnt") * F.lit(float(total)) > F.col("_row").cast("double") * F.col("_column")
+    scored = table.filter(frequent).withColumn("score", log_likelihood_ratio(F.col("cnt"), F.col("_row"), F.col("_column"), n))
+    return scored.filter(F.col("score") >= threshold).select("first", "second", "cnt", "score")
+
+
+def trending_words(counts: DataFrame, threshold: float = SIGNIFICANT) -> DataFrame:
+    """period, word, cnt, cnt_before, score: words used more often in a period than in all before it.
+
+    ``counts`` holds period, word, cnt.  A word has at most one row per period, so running
+    totals over periods are small windows.
+    """
+    counts = cut_lineage(counts)
+    before = lambda *keys: Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per period.
+    totals = counts.groupBy("period").agg(F.sum("cnt").alias("_now"))
+    totals = totals.withColumn("_total", F.col("_now") + F.coalesce(F.sum("_now").over(before()), F.lit(0)))
+    table = counts.withColumn("cnt_before", F.coalesce(F.sum("cnt").over(before("word")), F.lit(0))).join(F.broadcast(totals), "period")
+    word = F.col("cnt") + F.col("cnt_before")
+    frequent = F.col("cnt") * F.col("_total").cast("double") > word.cast("double") * F.col("_now")
+    scored = table.filter(frequent).withColumn("score", log_likelihood_ratio(F.col("cnt"), word, F.col("_now"), F.col("_total")))
+    return scored.filter(F.col("score") >= threshold).select("period", "word", "cnt", "cnt_before", "score")
+
+
 def line_cooccurrence(df: DataFrame, text: str = "line") -> DataFrame:
     """word_a, word_b, lines: lines holding both words, for every pair with word_a < word_b.
 

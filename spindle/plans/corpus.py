@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from spindle.functions.text import base_name, utc_day, words
 from spindle.operators import ordering, similarity, sketches, text
 from spindle.plans.params import ingestion_point
-from spindle.session import cut_lineage
+from spindle.session import cut_lineage, work_path
 from spindle.sources.corpus import corpus_as_of, current_corpus, doc_corpus, document_count
+from spindle.sources.pages import read_pages, write_pages
 from spindle.sources.tables import read_table
 
 
@@ -285,3 +286,30 @@ def postings_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """df, words: how many words have postings lists of each length, for sizing the index."""
     dfs = text.document_frequency(_tf(spark, folder))
     return dfs.groupBy("df").agg(F.count(F.lit(1)).alias("words"))
+
+
+def collocations(spark: SparkSession, folder: str, threshold: float = text.SIGNIFICANT) -> DataFrame:
+    """first, second, cnt, score: the fixed expressions of the corpus, pairs that stand side by
+    side significantly more often than chance has it, by log-likelihood ratio."""
+    return text.collocations(text.bigrams(_corpus(spark, folder)), threshold)
+
+
+def trending_words(spark: SparkSession, folder: str, threshold: float = text.SIGNIFICANT) -> DataFrame:
+    """week, word, cnt, cnt_before, score: for each week of writing (by its Monday, UTC), the words
+    used significantly more often than in all weeks before."""
+    tokens = text.tokenize(_corpus(spark, folder), "line", keep=["written_at"])
+    week = F.date_trunc("week", utc_day(F.col("written_at"))).cast("date")
+    counts = tokens.groupBy(week.alias("period"), "word").agg(F.count(F.lit(1)).alias("cnt"))
+    return text.trending_words(counts, threshold).withColumnRenamed("period", "week")
+
+
+def inverted_index_postings_page(
+    spark: SparkSession, folder: str, table: str | None = None, size: int = text.PAGE_SIZE
+) -> DataFrame:
+    """word, page, postings: the index in pages of ``size`` documents, as written to ``table``.
+
+    ``spindle.sources.pages.read_page`` returns any one of them.
+    """
+    target = table or work_path(spark, "postings-pages")
+    write_pages(text.postings_pages(_tf(spark, folder), size), target)
+    return read_pages(spark, target)

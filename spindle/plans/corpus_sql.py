@@ -204,3 +204,39 @@ FROM tokens GROUP BY 1, 2"""
 POSTINGS_LENGTH_HISTOGRAM_SQL = "WITH " + CORPUS_CTE + """,
 dfs AS (SELECT word, count(DISTINCT doc) AS df FROM tokens GROUP BY word)
 SELECT df::BIGINT AS df, count(*)::BIGINT AS words FROM dfs GROUP BY df"""
+
+
+def _llr(both: str, row: str, column: str, total: str) -> str:
+    """Log-likelihood ratio of a two-by-two table from one cell, two marginals and the total."""
+    cells = [
+        (f"{both}", f"{row}", f"{column}"),
+        (f"({row} - {both})", f"{row}", f"({total} - {column})"),
+        (f"({column} - {both})", f"({total} - {row})", f"{column}"),
+        (f"({total} - {row} - {column} + {both})", f"({total} - {row})", f"({total} - {column})"),
+    ]
+    terms = [f"CASE WHEN {o} > 0 THEN {o} * ln({o}::DOUBLE * {total} / ({a}::DOUBLE * {b})) ELSE 0 END" for o, a, b in cells]
+    return "2 * (" + " + ".join(terms) + ")"
+
+
+COLLOCATIONS_SQL = "WITH " + CORPUS_CTE + f""",
+seq AS (SELECT regexp_extract_all(line, '[a-zA-Z0-9-]+') AS w FROM corpus),
+pairs AS (SELECT unnest(w[:-2]) AS first, unnest(w[2:]) AS second FROM seq WHERE len(w) >= 2),
+counts AS (SELECT first, second, count(*)::BIGINT AS cnt FROM pairs GROUP BY 1, 2),
+sums AS (SELECT *, sum(cnt) OVER (PARTITION BY first) AS r, sum(cnt) OVER (PARTITION BY second) AS c, sum(cnt) OVER () AS n FROM counts),
+scored AS (SELECT first, second, cnt, {_llr('cnt', 'r', 'c', 'n')} AS score FROM sums WHERE cnt > r::DOUBLE * c / n)
+SELECT * FROM scored WHERE score >= 10.83"""
+
+TRENDING_WORDS_SQL = "WITH " + CORPUS_CTE + f""",
+weekly AS (SELECT date_trunc('week', written_at)::DATE AS week, word, count(*)::BIGINT AS cnt FROM tokens GROUP BY 1, 2),
+weeks AS (SELECT week, sum(cnt) AS now, sum(sum(cnt)) OVER (ORDER BY week) AS n FROM weekly GROUP BY week),
+sums AS (
+  SELECT w.week, w.word, w.cnt, weeks.now, weeks.n, sum(w.cnt) OVER (PARTITION BY w.word ORDER BY w.week) AS r
+  FROM weekly w JOIN weeks USING (week)),
+scored AS (SELECT week, word, cnt, (r - cnt)::BIGINT AS cnt_before, {_llr('cnt', 'r', 'now', 'n')} AS score FROM sums WHERE cnt > r::DOUBLE * now / n)
+SELECT * FROM scored WHERE score >= 10.83"""
+
+POSTINGS_PAGES_SQL = "WITH " + CORPUS_CTE + """,
+tf AS (SELECT word, doc, count(*)::BIGINT AS tf FROM tokens GROUP BY word, doc),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY word ORDER BY doc) AS position FROM tf)
+SELECT word, ((position - 1) // 20 + 1)::INTEGER AS page, list(struct_pack(doc := doc, tf := tf) ORDER BY doc) AS postings
+FROM numbered GROUP BY 1, 2"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.functions.parsing import render_centroid
-from spindle.operators import clustering
+from spindle.operators import clustering, codebook, ordering
 from spindle.session import cut_lineage, work_path
 from spindle.sources.textfiles import write_centroids
 from spindle.sources.points import point_lines, valid_points
@@ -23,6 +23,8 @@ SWEEP_SEED_SET = "wide"
 SWEEP_MAX_K = 10
 # Points further than this many root-mean-square distances from their centre are outliers.
 OUTLIER_RMS = 3.0
+# Width of the cells that give the codebook its seeds.
+CODEBOOK_SIDE = 0.5
 
 
 def _points(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,3 +281,22 @@ def kmeans_pass_drift(spark: SparkSession, folder: str, seed_set: str = DEFAULT_
     pts.unpersist()
     rows = [(p.iteration, cid, p.shift[cid], p.sizes[cid]) for p in run.passes for cid in sorted(p.centroids)]
     return spark.createDataFrame(rows, "iteration int, cluster_id int, shift double, size bigint")
+
+
+def kmeans_silhouette(spark: SparkSession, folder: str, seed_set: str = DEFAULT_SEED_SET) -> DataFrame:
+    """cluster_id, size, silhouette: how well separated each final cluster is, to judge a choice of seeds and k."""
+    run, pts = fit(spark, folder, seed_set)
+    return _release(clustering.cluster_silhouettes(pts, run.final), pts)
+
+
+def point_codebook(spark: SparkSession, folder: str, side: float = CODEBOOK_SIDE) -> DataFrame:
+    """cluster_id, x, y, size: thousands of weighted centroids that stand in for all points.
+
+    K-means starts from one point, that with the least id, of each grid cell of width ``side``.
+    """
+    pts = cut_lineage(_points(spark, folder).select("point_id", "point"))
+    firsts = pts.groupBy(codebook.cell_of(F.col("point"), side, 2).alias("cell")).agg(F.min_by("point", "point_id").alias("centroid"), F.min("point_id").alias("point_id"))
+    numbered = ordering.running_totals(firsts.select("point_id", "centroid"), [F.col("point_id").asc()], {"n": F.lit(1).cast("bigint")})
+    seeds = numbered.select((F.col("n") - 1).cast("int").alias("cluster_id"), "centroid")
+    found = codebook.kmeans_codebook(pts.select("point"), seeds, side=2 * side)
+    return found.select("cluster_id", F.col("centroid")[0].alias("x"), F.col("centroid")[1].alias("y"), "size")

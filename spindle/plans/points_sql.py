@@ -66,10 +66,12 @@ seeds AS (
 SEED_CENTROIDS_SQL = "WITH " + SEEDS_CTE + """
 SELECT seed_set, cluster_id, centroid FROM seeds"""
 
-SAVED_LINES_CTE = r"""
+def _saved_lines(further: str = "") -> str:
+    """CTE ``saved_parsed``: the non-blank lines of saved part files, with ``further`` conditions."""
+    return r"""
 part_lines AS (
   SELECT * FROM centroid_files
-  WHERE contains(file_name, 'part') AND regexp_replace(line, '\s+', '', 'g') <> ''
+  WHERE contains(file_name, 'part') AND regexp_replace(line, '\s+', '', 'g') <> ''""" + further + r"""
 ),
 saved AS (
   SELECT run_name, iteration, file_name, line_no, written_at, line,
@@ -86,7 +88,11 @@ saved_parsed AS (
   FROM saved
 )"""
 
-SAVED_CENTROID_TABLE_SQL = "WITH " + SAVED_LINES_CTE + """
+
+# A restart judges and loads passes without checksum files.
+SAVED_LINES_CTE = _saved_lines(" AND NOT (starts_with(file_name, '.') AND ends_with(file_name, '.crc'))")
+
+SAVED_CENTROID_TABLE_SQL = "WITH " + _saved_lines() + """
 SELECT run_name, iteration, file_name, line_no, cluster_id, centroid FROM saved_parsed"""
 
 STALE_PASS_REPORT_SQL = "WITH " + SAVED_LINES_CTE + """,
@@ -212,6 +218,20 @@ KMEANS_OUTLIERS_SQL = kmeans_passes_sql("six") + f""", asg AS ({nearest_sql(_FIN
 spread AS (SELECT cluster_id, sqrt(sum(distance * distance) / count(*)) AS rms FROM asg GROUP BY cluster_id)
 SELECT a.point_id, a.cluster_id, a.distance, s.rms FROM asg a JOIN spread s USING (cluster_id) WHERE a.distance > 3 * s.rms"""
 
+# By all pairs of points, so for small tables only.
+KMEANS_SILHOUETTE_SQL = kmeans_passes_sql("six") + f""", asg AS ({nearest_sql(_FINAL)}),
+placed AS (SELECT point_id, cluster_id, x, y FROM asg JOIN pts USING (point_id)),
+sums AS (
+  SELECT p.point_id, p.cluster_id AS own, q.cluster_id AS other, count(*) AS n,
+         sum((p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y)) AS total
+  FROM placed p, placed q GROUP BY 1, 2, 3),
+per_point AS (
+  SELECT point_id, own, max(total / (n - 1)) FILTER (WHERE own = other AND n > 1) AS a, min(total / n) FILTER (WHERE own <> other) AS b
+  FROM sums GROUP BY 1, 2)
+SELECT own AS cluster_id, count(*)::BIGINT AS size,
+       avg(CASE WHEN a IS NULL OR b IS NULL OR greatest(a, b) = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END) AS silhouette
+FROM per_point GROUP BY own"""
+
 KMEANS_PASS_DRIFT_SQL = kmeans_passes_sql("six") + """,
 prev AS (SELECT 0 AS iteration, cluster_id, cx, cy FROM c0
          UNION ALL SELECT iteration + 1, cluster_id, cx, cy FROM passes)

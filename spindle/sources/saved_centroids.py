@@ -1,8 +1,9 @@
 """Centroid files saved by earlier clustering runs.
 
 A run writes one folder per pass, numbered from 0.  Only files whose name
-contains ``part`` hold centroids; checksum and note files beside them are
-ignored.  Within a pass, lines are read in file-name (byte) order, then line
+contains ``part`` hold centroids; note files beside them are ignored, and a pass is
+judged and loaded without the checksum files (``.part-00000.crc``) that some file
+systems leave there.  Within a pass, lines are read in file-name (byte) order, then line
 order, blank lines skipped, and ids count from 0 in that order.  A stopped run
 can leave newer passes beside stale passes of an older attempt, and a pass can
 hold a cut-off line, so a restart first judges which passes are sound.
@@ -21,6 +22,11 @@ def _part_lines(centroid_files: DataFrame) -> DataFrame:
     return rows.filter(F.regexp_replace(F.coalesce(F.col("line"), F.lit("")), r"\s+", "") != "")
 
 
+def _without_checksums(centroid_files: DataFrame) -> DataFrame:
+    name = F.col("file_name")
+    return centroid_files.filter(~(name.startswith(".") & name.endswith(".crc")))
+
+
 def saved_centroid_lines(centroid_files: DataFrame, dims: int = 2) -> DataFrame:
     """Every centroid line of every saved pass, with ``centroid`` null where it does not parse.
 
@@ -45,7 +51,7 @@ def pass_report(centroid_files: DataFrame, dims: int = 2) -> DataFrame:
     A pass is stale when a lower pass of the same run has a part file written after
     this pass's first write; it is sound when it has no bad line and is not stale.
     """
-    lines = _part_lines(centroid_files)
+    lines = _part_lines(_without_checksums(centroid_files))
     per_pass = lines.groupBy("run_name", "iteration").agg(
         F.count_if(point_reason(F.col("line"), dims).isNull()).alias("centroids"),
         F.count_if(point_reason(F.col("line"), dims).isNotNull()).alias("bad_lines"),
@@ -69,7 +75,7 @@ def saved_pass(centroid_files: DataFrame, run_name: str, iteration: int, dims: i
     rows = centroid_files.filter(
         (F.col("run_name") == run_name) & (F.col("iteration") == iteration)
     )
-    lines = saved_centroid_lines(rows, dims)
+    lines = saved_centroid_lines(_without_checksums(rows), dims)
     bad = F.concat(
         F.lit(f"unreadable centroid line in run {run_name} pass {iteration}: "),
         F.col("file_name"),
