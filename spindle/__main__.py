@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--seeds", required=True)
     job.add_argument("--out", required=True)
     job.add_argument("--max-iter", type=int, default=5)
+    job.add_argument("--rejects", help="where malformed point lines go (default: they fail the job)")
     return parser
 
 
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "files-numbered-sort":
         files.numbered_sort_files(spark, args.inputs, args.out)
     elif args.job == "files-kmeans":
-        run = files.kmeans_files(spark, args.points, args.seeds, args.out, args.max_iter)
+        run = files.kmeans_files(spark, args.points, args.seeds, args.out, args.max_iter, rejects=args.rejects)
         print("converged" if run.converged else "not converged", f"after {len(run.passes)} passes")
     return 0
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.functions.text import base_name, utc_day, words
+from spindle.operators import document_clusters as clusters
 from spindle.operators import ordering, similarity, sketches, text
 from spindle.plans.params import ingestion_point
 from spindle.session import cut_lineage, work_path
@@ -313,3 +314,12 @@ def inverted_index_postings_page(
     target = table or work_path(spark, "postings-pages")
     write_pages(text.postings_pages(_tf(spark, folder), size), target)
     return read_pages(spark, target)
+
+
+def document_clusters(spark: SparkSession, folder: str, k: int = 2, root: str | None = None) -> DataFrame:
+    """doc, cluster_id: documents grouped by vocabulary with k-means, from the ``k`` longest ones.
+
+    Each pass's centroids are saved below ``root``.
+    """
+    tf = cut_lineage(_tf(spark, folder))
+    return clusters.cluster_documents(tf, clusters.largest_documents(tf, k), root or work_path(spark, "document-clusters"))

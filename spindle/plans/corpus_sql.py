@@ -240,3 +240,17 @@ tf AS (SELECT word, doc, count(*)::BIGINT AS tf FROM tokens GROUP BY word, doc),
 numbered AS (SELECT *, row_number() OVER (PARTITION BY word ORDER BY doc) AS position FROM tf)
 SELECT word, ((position - 1) // 20 + 1)::INTEGER AS page, list(struct_pack(doc := doc, tf := tf) ORDER BY doc) AS postings
 FROM numbered GROUP BY 1, 2"""
+
+INDEX_SIZE_PER_MONTH_SQL = r"""
+WITH months AS (SELECT DISTINCT date_trunc('month', ingested_at)::DATE AS month FROM doc_lines),
+kept AS (
+  SELECT m.month, d.* FROM months m LEFT JOIN doc_lines d
+  ON d.ingested_at < m.month + INTERVAL 1 MONTH AND NOT regexp_matches(file_path, '(^|/)[_.][^/]*$')),
+latest AS (SELECT month, file_path, max(written_at) AS written_at FROM kept GROUP BY 1, 2),
+corpus AS (
+  SELECT DISTINCT ON (k.month, line_id) k.month, regexp_extract(k.file_path, '[^/]*$') AS doc, line
+  FROM kept k JOIN latest l ON k.month = l.month AND k.file_path = l.file_path AND k.written_at = l.written_at),
+tokens AS (SELECT month, doc, unnest(regexp_extract_all(line, '[a-zA-Z0-9-]+')) AS word FROM corpus)
+SELECT month, count(DISTINCT word)::BIGINT AS words, count(DISTINCT doc)::BIGINT AS documents,
+       count(DISTINCT (word, doc))::BIGINT AS postings, count(word)::BIGINT AS occurrences
+FROM months LEFT JOIN tokens USING (month) GROUP BY month"""

@@ -6,7 +6,8 @@
 * k-means: ``x,y`` point files and a seed file -> one folder of ``x,y,`` lines per pass.
 
 Outputs of the first three must not exist yet; k-means replaces only the pass
-folders it writes.  Any malformed integer or point line fails the job.
+folders it writes.  Any malformed integer or point line fails the job, unless k-means
+is told where to put malformed points.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from spindle.functions.parsing import point_reason
 from spindle.operators import clustering, ordering, text
 from spindle.operators.parse import parse_integers, parse_points
 from spindle.sources.textfiles import read_corpus, read_lines, read_seed_centroids, write_centroids, write_kv_text
@@ -47,9 +49,18 @@ def kmeans_files(
     max_iter: int = clustering.DEFAULT_MAX_ITER,
     tol: float = clustering.DEFAULT_TOL,
     dims: int = 2,
+    rejects: str | None = None,
 ) -> clustering.KMeansRun:
-    """Runs k-means from the seed file and writes ``output/<iteration>`` for every pass."""
-    pts = parse_points(read_lines(spark, points), dims=dims)
+    """Runs k-means from the seed file and writes ``output/<iteration>`` as soon as each pass is done.
+
+    With ``rejects``, malformed point lines are written there, as text, and left out.
+    """
+    lines = read_lines(spark, points)
+    if rejects is not None:
+        bad = point_reason(F.col("line"), dims).isNotNull()
+        lines.filter(bad).write.mode("errorifexists").text(rejects)
+        lines = lines.filter(~bad)
+    pts = parse_points(lines, dims=dims)
     start = {r.cluster_id: list(r.centroid) for r in read_seed_centroids(spark, seeds, dims).collect()}
     if not start:
         raise ValueError(f"seed file {seeds} holds no centroids")

@@ -112,7 +112,7 @@ def skipped_file_report(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
-def _file_writer(root: str):
+def _file_writer(root: str, ending: str = "\n"):
     """A mapInPandas function that writes each file's lines, arriving in order, below ``root``.
 
     A file gets its name once it is complete; until then it is a hidden one, so that a
@@ -138,7 +138,7 @@ def _file_writer(root: str):
             count = chars = 0
             with fs.open_output_stream(unfinished) as out:
                 for _, line in lines:
-                    out.write((("\n" if count else "") + line).encode("utf-8"))
+                    out.write(((ending if count else "") + line).encode("utf-8"))
                     count, chars = count + 1, chars + len(line)
             fs.move(unfinished, f"{folder}/{name}")
             written.append((path, count, chars))
@@ -147,6 +147,17 @@ def _file_writer(root: str):
     return write
 
 
+def write_files(lines: DataFrame, root: str, ending: str = "\n") -> DataFrame:
+    """Writes each ``file_path`` below ``root``, its lines in line_no order with ``ending`` between them.
+
+    Returns file_path, lines, chars of what was written.
+    """
+    spark = lines.sparkSession
+    ordered = lines.select("file_path", "line_no", "line").repartition(shuffle_partitions(spark), "file_path").sortWithinPartitions("file_path", "line_no")
+    written = ordered.mapInPandas(_file_writer(qualified_path(spark, root), ending), "file_path string, lines bigint, chars bigint")
+    return cut_lineage(written)
+
+
 def corpus_text_export(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Writes each current, visible file of the corpus below ``root`` (which must not
     exist yet) at its own path, lines in line_no order joined by line feeds.  Returns
@@ -158,7 +169,4 @@ def corpus_text_export(spark: SparkSession, folder: str, root: str | None = None
     target = root or work_path(spark, "corpus-export")
     if path_exists(spark, target):
         raise FileExistsError(f"export root {target} already exists")
-    corpus = current_corpus(read_table(spark, folder, "doc_lines")).select("file_path", "line_no", "line")
-    ordered = corpus.repartition(shuffle_partitions(spark), "file_path").sortWithinPartitions("file_path", "line_no")
-    written = ordered.mapInPandas(_file_writer(qualified_path(spark, target)), "file_path string, lines bigint, chars bigint")
-    return cut_lineage(written)
+    return write_files(current_corpus(read_table(spark, folder, "doc_lines")), target)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.functions.text import base_name, is_hidden
+from spindle.functions.text import base_name, is_hidden, utc_day
 from spindle.operators import ordering, text
 from spindle.plans.params import ingestion_point
 from spindle.session import broadcast_if_bounded, cut_lineage, work_path
@@ -21,6 +21,9 @@ from spindle.sources.corpus import corpus_as_of, doc_corpus
 from spindle.sources.integers import integer_lines
 from spindle.sources.tables import read_table
 
+# Parts that a stored index may gather before it is compacted.
+COMPACT_AFTER = 3
+
 
 def _changed_files(doc_lines: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFrame:
     """file_path of visible files with rows ingested in (t1, t2]."""
@@ -28,9 +31,9 @@ def _changed_files(doc_lines: DataFrame, t1: dt.datetime, t2: dt.datetime) -> Da
     return doc_lines.filter(window & ~is_hidden(F.col("file_path"))).select("file_path").distinct()
 
 
-def stored_word_counts(spark: SparkSession, table: str) -> DataFrame:
+def stored_word_counts(spark: SparkSession, table: str, until: int | None = None) -> DataFrame:
     """word, cnt of a stored word-count table: the sum of its parts."""
-    return increments.read(spark, table).groupBy("word").agg(F.sum("cnt").alias("cnt")).filter(F.col("cnt") > 0)
+    return increments.read(spark, table, until).groupBy("word").agg(F.sum("cnt").alias("cnt")).filter(F.col("cnt") > 0)
 
 
 def merge_word_counts(spark: SparkSession, doc_lines: DataFrame, table: str, t1: dt.datetime, t2: dt.datetime) -> None:
@@ -67,12 +70,12 @@ def word_count_merge(
     return stored_word_counts(spark, table)
 
 
-def stored_index(spark: SparkSession, index: str) -> DataFrame:
+def stored_index(spark: SparkSession, index: str, until: int | None = None) -> DataFrame:
     """word, doc, tf of a stored index: each document's postings from the newest part that rewrote it.
 
     A part names each document that it rewrote in a row without a word.
     """
-    rows = increments.read(spark, index)
+    rows = increments.read(spark, index, until)
     newest = rows.filter(F.col("word").isNull()).groupBy("doc").agg(F.max("until").alias("newest"))
     postings = rows.filter(F.col("word").isNotNull()).join(broadcast_if_bounded(newest), "doc", "left")
     return postings.filter(F.col("newest").isNull() | (F.col("until") == F.col("newest"))).select("word", "doc", "tf")
@@ -110,6 +113,50 @@ def inverted_index_upsert(
     return stored_index(spark, index)
 
 
+def compact_word_counts(spark: SparkSession, table: str) -> None:
+    """Makes a stored word-count table one snapshot; readers and later merges see no difference."""
+    increments.compact(spark, table, lambda until: stored_word_counts(spark, table, until))
+
+
+def compact_index(spark: SparkSession, index: str) -> None:
+    """Makes a stored index one snapshot; readers and later updates see no difference."""
+    increments.compact(spark, index, lambda until: stored_index(spark, index, until))
+
+
+def _month_ends(doc_lines: DataFrame) -> dict[dt.date, dt.datetime]:
+    """The last microsecond of every UTC month in which lines arrived, by the month's first day."""
+    months = doc_lines.select(F.trunc(utc_day(F.col("ingested_at")), "month").alias("month")).distinct().collect()
+    following = lambda day: (day.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    last = lambda day: dt.datetime.combine(following(day), dt.time(), dt.timezone.utc) - dt.timedelta(microseconds=1)
+    return {m: last(m) for m in sorted(r.month for r in months)}
+
+
+def inverted_index_store(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
+    """month, words, documents, postings, occurrences of a stored index after each month's update.
+
+    The index is kept at ``index``, which must not exist yet, and compacted after every
+    ``COMPACT_AFTER`` updates and at the end, so that reading it stays fast.
+    """
+    doc_lines = read_table(spark, folder, "doc_lines")
+    index = index or work_path(spark, "index-store")
+    rows, before = [], None
+    for month, until in _month_ends(doc_lines).items():
+        if before is None:
+            first = text.term_frequencies(doc_corpus(corpus_as_of(doc_lines, until)))
+            increments.add(first.select("word", "doc", "tf"), index, until)
+        else:
+            upsert_index(spark, doc_lines, index, before, until)
+        before = until
+        if len(increments.parts(spark, index)) > COMPACT_AFTER:
+            compact_index(spark, index)
+        stored = stored_index(spark, index)
+        size = stored.agg(F.count_distinct("word"), F.count_distinct("doc"), F.count(F.lit(1)), F.coalesce(F.sum("tf"), F.lit(0))).collect()[0]
+        rows.append((month, *size))
+    if rows:
+        compact_index(spark, index)
+    return spark.createDataFrame(rows, "month date, words bigint, documents bigint, postings bigint, occurrences bigint")
+
+
 def append_numbers(
     spark: SparkSession, number_lines: DataFrame, numbering: str, t1: dt.datetime, t2: dt.datetime, rejects: str
 ) -> None:

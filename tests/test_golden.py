@@ -3,6 +3,7 @@ sort, k-means and the text-file formats."""
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from spindle.operators import clustering, ordering, text
 from spindle.operators.parse import parse_integers
 from spindle.plans import files
+from spindle.sources.pages import read_page, read_pages, write_pages
 from spindle.sources.textfiles import (
     read_corpus,
     read_iteration_centroids,
     read_kv_text,
     read_lines,
+    read_pass_lines,
     read_seed_centroids,
     write_centroids,
     write_kv_text,
@@ -266,3 +269,75 @@ def test_a_hot_value_is_spread_evenly_over_partitions(spark):
     assert sum(sizes) == 30_000
     assert max(sizes) <= 2 * 30_000 / ordering.shuffle_partitions(spark)
     assert [r.position for r in numbered.collect()] == list(range(1, 30_001))
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+@pytest.mark.parametrize("last", [True, False])
+def test_folders_of_text_files(spark, scratch, ending, last):
+    """All depths and line endings count; hidden files do not, but files in hidden folders do."""
+    root = os.path.join(scratch, "in")
+    write = lambda path, *lines: _write(os.path.join(root, path), ending.join(lines) + (ending if last else ""))
+    write("a b+c.txt", "red", "fish red-", "", "fish")
+    write("deep/er/a b+c.txt", "red")
+    write("deep/100%[x].txt", "blue")
+    write("deep/.cache/{b}/_kept/é.txt", "red")
+    for hidden in ("_a.txt", "_a=b.txt", "deep/.a.txt", "_metadata", "deep/_x/_y.txt"):
+        write(hidden, "never")
+    files.word_count_files(spark, root, os.path.join(scratch, "counts"))
+    counts = [tuple(r) for r in read_kv_text(spark, os.path.join(scratch, "counts"), "word", "cnt").collect()]
+    assert sorted(counts) == [("blue", "1"), ("fish", "2"), ("red", "3"), ("red-", "1")]
+    files.inverted_index_files(spark, root, os.path.join(scratch, "index"))
+    index = dict(tuple(r) for r in read_kv_text(spark, os.path.join(scratch, "index"), "word", "postings").collect())
+    assert index == {"blue": "(100%[x].txt,1),", "fish": "(a b+c.txt,2),", "red": "(a b+c.txt,2),(é.txt,1),", "red-": "(a b+c.txt,1),"}
+    with pytest.raises(Exception, match="already exists"):
+        files.word_count_files(spark, root, os.path.join(scratch, "counts"))
+
+
+def test_kmeans_from_files_keeps_other_passes(spark, scratch):
+    at = lambda *names: os.path.join(scratch, *names)
+    _write(at("points", "p.txt"), "0,0\n0,2\n10,10,\nbad line\n10,12\n")
+    _write(at("seeds.txt"), "0,0\n\n9,9,\n")
+    _write(at("out", "0", "part-old"), "7,7,\n")
+    _write(at("out", "9", "part-0"), "5,5,\n")
+    with pytest.raises(Exception, match="invalid point line"):
+        files.kmeans_files(spark, at("points"), at("seeds.txt"), at("strict"))
+    run = files.kmeans_files(spark, at("points"), at("seeds.txt"), at("out"), rejects=at("rejects"))
+    assert run.converged
+    saved = [(r.iteration, r.line_no, r.line) for r in read_pass_lines(spark, at("out")).collect()]
+    assert sorted(saved) == [(i, n, line) for i in (0, 1) for n, line in ((1, "0.0,1.0,"), (2, "10.0,11.0,"))] + [(9, 1, "5,5,")]
+    assert [r.value for r in spark.read.text(at("rejects")).collect()] == ["bad line"]
+
+
+def test_numbering_within_groups(spark):
+    """A group that fills most of the table crosses several buckets."""
+    rows = [("a", f"{i:04d}") for i in range(30)] + [("b", f"{i:04d}") for i in range(900)] + [("c", "x"), ("d", "y")]
+    df = spark.createDataFrame(rows, "g string, o string").repartition(5)
+    got = sorted(((r.g, r.o, r.position) for r in ordering.position_within(df, "g", "o", buckets=7).collect()))
+    wanted = [("a", f"{i:04d}", i + 1) for i in range(30)] + [("b", f"{i:04d}", i + 1) for i in range(900)] + [("c", "x", 1), ("d", "y", 1)]
+    assert got == wanted
+
+
+def test_pages_are_fetched_alone(spark, scratch):
+    tf = spark.createDataFrame([("the", f"d{i:03d}", i + 1) for i in range(45)] + [("x", "d1", 3)], "word string, doc string, tf bigint")
+    table = os.path.join(scratch, "pages")
+    write_pages(text.postings_pages(tf, 20), table)
+    assert sorted((r.word, r.page, len(r.postings)) for r in read_pages(spark, table).collect()) == [("the", 1, 20), ("the", 2, 20), ("the", 3, 5), ("x", 1, 1)]
+    (page,) = read_page(spark, table, "the", 2).collect()
+    assert [(p.doc, p.tf) for p in page.postings] == [(f"d{i:03d}", i + 1) for i in range(20, 40)]
+    assert read_page(spark, table, "the", 4).count() == 0
+    assert len(read_page(spark, table, "the", 2).inputFiles()) > 0
+    plan = read_page(spark, table, "the", 2)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(shard" in plan
+
+
+def test_collocation_by_hand(spark):
+    """Ten pairs: 'new york' three times, against a table worked out by hand."""
+    pairs = spark.createDataFrame([("new", "york", 3), ("new", "a", 1), ("b", "york", 1), ("x", "x", 5)], "first string, second string, cnt bigint")
+    got = {(r.first, r.second): r.score for r in text.collocations(pairs, threshold=0.0).select(F.col("first"), "second", "score").toPandas().itertuples()}
+    ratio = lambda cells: 2 * sum(o * math.log(o / e) for o, e in cells if o)
+    assert got == {
+        ("new", "york"): pytest.approx(ratio([(3, 1.6), (1, 2.4), (1, 2.4), (5, 3.6)])),
+        ("new", "a"): pytest.approx(ratio([(1, 0.4), (3, 3.6), (0, 0.6), (6, 5.4)])),
+        ("b", "york"): pytest.approx(ratio([(1, 0.4), (3, 3.6), (0, 0.6), (6, 5.4)])),
+        ("x", "x"): pytest.approx(ratio([(5, 2.5), (0, 2.5), (0, 2.5), (5, 2.5)])),
+    }

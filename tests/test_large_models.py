@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from spindle.operators import clustering, codebook
+from spindle.operators import clustering, codebook, document_clusters
 from spindle.plans import points
 
 
@@ -75,3 +75,31 @@ def test_silhouettes_equal_all_pairs(spark, shift):
 def test_silhouette_of_one_cluster_is_zero(spark):
     (row,) = clustering.cluster_silhouettes(_points_frame(spark, [(0, 0), (1, 1)]), {7: [0.0, 0.0]}).collect()
     assert tuple(row) == (7, 2, 0.0)
+
+
+def _dense_clusters(tf, k, max_iter=5):
+    """Documents by cluster, over whole vectors."""
+    docs, words = sorted({d for _, d, _ in tf}), sorted({w for w, _, _ in tf})
+    x = np.zeros((len(docs), len(words)))
+    for w, d, n in tf:
+        x[docs.index(d), words.index(w)] = n
+    seeds = sorted(range(len(docs)), key=lambda i: (-x[i].sum(), docs[i]))[:k]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    current, _ = _lloyd(x, x[seeds], max_iter)
+    ids = np.array(sorted(current))
+    d = np.sqrt(((x[:, None] - np.array([current[i] for i in ids])[None]) ** 2).sum(-1))
+    return dict(zip(docs, ids[(d <= d.min(1, keepdims=True) + 1e-9).argmax(1)].tolist()))
+
+
+@pytest.mark.parametrize("k", [1, 2, 5])
+def test_document_clusters_equal_dense_vectors(spark, scratch, k):
+    rng = np.random.default_rng(k)
+    tf = [(f"w{w}", f"d{d:02d}", int(n)) for d in range(40) for w, n in enumerate(rng.poisson(3 if d % 3 else 0.4, 12) * (1 + d % 2)) if n]
+    # The two longest documents have proportional counts, so the second seed gets no members.
+    tf += [(w, "twin-a", n) for w, n in (("w1", 300), ("w2", 600))] + [(w, "twin-b", n) for w, n in (("w1", 100), ("w2", 200), ("w0", 0)) if n]
+    table = spark.createDataFrame(tf, "word string, doc string, tf bigint")
+    seeds = document_clusters.largest_documents(table, k)
+    got = {r.doc: r.cluster_id for r in document_clusters.cluster_documents(table, seeds, scratch).collect()}
+    assert got == _dense_clusters(tf, k)
+    assert got["twin-a"] == got["twin-b"] == 0
+    assert spark.read.parquet(f"{scratch}/0").columns == ["word", "weights"]

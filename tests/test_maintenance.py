@@ -58,6 +58,29 @@ def test_index_upsert_writes_changed_documents_only(spark, doc_lines, scratch):
     assert {r.doc for r in increments.read_latest(spark, index).collect()} == {"x.txt"}
 
 
+def test_compacting_changes_nothing_for_readers(spark, doc_lines, scratch):
+    index, counts = os.path.join(scratch, "index"), os.path.join(scratch, "counts")
+    first = [("red", "x.txt", 2), ("blue", "x.txt", 1), ("blue", "y.txt", 1), ("green", "y.txt", 1)]
+    increments.add(spark.createDataFrame(first, "word string, doc string, tf bigint"), index, T1)
+    increments.add(spark.createDataFrame([("red", 2), ("blue", 2), ("green", 1)], "word string, cnt bigint"), counts, T1)
+    maintenance.upsert_index(spark, doc_lines, index, T1, T2)
+    maintenance.merge_word_counts(spark, doc_lines, counts, T1, T2)
+    reader = maintenance.stored_index(spark, index)
+    before = sorted(map(tuple, reader.collect()))
+    for _ in range(2):
+        maintenance.compact_index(spark, index)
+        maintenance.compact_word_counts(spark, counts)
+        assert len(increments.parts(spark, index)) == len(increments.parts(spark, counts)) == 1
+        assert sorted(map(tuple, reader.collect())) == sorted(map(tuple, maintenance.stored_index(spark, index).collect())) == before
+    for _ in range(2):
+        maintenance.upsert_index(spark, doc_lines, index, T1, T2)  # done before, so nothing happens
+        maintenance.upsert_index(spark, doc_lines, index, T2, T3)
+        maintenance.merge_word_counts(spark, doc_lines, counts, T2, T3)
+        got = {tuple(r) for r in maintenance.stored_index(spark, index).collect()}
+        assert got == {("red", "x.txt", 1), ("grey", "x.txt", 1), ("blue", "y.txt", 1), ("green", "y.txt", 1), ("green", "z.txt", 1)}
+        assert {tuple(r) for r in maintenance.stored_word_counts(spark, counts).collect()} == {("red", 1), ("blue", 1), ("green", 2), ("grey", 1)}
+
+
 def test_repeated_appends_keep_the_numbering(spark, scratch):
     numbers = rows_of(spark, "number_lines", [(1, "/n/a", 1, "5", T2, T2), (2, "/n/a", 2, "x", T2, T2), (3, "/n/a", 3, "-1", T2, T2)])
     table, rejects = os.path.join(scratch, "numbering"), os.path.join(scratch, "rejects")
