@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from spindle.functions.binding import bind
 from spindle.operators.clustering import DEFAULT_MAX_ITER, DEFAULT_TOL, centroid_shift
-from spindle.session import broadcast_if_bounded, cut_lineage
+from spindle.session import cut_lineage, shuffle_partitions
 
 # Distances this close to the least one are ties, which go to the lowest cluster id.
 TIE = 1e-9
-# A table of at most this many cells is sent to every task.
-_MAX_BROADCAST_CELLS = 100_000
+# Up to this many centroids, the cells that list them are sent to every task.
+_MAX_BROADCAST = 20_000
 # Cell numbers stay within this range, so that neighbours of the outermost do not overflow.
 _MAX_CELL = 1 << 60
 
@@ -44,45 +44,45 @@ def _candidates(centroids: DataFrame, side: float, dims: int) -> DataFrame:
     return listed.groupBy("cell").agg(F.collect_list("c").alias("near"))
 
 
-def _nearest_listed(point: Column, near: Column, dims: int) -> Column:
-    """Struct of distance and cluster_id of the nearest centroid in ``near``; null if there is none."""
+def _nearest_listed(point: Column, near: Column, side: float, dims: int) -> Column:
+    """cluster_id of the nearest centroid in ``near``; null if one that is not listed may be nearer."""
     distance = lambda c: F.sqrt(sum(((point[i] - c[i]) * (point[i] - c[i]) for i in range(1, dims)), (point[0] - c[0]) * (point[0] - c[0])))
-    scored = F.transform(near, lambda e: F.struct(distance(e["centroid"]).alias("distance"), e["cluster_id"].alias("cluster_id")))
+    distances = F.transform(near, lambda e: distance(e["centroid"]))
 
-    def best(options: Column) -> Column:
-        least = F.array_min(options)["distance"]
-        ties = F.filter(options, lambda o: o["distance"] <= least + TIE)
-        return F.struct(least.alias("distance"), F.array_min(F.transform(ties, lambda o: o["cluster_id"])).alias("cluster_id"))
+    def best(found: Column) -> Column:
+        ties = bind(F.array_min(found) + TIE, lambda most: F.when(most <= side, F.zip_with(near, found, lambda e, d: F.when(d <= most, e["cluster_id"]))))
+        return F.array_min(ties)
 
-    return bind(scored, best)
+    return bind(distances, best)
 
 
 def _look_up(points: DataFrame, centroids: DataFrame, side: float, dims: int) -> DataFrame:
     """``*points``, cluster_id: null where the nearest centroid may lie beyond the cells around."""
-    cells = broadcast_if_bounded(_candidates(centroids, side, dims), _MAX_BROADCAST_CELLS)
+    cells = _candidates(centroids, side, dims)
+    if centroids.count() <= _MAX_BROADCAST:
+        cells = F.broadcast(cells)
     placed = points.withColumn("cell", cell_of(F.col("point"), side, dims)).join(cells, "cell", "left")
-    best = placed.withColumn("best", _nearest_listed(F.col("point"), F.col("near"), dims))
-    sure = F.col("best.distance") + TIE <= side
-    return best.select(*points.columns, F.when(sure, F.col("best.cluster_id")).alias("cluster_id"))
+    return placed.select(*points.columns, _nearest_listed(F.col("point"), F.col("near"), side, dims).alias("cluster_id"))
 
 
-def assign_to_many(points: DataFrame, centroids: DataFrame, side: float, dims: int = 2) -> list[DataFrame]:
-    """Each point with the cluster_id of its nearest centroid, in parts that together hold all points.
+def assign_to_many(points: DataFrame, centroids: DataFrame, side: float, dims: int = 2) -> DataFrame:
+    """``*points``, cluster_id: each point with its nearest centroid.
 
     ``points`` has ``point`` and any other columns, ``centroids`` has cluster_id and
     centroid.  ``side`` is the width of the first grid's cells, best a little more than
-    most points' distance from their centroid.  Each further part takes the points that the
-    last one left over to a grid 4, 16, 256, ... times as wide.
+    most points' distance from their centroid.  Points left over there go to a grid 4, 16,
+    256, ... times as wide.
     """
     if centroids.isEmpty():
         raise ValueError("k-means needs at least one centroid")
-    parts, wider = [], 4
+    result, wider = None, 4
     while True:
-        found = _look_up(points, centroids, side, dims)
-        parts.append(found.filter(F.col("cluster_id").isNotNull()))
-        points = cut_lineage(found.filter(F.col("cluster_id").isNull()).drop("cluster_id"))
+        found = cut_lineage(_look_up(points, centroids, side, dims))
+        sure = found.filter(F.col("cluster_id").isNotNull())
+        result = sure if result is None else result.unionByName(sure)
+        points = found.filter(F.col("cluster_id").isNull()).drop("cluster_id")
         if points.isEmpty():
-            return parts
+            return result
         side, wider = side * wider, wider * wider
 
 
@@ -100,17 +100,16 @@ def kmeans_codebook(
     Passes, vanishing clusters and the stop when all seeds' clusters are stable are as in
     ``clustering.kmeans``.  Without points no cluster survives.
     """
-    weighted = cut_lineage(points.groupBy("point").agg(F.count(F.lit(1)).alias("n")))
+    weighted = points.groupBy("point").agg(F.count(F.lit(1)).alias("n"))
+    # Comparing takes longer than the size of the rows suggests, so they are kept on many partitions.
+    weighted = cut_lineage(weighted.repartition(shuffle_partitions(points.sparkSession)))
     current = cut_lineage(seeds.select("cluster_id", "centroid"))
     k = current.count()
     if weighted.isEmpty():
         return current.limit(0).withColumn("size", F.lit(0).cast("bigint"))
     for _ in range(max_iter):
-        sums = None
-        for part in assign_to_many(weighted, current, side, dims):
-            some = part.groupBy("cluster_id").agg(F.sum("n").alias("size"), *[F.sum(F.col("n") * F.col("point")[i]).alias(f"s{i}") for i in range(dims)])
-            sums = some if sums is None else sums.unionByName(some)
-        total = sums.groupBy("cluster_id").agg(F.sum("size").alias("size"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dims)])
+        assigned = assign_to_many(weighted, current, side, dims)
+        total = assigned.groupBy("cluster_id").agg(F.sum("n").alias("size"), *[F.sum(F.col("n") * F.col("point")[i]).alias(f"s{i}") for i in range(dims)])
         moved = cut_lineage(total.select("cluster_id", F.array(*[F.col(f"s{i}") / F.col("size") for i in range(dims)]).alias("centroid"), "size"))
         stable = centroid_shift(current, moved, tol).filter("stable").count()
         current = moved

@@ -298,5 +298,5 @@ def point_codebook(spark: SparkSession, folder: str, side: float = CODEBOOK_SIDE
     firsts = pts.groupBy(codebook.cell_of(F.col("point"), side, 2).alias("cell")).agg(F.min_by("point", "point_id").alias("centroid"), F.min("point_id").alias("point_id"))
     numbered = ordering.running_totals(firsts.select("point_id", "centroid"), [F.col("point_id").asc()], {"n": F.lit(1).cast("bigint")})
     seeds = numbered.select((F.col("n") - 1).cast("int").alias("cluster_id"), "centroid")
-    found = codebook.kmeans_codebook(pts.select("point"), seeds, side=2 * side)
+    found = codebook.kmeans_codebook(pts.select("point"), seeds, side=1.5 * side)  # no point is further from its cell's seed
     return found.select("cluster_id", F.col("centroid")[0].alias("x"), F.col("centroid")[1].alias("y"), "size")
