@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindle.llm import quality
+from spindle.llm.collocations import mine_phrases
 from spindle.llm.common import documents_view, in_fold
 from spindle.llm.digest import digest_column, likeness_column
 from spindle.llm.forest import near_duplicate_vectors
@@ -131,3 +133,16 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     strict_kinds = F.transform("strict", lambda s: s["kind"])
     counts = [(F.size(strict_kinds) - F.size(F.array_remove(strict_kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     return spans.select("doc_id", *counts, F.sha2(written_column(F.col("strict")).cast("binary"), 256).alias("base_sha256"), written_column(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measures of every document and whether it keeps all quality rules."""
+    docs = read(spark, sf_dir, "documents").select("doc_id", quality.measures(F.col("text")).alias("m")).select("doc_id", "m.*")
+    broken = quality.broken_rules(F.col)
+    base = quality.broken(quality.LENGTH_RULE, F.col) | quality.broken(quality.REPETITION_RULE, F.col)
+    return docs.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base.alias("base_failed"), (F.size(broken) == 0).alias("kept"), broken.alias("broken_rules"))
+
+
+def document_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of two and three words in each language."""
+    return mine_phrases(read(spark, sf_dir, "documents"))
