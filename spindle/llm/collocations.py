@@ -9,36 +9,84 @@ or its piece of text ends there.
 A long repeated passage is a path without forks.  All nodes inside it occur exactly as
 often as their neighbours, so such paths are compacted to one row each, and the phrases
 inside need no look-up of their nodes.
+
+Most phrases of a corpus are rare and would only fill the disk.  A first pass therefore
+marks every pair of words that may be frequent in a bitmap of fixed size, and the graph
+ends where a rare pair begins, just as at the end of a piece.  No frequent phrase holds a
+rare pair, so all counts stay exact; where the bitmap is crowded, more rare edges remain.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindle.functions.binding import bind
 from spindle.operators.text import top_k_per_group
-from spindle.session import broadcast_if_bounded, cut_lineage
+from spindle.session import broadcast_if_bounded, cut_lineage, work_path
 
 PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
 WORDS = r"[^\x20\x09]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 EDGE = ["a", "b", "c"]
+# The bitmap of frequent pairs takes 16 MB, whatever the size of the corpus.
+_BITMAP_BITS = 27
+
+
+def _pieces(docs: DataFrame, group: str, text: str) -> DataFrame:
+    """``group``, start, w: the words of each piece of text, and a number for the place of the first."""
+    pieces = docs.select(F.coalesce(F.col(group), F.lit("und")).alias(group), F.explode(F.split(F.translate(text, UPPER, LOWER), PIECE_ENDS, -1)).alias("piece"))
+    start = F.shiftrightunsigned(F.xxhash64("piece"), 1)
+    return pieces.select(group, start.alias("start"), F.regexp_extract_all("piece", F.lit(WORDS), 0).alias("w")).filter(F.size("w") > 0)
+
 
+def _pair_slots(group: Column, words: Column) -> Column:
+    """Place in the bitmap of each word with the one after it; null for the last word."""
+    slot = lambda a, b: F.when(b.isNotNull(), F.shiftrightunsigned(F.xxhash64(group, a, b), 64 - _BITMAP_BITS))
+    return F.zip_with(words, F.slice(words, 2, F.size(words)), slot)
 
-def phrase_edges(docs: DataFrame, group: str = "lang", text: str = "text") -> DataFrame:
+
+def frequent_slots(pieces: DataFrame, group: str, least: int) -> np.ndarray:
+    """Bitmap of all pairs of words whose slots are met ``least`` times."""
+    slots = pieces.select(F.explode(_pair_slots(F.col(group), F.col("w"))).alias("slot")).filter("slot is not null")
+    full = slots.groupBy("slot").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    # Spark's bitmap functions number places from 1 and cut them into blocks of 4096 bytes.
+    place = F.col("slot") + 1
+    blocks = full.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bitmap = np.zeros((1 << _BITMAP_BITS) // 8, np.uint8)
+    for block, bits in blocks.toLocalIterator():
+        bitmap[(block - 1) * 4096:block * 4096] = np.frombuffer(bits, np.uint8)
+    return bitmap
+
+
+def phrase_edges(docs: DataFrame, group: str = "lang", text: str = "text", least: int = 1) -> DataFrame:
     """``group``, a, b, c, n, first: how often each three words follow each other in a piece of text.
 
-    Where a piece ends, c, or b and c, are null.  Pieces of text end at punctuation and line
-    ends; words are compared in lower case (A-Z).  ``first`` is the least place of the
-    phrase, a number that is one higher for the phrase one word on.
+    Where a piece ends, or a pair of words that occurs less than ``least`` times begins, c,
+    or b and c, are null.  Pieces of text end at punctuation and line ends; words are
+    compared in lower case (A-Z).  ``first`` is the least place of the phrase, a number
+    that is one higher for the phrase one word on.
     """
-    pieces = docs.select(F.col(group), F.explode(F.split(F.translate(text, UPPER, LOWER), PIECE_ENDS, -1)).alias("piece"))
-    start = F.shiftrightunsigned(F.xxhash64("piece"), 1)
-    following = lambda w: F.arrays_zip(w.alias("a"), F.slice(w, 2, F.size(w)).alias("b"), F.slice(w, 3, F.size(w)).alias("c"))
-    words = pieces.select(group, start.alias("start"), F.regexp_extract_all("piece", F.lit(WORDS), 0).alias("w")).filter(F.size("w") > 0)
-    placed = words.select(group, "start", F.posexplode(bind(F.col("w"), following)).alias("at", "e"))
-    return placed.groupBy(group, *[F.col("e")[name].alias(name) for name in EDGE]).agg(
+    pieces = _pieces(docs, group, text)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_slots(pieces, group, least))
+
+    @F.arrow_udf("array<boolean>")
+    def frequent(slots: pa.Array) -> pa.Array:
+        flat = slots.flatten()
+        at = pc.fill_null(flat, 0).to_numpy(zero_copy_only=False)
+        met = (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+        offsets = np.r_[0, np.cumsum(pc.list_value_length(slots).to_numpy(zero_copy_only=False))]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(met & flat.is_valid().to_numpy(zero_copy_only=False)))
+
+    known = pieces.withColumn("go", frequent(_pair_slots(F.col(group), F.col("w"))))
+    after = lambda c, k: F.slice(c, k, F.size(c))
+    steps = F.arrays_zip(F.col("w").alias("a"), after(F.col("w"), 2).alias("b"), after(F.col("w"), 3).alias("c"), F.col("go").alias("ab"), after(F.col("go"), 2).alias("bc"))
+    placed = known.select(group, "start", F.posexplode(steps).alias("at", "e"))
+    second = F.when(F.col("e.ab"), F.col("e.b"))
+    third = F.when(F.col("e.ab") & F.col("e.bc"), F.col("e.c"))
+    return placed.groupBy(group, F.col("e.a").alias("a"), second.alias("b"), third.alias("c")).agg(
         F.count(F.lit(1)).alias("n"), F.min(F.col("start") + F.col("at")).alias("first")
     )
 
@@ -94,7 +142,9 @@ def mine_phrases(docs: DataFrame, group: str = "lang", text: str = "text", least
     A null text is empty and a null group a group of its own; a table without words gives
     no rows.  Rows that repeat count each time.
     """
-    edges = cut_lineage(phrase_edges(docs, group, text).withColumn(group, F.coalesce(F.col(group), F.lit("und"))))
+    path = work_path(docs.sparkSession, "phrase-edges")
+    phrase_edges(docs, group, text, least).write.parquet(path)
+    edges = docs.sparkSession.read.parquet(path)
     # What flows out of a node, and the pieces that end there.
     pairs = edges.filter("b is not null").groupBy(group, "a", "b").agg(F.sum("n").alias("n"))
     pairs = cut_lineage(pairs.filter(F.col("n") >= least))
