@@ -11,9 +11,10 @@ often as their neighbours, so such paths are compacted to one row each, and the
 inside need no look-up of their nodes.
 
 Most phrases of a corpus are rare and would only fill the disk.  A first pass therefore
-marks every pair of words that may be frequent in a bitmap of fixed size, and the graph
-ends where a rare pair begins, just as at the end of a piece.  No frequent phrase holds a
-rare pair, so all counts stay exact; where the bitmap is crowded, more rare edges remain.
+marks all phrases that may be frequent in a bitmap of fixed size, and the graph ends where
+a rare phrase begins, just as at the end of a piece.  What is left of a rare phrase still
+counts for its first words, so all counts stay exact; where the bitmap is crowded, more
+rare edges remain.
 """
 
 from __future__ import annotations
@@ -33,6 +34,14 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 EDGE = ["a", "b", "c"]
 # The bitmap of frequent pairs takes 16 MB, whatever the size of the corpus.
 _BITMAP_BITS = 27
+# Phrases are counted by hashes of this many bits; fewer take less space on their way.
+_HASH_BITS = 42
+# A side of a join is sent to all tasks up to this many rows.
+_MOST_BROADCAST = 200_000
+
+
+def _small(side: DataFrame) -> DataFrame:
+    return broadcast_if_bounded(side, _MOST_BROADCAST)
 
 
 def _pieces(docs: DataFrame, group: str, text: str) -> DataFrame:
@@ -42,16 +51,20 @@ def _pieces(docs: DataFrame, group: str, text: str) -> DataFrame:
     return pieces.select(group, start.alias("start"), F.regexp_extract_all("piece", F.lit(WORDS), 0).alias("w")).filter(F.size("w") > 0)
 
 
-def _pair_slots(group: Column, words: Column) -> Column:
-    """Place in the bitmap of each word with the one after it; null for the last word."""
-    slot = lambda a, b: F.when(b.isNotNull(), F.shiftrightunsigned(F.xxhash64(group, a, b), 64 - _BITMAP_BITS))
-    return F.zip_with(words, F.slice(words, 2, F.size(words)), slot)
+def _hashes(group: Column, words: Column) -> Column:
+    """For each word, numbers for it with the next word and with the next two; null where a piece ends."""
+    number = lambda *of: F.shiftrightunsigned(F.xxhash64(group, *of), 64 - _HASH_BITS)
+    following = F.arrays_zip(words.alias("a"), F.slice(words, 2, F.size(words)).alias("b"), F.slice(words, 3, F.size(words)).alias("c"))
+    pair = lambda e: F.when(e["b"].isNotNull(), number(e["a"], e["b"]))
+    triple = lambda e: F.when(e["c"].isNotNull(), number(e["a"], e["b"], e["c"]))
+    return F.flatten(F.transform(following, lambda e: F.array(pair(e), triple(e))))
 
 
 def frequent_slots(pieces: DataFrame, group: str, least: int) -> np.ndarray:
-    """Bitmap of all pairs of words whose slots are met ``least`` times."""
-    slots = pieces.select(F.explode(_pair_slots(F.col(group), F.col("w"))).alias("slot")).filter("slot is not null")
-    full = slots.groupBy("slot").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    """Bitmap of all phrases of two and three words that occur ``least`` times."""
+    hashes = pieces.select(F.explode(_hashes(F.col(group), F.col("w"))).alias("hash")).filter("hash is not null")
+    full = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    full = full.select(F.shiftright("hash", _HASH_BITS - _BITMAP_BITS).alias("slot"))
     # Spark's bitmap functions number places from 1 and cut them into blocks of 4096 bytes.
     place = F.col("slot") + 1
     blocks = full.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
@@ -64,28 +77,29 @@ def frequent_slots(pieces: DataFrame, group: str, least: int) -> np.ndarray:
 def phrase_edges(docs: DataFrame, group: str = "lang", text: str = "text", least: int = 1) -> DataFrame:
     """``group``, a, b, c, n, first: how often each three words follow each other in a piece of text.
 
-    Where a piece ends, or a pair of words that occurs less than ``least`` times begins, c,
-    or b and c, are null.  Pieces of text end at punctuation and line ends; words are
+    Where a piece ends, or where the phrase of two or three words occurs less than ``least``
+    times, c, or b and c, are null.  Pieces of text end at punctuation and line ends; words are
     compared in lower case (A-Z).  ``first`` is the least place of the phrase, a number
     that is one higher for the phrase one word on.
     """
     pieces = _pieces(docs, group, text)
     shared = docs.sparkSession.sparkContext.broadcast(frequent_slots(pieces, group, least))
 
-    @F.arrow_udf("array<boolean>")
-    def frequent(slots: pa.Array) -> pa.Array:
-        flat = slots.flatten()
-        at = pc.fill_null(flat, 0).to_numpy(zero_copy_only=False)
+    @F.arrow_udf("array<array<boolean>>")
+    def frequent(hashes: pa.Array) -> pa.Array:
+        flat = hashes.flatten()
+        at = pc.fill_null(flat, 0).to_numpy(zero_copy_only=False) >> (_HASH_BITS - _BITMAP_BITS)
         met = (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-        offsets = np.r_[0, np.cumsum(pc.list_value_length(slots).to_numpy(zero_copy_only=False))]
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(met & flat.is_valid().to_numpy(zero_copy_only=False)))
+        both = pa.FixedSizeListArray.from_arrays(pa.array(met & flat.is_valid().to_numpy(zero_copy_only=False)), 2)
+        offsets = np.r_[0, np.cumsum(pc.list_value_length(hashes).to_numpy(zero_copy_only=False) // 2)]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), both.cast(pa.list_(pa.bool_())))
 
-    known = pieces.withColumn("go", frequent(_pair_slots(F.col(group), F.col("w"))))
+    known = pieces.withColumn("go", frequent(_hashes(F.col(group), F.col("w"))))
     after = lambda c, k: F.slice(c, k, F.size(c))
-    steps = F.arrays_zip(F.col("w").alias("a"), after(F.col("w"), 2).alias("b"), after(F.col("w"), 3).alias("c"), F.col("go").alias("ab"), after(F.col("go"), 2).alias("bc"))
+    steps = F.arrays_zip(F.col("w").alias("a"), after(F.col("w"), 2).alias("b"), after(F.col("w"), 3).alias("c"), F.col("go").alias("go"))
     placed = known.select(group, "start", F.posexplode(steps).alias("at", "e"))
-    second = F.when(F.col("e.ab"), F.col("e.b"))
-    third = F.when(F.col("e.ab") & F.col("e.bc"), F.col("e.c"))
+    second = F.when(F.col("e.go")[0], F.col("e.b"))
+    third = F.when(F.col("e.go")[0] & F.col("e.go")[1], F.col("e.c"))
     return placed.groupBy(group, F.col("e.a").alias("a"), second.alias("b"), third.alias("c")).agg(
         F.count(F.lit(1)).alias("n"), F.min(F.col("start") + F.col("at")).alias("first")
     )
@@ -103,7 +117,7 @@ def compacted_paths(edges: DataFrame, nodes: DataFrame, group: str = "lang") ->
     and are found in one pass.  Places are cut into stretches, each sorted by one task; a
     path that crosses a cut becomes two.
     """
-    count = lambda one, two, name: broadcast_if_bounded(nodes.select(group, F.col("a").alias(one), F.col("b").alias(two), F.col("n").alias(name)))
+    count = lambda one, two, name: _small(nodes.select(group, F.col("a").alias(one), F.col("b").alias(two), F.col("n").alias(name)))
     known = edges.join(count("a", "b", "before"), [group, "a", "b"]).join(count("b", "c", "after"), [group, "b", "c"])
     stretch = F.floor(F.col("first") / F.lit(1 << 40))
     order = Window.partitionBy(group, "stretch").orderBy("first", *EDGE)
@@ -163,9 +177,9 @@ def mine_phrases(docs: DataFrame, group: str = "lang", text: str = "text", least
     # A pair inside a path is part of a phrase as frequent as itself, so only those at forks are left to judge.
     inside = triples.select(group, "n", F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("c").alias("b")))))
     longest = inside.groupBy(group, "a", "b").agg(F.max("n").alias("inside"))
-    doubles = pairs.join(broadcast_if_bounded(longest), [group, "a", "b"], "left").filter(F.coalesce(100 * F.col("inside") < most_inside * F.col("n"), F.lit(True)))
+    doubles = pairs.join(_small(longest), [group, "a", "b"], "left").filter(F.coalesce(100 * F.col("inside") < most_inside * F.col("n"), F.lit(True)))
 
-    known = lambda of, name: broadcast_if_bounded(words.select(group, F.col("a").alias(of), F.col("n").alias(name)))
+    known = lambda of, name: _small(words.select(group, F.col("a").alias(of), F.col("n").alias(name)))
     triples = triples.join(known("a", "fa"), [group, "a"]).join(known("c", "fc"), [group, "c"])
     doubles = doubles.join(known("a", "fa"), [group, "a"]).join(known("b", "fb"), [group, "b"])
     both = triples.select(group, F.concat_ws(" ", *EDGE).alias("phrase"), F.col("n").alias("a"), _best_cut(F.col("n"), (F.col("fa"), F.col("bc")), (F.col("ab"), F.col("fc"))).alias("cut")).unionByName(
