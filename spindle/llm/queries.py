@@ -11,6 +11,7 @@ from spindle.llm import quality
 from spindle.llm.collocations import mine_phrases
 from spindle.llm.common import documents_view, in_fold
 from spindle.llm.digest import digest_column, likeness_column
+from spindle.llm.encoding import encode_documents
 from spindle.llm.forest import near_duplicate_vectors
 from spindle.llm.language import fit_language_model, language_column
 from spindle.llm.lm import corpus_scores
@@ -18,7 +19,7 @@ from spindle.llm.neighbours import with_next
 from spindle.llm.packing import cut_column, pack_pieces
 from spindle.llm.pii import KINDS, fit_span_classifier, spans_column, with_candidates, written_column
 from spindle.llm.simhash import hex_column, near_duplicates
-from spindle.llm.tokens import distinct_words, encoded_column, text_columns, token_count_column
+from spindle.llm.tokens import text_columns, token_count_column
 from spindle.llm.toxicity import fit_toxicity_model, labelled_sample, toxicity_column
 from spindle.session import cut_lineage
 
@@ -54,11 +55,10 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
-    docs = documents_view(read(spark, sf_dir, "documents"))
     path = tokenizer_file("word_bpe_49k.json")
-    encoded = docs.select("doc_id", encoded_column(docs, F.col("text"), path, distinct_words(docs)).alias("ids"))
+    encoded = encode_documents(read(spark, sf_dir, "documents"), path)
     digest = lambda c: F.sha2(F.col(c).cast("binary"), 256)
-    decoded = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), text_columns(docs, F.col("ids"), path).alias("out"))
+    decoded = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), text_columns(encoded, F.col("ids"), path).alias("out"))
     return decoded.select("doc_id", "n_tokens", digest("out.numbers").alias("ids_sha256"), digest("out.text").alias("decoded_sha256"))
 
 
@@ -72,7 +72,7 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_pieces(docs: DataFrame) -> DataFrame:
     """Documents as token ids with an end id, cut into pieces that fit a window."""
     end = F.lit(END_ID.to_bytes(4, "little"))
-    encoded = docs.select("doc_id", F.concat(encoded_column(docs, F.col("text"), tokenizer_file("word_bpe_49k.json")), end).alias("ids"))
+    encoded = encode_documents(docs, tokenizer_file("word_bpe_49k.json")).select("doc_id", F.concat("ids", end).alias("ids"))
     sized = encoded.withColumn("doc_tokens", (F.octet_length("ids") / 4).cast("long"))
     cut = F.transform(cut_column(F.col("doc_tokens"), WINDOW_TOKENS), lambda c: F.struct(c["start"].alias("start"), c["length"].alias("length"), F.substring(F.col("ids"), c["start"].cast("int") * 4 + 1, c["length"].cast("int") * 4).alias("ids")))
     return sized.select("doc_id", "doc_tokens", F.inline(cut))

@@ -1,14 +1,13 @@
-"""Byte-pair encoding, decoding and token counts with public tokenizer files.
+"""Token counts and decoding with public tokenizer files.
 
 Splitting a text where the tokenizer can never join anything, and encoding each
-distinct part once, gives the ids of the whole text at a fraction of its cost: most of
+distinct part once, gives the tokens of the whole text at a fraction of its cost: most of
 a corpus is made of few distinct words.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -20,8 +19,7 @@ from pyspark.sql import functions as F
 
 from spindle.llm.common import by_bytes
 
-_MEMO = 420_000  # parts kept per Python worker, shared ones included
-_COUNTED = 250_000  # distinct words counted by a Python worker before it hands them on
+_MEMO = 420_000  # parts kept per Python worker
 _LONG = 64  # longer parts are rarely seen again and are not kept
 _GROUP = 2_000_000  # bytes of text looked at together
 _BATCH = 250_000  # bytes given to the tokenizer at once
@@ -31,28 +29,6 @@ _MARK = "\u2022"  # a sign that stands alone between joined words
 # Unicode white space.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _LED_WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_BARE_WORDS = re.compile(f"[^{_SPACE}]+")
-
-
-class BareWords:
-    """Words alone, for tokenizers that drop white space."""
-
-    @staticmethod
-    def split(text: str) -> list[str]:
-        # str.split() also splits at four separators that are not white space to a tokenizer.
-        if "\x1c" in text or "\x1d" in text or "\x1e" in text or "\x1f" in text:
-            return _BARE_WORDS.findall(text)
-        return text.split()
-
-    resplit = split
-
-    @staticmethod
-    def unsafe(key: str) -> bool:
-        return False
-
-    @staticmethod
-    def source(key: str) -> str:
-        return key
 
 
 class LedWords:
@@ -83,18 +59,17 @@ class LedWords:
         return key[1:] if key[0] == " " else " " + key
 
 
-class PartEncoder:
-    """Looks up the value of each part of a text, encoding parts that were not seen before in batches."""
+class PartCounter:
+    """Looks up how many tokens each part of a text has, encoding parts that were not seen before in batches."""
 
-    def __init__(self, tokenizer_json: str, parts: type[BareWords] | type[LedWords], value: Callable, known: dict | None = None):
+    def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.parts, self.value, self.known = parts, value, known or {}
-        self.memo = dict(self.known)
-        (self.mark,) = self.tokenizer.encode(parts.source(_MARK), add_special_tokens=False).ids
+        self.memo: dict[str, int] = {}
+        (self.mark,) = self.tokenizer.encode(LedWords.source(_MARK), add_special_tokens=False).ids
 
     def _learned(self, keys: set[str]) -> dict:
         """Values of new parts.
@@ -105,19 +80,18 @@ class PartEncoder:
         fresh = {}
         plain, odd = [], []
         for key in keys:
-            (odd if len(key) > _LONG or _MARK in key or key[:1] == " " or self.parts.unsafe(key) else plain).append(key)
+            (odd if len(key) > _LONG or _MARK in key or key[:1] == " " or LedWords.unsafe(key) else plain).append(key)
         for batch in by_bytes(odd, _BATCH):
-            sources = list(map(self.parts.source, batch))
+            sources = list(map(LedWords.source, batch))
             for key, encoding in zip(batch, self.tokenizer.encode_batch_fast(sources, add_special_tokens=False)):
-                fresh[key] = self.value(np.array(encoding.ids, "<u4"), [0], [len(encoding.ids)])[0]
+                fresh[key] = len(encoding.ids)
         groups = [plain[i:i + _JOINED] for i in range(0, len(plain), _JOINED)]
         for start in range(0, len(groups), 100):
             some = groups[start:start + 100]
-            joined = [f" {_MARK} ".join(group) if self.parts is BareWords else " " + f" {_MARK} ".join(group) for group in some]
+            joined = [" " + f" {_MARK} ".join(group) for group in some]
             for group, encoding in zip(some, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-                ids = np.array(encoding.ids, "<u4")
-                marks = np.flatnonzero(ids == self.mark)
-                fresh.update(zip(group, self.value(ids, [0, *(marks + 1).tolist()], [*marks.tolist(), len(ids)]), strict=True))
+                marks = np.flatnonzero(np.array([*encoding.ids, self.mark]) == self.mark)
+                fresh.update(zip(group, (np.diff(marks, prepend=-1) - 1).tolist(), strict=True))
         return fresh
 
     def _looked_up(self, keys: list[str]) -> tuple[list, list[int]]:
@@ -133,18 +107,18 @@ class PartEncoder:
         for group in by_bytes(texts, _GROUP):
             found, new = [], set()
             for text in group:
-                keys = self.parts.split(text) if text else []
+                keys = LedWords.split(text) if text else []
                 values, holes = self._looked_up(keys)
-                if any(self.parts.unsafe(keys[i]) for i in holes):
-                    keys = self.parts.resplit(text)
+                if any(LedWords.unsafe(keys[i]) for i in holes):
+                    keys = LedWords.resplit(text)
                     values, holes = self._looked_up(keys)
                 missing = [keys[i] for i in holes]
                 new.update(missing)
                 found.append((values, holes, missing))
             fresh = self._learned(new)
             if len(self.memo) + len(fresh) > _MEMO:
-                self.memo = dict(self.known)
-            self.memo.update((k, v) for k, v in fresh.items() if len(k) <= _LONG and not self.parts.unsafe(k))
+                self.memo = {}
+            self.memo.update((k, v) for k, v in fresh.items() if len(k) <= _LONG and not LedWords.unsafe(k))
             for values, holes, missing in found:
                 for place, key in zip(holes, missing):
                     values[place] = fresh[key]
@@ -160,7 +134,7 @@ def read_tokenizer(path: str) -> str:
 _LAST: list = [None, None]
 
 
-def _worker_encoder(source: tuple, make: Callable[[], PartEncoder]) -> PartEncoder:
+def _worker_encoder(source: tuple, make: Callable[[], PartCounter]) -> PartCounter:
     """Tasks that run in the same worker share what it has learned."""
     if _LAST[0] is not source:
         _LAST[:] = None, None  # the old one goes before the new one grows
@@ -178,7 +152,7 @@ def token_count_column(docs: DataFrame, text: Column, tokenizer_path: str) -> Co
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _worker_encoder(shared.value, lambda: PartEncoder(*shared.value, LedWords, _lengths))
+        encoder = _worker_encoder(shared.value, lambda: PartCounter(*shared.value))
         for batch in batches:
             texts = [t or "" for t in batch.to_pylist()]
             yield pa.array([sum(lengths) for lengths in encoder.values(texts)], pa.int64())
@@ -186,80 +160,6 @@ def token_count_column(docs: DataFrame, text: Column, tokenizer_path: str) -> Co
     return count_tokens.asNondeterministic()(text)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    _LAST[:] = None, None
-    counts: Counter = Counter()
-
-    def rows() -> pa.RecordBatch:
-        out = pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-        counts.clear()
-        return out
-
-    for batch in batches:
-        for text in batch.column(0):
-            counts.update(BareWords.split(text.as_py() or ""))
-            if len(counts) > _COUNTED:
-                yield rows()
-    yield rows()
-
-
-def distinct_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The distinct-word table: every word of the corpus and how often it occurs."""
-    partial = docs.select(text).mapInArrow(_count_words, "word string, n long")
-    return partial.groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _packed_ids(ids: np.ndarray, starts: list[int], ends: list[int]) -> list[bytes]:
-    data = ids.tobytes()
-    return [data[4 * a:4 * b] for a, b in zip(starts, ends)]
-
-
-def _lengths(ids: np.ndarray, starts: list[int], ends: list[int]) -> list[int]:
-    return [b - a for a, b in zip(starts, ends)]
-
-
-def encode_words(words: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Adds ``ids``, little-endian 32-bit token ids, to each row of a table of distinct words."""
-    shared = words.sparkSession.sparkContext.broadcast(tokenizer_json)
-
-    @F.arrow_udf("binary")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PartEncoder(shared.value, BareWords, _packed_ids)
-        for batch in batches:
-            yield pa.array([b"".join(parts) for parts in encoder.values(batch.to_pylist())], pa.binary())
-
-    return words.withColumn("ids", ids("word"))
-
-
-def encoded_column(docs: DataFrame, text: Column, tokenizer_path: str, shared_words: DataFrame | None = None, most_shared: int = 100_000) -> Column:
-    """Token ids of each whole text as little-endian 32-bit integers, for a tokenizer that drops white space.
-
-    ``shared_words`` is a distinct-word table.  Its ``most_shared`` commonest words of at
-    most 64 characters are encoded once for the whole corpus and sent to every task,
-    which bounds the broadcast; ids are then joined back to the words by position.  The
-    words beyond them are encoded once by each Python worker that meets them.
-    Null and empty texts have no ids.
-    """
-    definition = read_tokenizer(tokenizer_path)
-    known: dict[str, bytes] = {}
-    if shared_words is not None:
-        common = shared_words.where(F.length("word") <= _LONG).orderBy(F.desc("n"), "word").limit(most_shared).select("word")
-        table = encode_words(common.repartition(16, "word"), definition).toArrow()
-        known = dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
-    shared = docs.sparkSession.sparkContext.broadcast((definition, known))
-
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _worker_encoder(shared.value, lambda: PartEncoder(shared.value[0], BareWords, _packed_ids, shared.value[1]))
-        for batch in batches:
-            # A few rows at a time keep what waits for the next batch small.
-            for start in range(0, len(batch), 1000):
-                texts = [t or "" for t in batch.slice(start, 1000).to_pylist()]
-                yield pa.array([b"".join(parts) for parts in encoder.values(texts)], pa.binary())
-
-    return encode.asNondeterministic()(text)
-
-
 def _id_lists(packed: pa.Array) -> pa.ListArray:
     """Lists of ids from packed ids."""
     buffers = packed.buffers()

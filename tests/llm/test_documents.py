@@ -10,14 +10,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spindle.llm import digest, language, lm, packing, pii, simhash, tokens, toxicity, trie
+from spindle.llm import digest, encoding, language, lm, packing, pii, simhash, tokens, toxicity, trie
 from spindle.llm.components import connected_components
 from spindle.llm.forest import near_duplicate_vectors
 from spindle.llm.grams import packed
 from spindle.llm.neighbours import with_next
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
-ODD = [None, "", "   ", "a", "x\x1cy !\x1c x", "a  \n\n x", "İstanbul ΣΑΣ σας'LL", "<|endoftext|>x <|startoftext|>", "é ́x 中文 3４", "\x85a\x0b\x0cb ", "• a•b ••", "a​b  c", "w " * 5000, "y" * 3000]
+ODD = [None, "", "   ", "a", "x\x1cy !\x1c x", "a  \n\n x", "İstanbul ΣΑΣ σας'LL", "<|endoftext|>x <|startoftext|>", "é ́x 中文 3４", "\x85a\x0b\x0cb ", "• a•b ••", "a​b  c", "w " * 5000, "y" * 3000, "word... don't, x's' <|endoftext|>. a<|endoftext|> = \u0338 x=\u0338 \u212a.", "\x1c"]
 
 
 def table(spark, texts, **more):
@@ -40,11 +40,12 @@ def test_tokens_equal_the_tokenizer(spark, name, count):
         got = docs.select("doc_id", tokens.token_count_column(docs, F.col("text"), path).alias("n")).orderBy("doc_id").collect()
         assert [r["n"] for r in got] == list(map(len, wanted))
         return
-    for shared in (None, tokens.distinct_words(docs)):
-        ids = docs.select("doc_id", tokens.encoded_column(docs, F.col("text"), path, shared).alias("ids"))
+    for block_bytes in (16_000_000, 500):
+        ids = encoding.encode_documents(docs, path, block_bytes=block_bytes)
         got = ids.select("doc_id", "ids", tokens.text_columns(docs, F.col("ids"), path)["text"].alias("back")).orderBy("doc_id").collect()
         assert [np.frombuffer(r["ids"], "<u4").tolist() for r in got] == wanted
         assert [r["back"] for r in got] == [plain.decode(i, skip_special_tokens=False) for i in wanted]
+    assert encoding.encode_documents(docs.limit(0), path).count() == 0
 
 
 def test_packing_is_whole_and_gapless(spark):
