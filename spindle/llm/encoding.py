@@ -8,6 +8,7 @@ Nothing is remembered between blocks, so memory does not grow with the vocabular
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -59,6 +60,8 @@ class PartEncoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        # Spark runs one task per core already; more threads would each keep memory of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
