@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spindle.functions.binding import bind
+
 KINDS = ("email", "ip", "card", "phone")
 VOTES = ("format", "gazetteer", "context", "bounds")
 YES, NO, ABSTAIN = 1, 0, 2
@@ -38,6 +40,8 @@ _WIDE = {
 }
 # A text without the needle cannot match, which is cheaper to see than by the pattern.
 _NEEDLE = {"email": "@", "phone": "+"}
+_SPAN = "struct<start: bigint, end: bigint, hit: string, before: string>"
+_BLOCK = 256  # matches placed together
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # Top-level domains in common use; first digits of card issuers; calling codes and trunk prefixes.
 _DOMAINS = r"(?i)(?:com|org|net|edu|gov|info|io|eu|de|fr|es|it|nl|uk|us|ca|ch|at|be|pl|se|jp|cn|in|br|mx|au)$"
@@ -52,12 +56,21 @@ def _matches(text: Column, pattern: str, needle: str | None) -> Column:
 
     Texts between matches and matches alternate, so lengths add up to places.
     """
-    none = F.expr("cast(array() as array<string>)")
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     if needle:
-        hits = F.when(F.contains(text, F.lit(needle)), hits).otherwise(none)
+        hits = F.when(F.contains(text, F.lit(needle)), hits)
     both = F.when(F.size(hits) > 0, F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hits.alias("hit")))
-    start = F.struct(F.lit(0).cast("long").alias("place"), F.expr("cast(array() as array<struct<start: bigint, end: bigint, hit: string, before: string>>)").alias("found"))
+    return F.coalesce(bind(both, _placed), F.expr(f"cast(array() as array<{_SPAN}>)"))
+
+
+def _placed(pairs: Column) -> Column:
+    """Spans of gaps and matches in turn.
+
+    Adding to an array copies it, so spans are placed within blocks first and blocks
+    within the text then.
+    """
+    start = F.struct(F.lit(0).cast("long").alias("place"), F.expr(f"cast(array() as array<{_SPAN}>)").alias("found"))
+    start_blocks = F.struct(F.lit(0).cast("long").alias("place"), F.expr(f"cast(array() as array<array<{_SPAN}>>)").alias("found"))
 
     def step(done: Column, pair: Column) -> Column:
         begin = done["place"] + F.length(pair["gap"])
@@ -65,7 +78,13 @@ def _matches(text: Column, pattern: str, needle: str | None) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), pair["hit"].alias("hit"), F.right(pair["gap"], F.lit(40)).alias("before"))
         return F.when(pair["hit"].isNull(), done).otherwise(F.struct(end.alias("place"), F.concat(done["found"], F.array(span)).alias("found")))
 
-    return F.coalesce(F.aggregate(both, start, step, lambda done: done["found"]), start["found"])
+    def moved(done: Column, block: Column) -> Column:
+        spans = F.transform(block["found"], lambda s: F.struct((s["start"] + done["place"]).alias("start"), (s["end"] + done["place"]).alias("end"), s["hit"].alias("hit"), s["before"].alias("before")))
+        return F.struct((done["place"] + block["place"]).alias("place"), F.concat(done["found"], F.array(spans)).alias("found"))
+
+    starts = F.when(F.size(pairs) > 0, F.sequence(F.lit(1), F.size(pairs), F.lit(_BLOCK)))
+    blocks = F.transform(starts, lambda first: F.aggregate(F.slice(pairs, first, F.lit(_BLOCK)), start, step))
+    return F.aggregate(blocks, start_blocks, moved, lambda done: F.flatten(done["found"]))
 
 
 def _digits(hit: Column) -> Column:

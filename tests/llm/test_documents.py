@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -205,6 +206,14 @@ def test_strict_and_masked_personal_data(spark):
     assert got[0]["m"] == "é😀 [EMAIL]😀[IP]" and got[5]["m"] is None
 
 
+def test_places_in_texts_full_of_addresses(spark):
+    # Made-up addresses; more than one block of matches, with text before, between and after.
+    texts = ["é " + " 😀, ".join(f"u{i}@example{i % 7}.org" for i in range(n)) + " end" for n in (255, 256, 257, 20000)]
+    found = pii.with_candidates(table(spark, texts)).orderBy("doc_id")
+    for text, row in zip(texts, found.select(F.transform("candidates", lambda c: F.concat_ws(":", c["start"], c["end"])).alias("places")).collect()):
+        assert row["places"] == [f"{m.start()}:{m.end()}" for m in re.finditer(r"[a-z0-9]+@[a-z0-9]+[.]org", text)]
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))
