@@ -19,3 +19,18 @@ def test_one_of_each_group_of_near_copies_stays(spark):
     docs = spark.createDataFrame([(i, t, "en") for i, t in rows], KINDS)
     kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, lamp), (1, ship), (2, tide), (3, wind)]
+
+
+def test_personal_data_is_masked_with_or_without_a_length(spark):
+    # Made-up address.
+    docs = spark.createDataFrame([(1, "write to jo@example.org now", "en", 27), (2, None, None, None)], KINDS + ", n_chars int")
+    masked = corpus_pipeline.mask_personal_data(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r["text"], r["n_chars"]) for r in masked] == [("write to [EMAIL] now", 20), (None, None)]
+    assert corpus_pipeline.mask_personal_data(spark, docs.drop("n_chars"), "").columns == ["doc_id", "text", "lang"]
+
+
+def test_packing_keeps_every_token(spark):
+    docs = spark.createDataFrame([(1, "the ship left the harbour " * 900, "en"), (2, None, None), (3, "a tide", "en")], KINDS)
+    packed = corpus_pipeline.pack_windows(spark, docs, "").collect()
+    for doc, tokens in ((1, 4501), (2, 1), (3, 3)):
+        assert sum(r["length"] for r in packed if r["doc_id"] == doc) == tokens
