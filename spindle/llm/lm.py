@@ -1,11 +1,10 @@
 """Language-model scores of documents, learned from a whole corpus in Spark.
 
 Texts are read as words with A-Z in lower case, each ended by a blank, and one more
-blank as the end of the text.  Two levels of contexts predict them.  The upper level
-knows whole passages: runs of about 32 words, cut where the content says so, as a trie
-whose contexts reach back to the passage's start would.  What it escapes from is spelled
-byte by byte by the trie of ``spindle.llm.trie``, whose contexts cross words.  Both are tables that grow with the
-corpus and are joined, never sent around; only the commonest words are broadcast.
+blank as the end of the text.  The trie of ``spindle.llm.trie`` predicts them byte by
+byte, in contexts that cross words.  It is counted and priced as a table of distinct
+words and junctions, which grows with the corpus and is joined, never sent around; only
+the commonest words and junctions are broadcast.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +23,9 @@ from spindle.session import cut_lineage
 
 SHARED_WORDS = 200_000  # commonest words sent to every task, each of at most 40 bytes
 SHARED_JUNCTIONS = 2_000_000  # commonest junctions sent to every task
-_PASSAGE_CUT = np.uint64(59)  # a word's end is a cut if the first 5 bits of its hash are zero
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 _FLUSH = 300_000
 _JUNCTION_FLUSH = 1 << 22
-_KEY = b" "  # starts the keys of passages; no word holds a blank
+_WHOLE = b" "  # starts the keys of whole documents; no word holds a blank
 
 
 def normal_form(text: str) -> tuple[bytes, list[bytes]]:
@@ -38,25 +34,6 @@ def normal_form(text: str) -> tuple[bytes, list[bytes]]:
     return b" ".join(words) + b" ", words
 
 
-def passage_ends(normal: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Ends of the words, and which of them end a passage; the last one always does."""
-    data = np.frombuffer(bytes(8) + normal, np.uint8)
-    ends = np.flatnonzero(data == 32)
-    near = np.zeros(len(ends), np.uint64)
-    for back in range(1, 8):
-        near |= data[ends - back].astype(np.uint64) << np.uint64(8 * back)
-    cut = (near * _MIX) >> _PASSAGE_CUT == 0
-    cut[-1] = True
-    return ends - 7, np.flatnonzero(cut)
-
-
-def passage_keys(normal: bytes) -> tuple[list[bytes], np.ndarray]:
-    """One key for each passage, and the number of its last word."""
-    ends, last = passage_ends(normal)
-    stops = ends[last].tolist()
-    return [_KEY + xxhash.xxh64_digest(normal[a:b]) for a, b in zip([0, *stops], stops)], last
-
-
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
 
@@ -87,7 +64,6 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 size = 0
             if taught:
                 counts.update(words)
-                counts.update(passage_keys(normal)[0])
             else:
                 for word in words:
                     counts.setdefault(word, 0)
@@ -168,79 +144,67 @@ def corpus_scores(docs: DataFrame, taught: str, doc_id: str = "doc_id", text: st
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"), F.coalesce(F.col(f"`{taught}`"), F.lit(False)).alias("taught"))
     counted = cut_lineage(rows.select("text", "taught").mapInArrow(_count, "key binary, n long").groupBy("key").agg(F.sum("n").alias("n")))
-    is_passage = F.substring("key", 1, 1) == F.lit(_KEY)
     is_junction = F.substring("key", 1, 1) == F.lit(trie.JUNCTION)
-    sums = {r["passage"]: r for r in counted.where(~is_junction).groupBy(is_passage.alias("passage")).agg(F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("distinct"), F.count_if(F.col("n") == 1).alias("once")).collect()}
-    total, distinct = (sums[False]["total"], sums[False]["distinct"]) if False in sums else (0, 0)
-    passages, once = (sums[True]["total"], sums[True]["once"]) if True in sums else (0, 0)
-    # Good-Turing: a passage is new as often as one was seen only once.
-    new = min(max(once / passages, 1e-6), 1 - 1e-6) if passages else 1.0
+    sums = counted.where(~is_junction).agg(F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("distinct")).collect()[0]
+    total, distinct = sums["total"] or 0, sums["distinct"]
 
-    words = cut_lineage(spelled_words(counted.where(~is_passage)))
+    words = cut_lineage(spelled_words(counted))
     base = F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1)))
     words = words.withColumn("base", F.when(~is_junction, base))
     common = words.where(~is_junction & (F.col("n") > 0) & (F.octet_length("key") <= 40)).orderBy(F.desc("n"), "key").limit(SHARED_WORDS).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast((common["key"].to_pylist(), common["base"].to_numpy(), common["bits"].to_numpy(), *common_junctions(words.where(is_junction))))
     kind = docs.schema[doc_id].dataType.simpleString()
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row of sums for each document, and one for each of its words and junctions that are not shared."""
         keys, base, bits, links, link_bits = shared.value
         place = {key: i for i, key in enumerate(keys)}
         # The last place stands for words that are not shared.
-        base, bits, known = np.append(base, 0.0), np.append(bits, 0.0), np.append(np.ones(len(keys)), 0)
-        rest = len(keys)
+        base, bits, rest = np.append(base, 0.0), np.append(bits, 0.0), len(keys)
         for batch in batches:
-            columns: list[list] = [[], [], [], [], [], [], [], []]
-
-            def add(*values: list | np.ndarray) -> None:
-                for column, part in zip(columns, values):
-                    column.append(np.asarray(part))
+            whole: list[tuple] = []
+            apart: list[bytes] = []
+            homes: list[np.ndarray] = []
+            types = [pa.binary(), pa.int64(), batch["doc_id"].type, pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+
+            def rare() -> pa.RecordBatch:
+                nothing = [pa.nulls(len(apart), t) for t in types[2:]]
+                out = pa.RecordBatch.from_arrays([pa.array(apart, types[0]), pa.array(np.concatenate(homes)), *nothing], names)
+                apart.clear()
+                homes.clear()
+                return out
 
-            names: list[bytes] = []
-            ids: list = []
             for row, doc, text in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
                 normal, words = normal_form(text.as_py() or "")
-                found, last = passage_keys(normal)
                 at = np.fromiter((place.get(w, rest) for w in words), np.int64, len(words))
-                first = np.concatenate([[0], last[:-1] + 1])
-                names += found
-                ids += [doc] * len(found)
                 joints = trie.junctions(normal)
                 link = links.find(joints)
-                spelled = bits[at] + link_bits[link]
-                add(np.full(len(found), row), np.arange(len(found)), last - first + 1, np.add.reduceat(known[at], first), np.add.reduceat(base[at], first), np.add.reduceat(spelled, first))
-                rare, apart = np.flatnonzero(at == rest), np.flatnonzero(link < 0)
-                if len(rare) or len(apart):
-                    names += [words[i] for i in rare.tolist()] + trie.junction_keys(joints[apart]).to_pylist()
-                    rare = np.concatenate([rare, apart])
-                    ids += [None] * len(rare)
-                    nothing = np.zeros(len(rare))
-                    add(np.full(len(rare), row), np.searchsorted(last, rare), nothing, nothing, nothing, nothing)
-                if len(names) > _FLUSH:
-                    yield rows_of(names, ids, columns)
-                    names, ids = [], []
-                    columns[:] = [[] for _ in columns]
-            if names:
-                yield rows_of(names, ids, columns)
-
-    def rows_of(names: list[bytes], ids: list, columns: list[list]) -> pa.RecordBatch:
-        whole = [np.concatenate(c) for c in columns[:6]]
-        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.float64(), pa.float64())
-        arrays = [pa.array(c.astype(k.to_pandas_dtype()), k) for c, k in zip(whole, kinds)]
-        return pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(ids), *arrays], ["key", "doc_id", "row", "passage", "tokens", "known", "base", "bits"])
-
-    parts = rows.select("row", "doc_id", "text").mapInArrow(score, f"key binary, doc_id {kind}, row long, passage int, tokens int, known int, base double, bits double")
-    lookup = words.unionByName(counted.where(is_passage), allowMissingColumns=True).select("key", "n", F.col("base").alias("word_base"), F.col("bits").alias("word_bits"))
-    joined = parts.join(lookup, "key", "left").withColumn("is_word", ~is_passage & ~is_junction)
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0.0))
-    by_passage = (
-        joined.select("row", "passage", "doc_id", "tokens", (F.col("known") + (F.col("is_word") & (F.col("n") > 0)).cast("int")).alias("known"), (F.col("base") + zero("word_base")).alias("base"), (F.col("bits") + zero("word_bits")).alias("bits"), F.when(is_passage, F.col("n")).alias("seen"))
-        .repartition("row")
-        .groupBy("row", "passage")
-        .agg(F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("tokens"), F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("bits").alias("bits"), F.max("seen").alias("seen"))
+                found = int((at < rest).sum())
+                whole.append((_WHOLE + row.to_bytes(8, "big"), row, doc, len(words), found, float(base[at].sum()), float(bits[at].sum() + link_bits[link].sum(dtype=float))))
+                before = len(apart)
+                apart += [words[i] for i in np.flatnonzero(at == rest).tolist()]
+                apart += trie.junction_keys(joints[link < 0]).to_pylist()
+                homes.append(np.full(len(apart) - before, row))
+                if len(apart) > _FLUSH:
+                    yield rare()
+            if whole:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*whole), types)], names)
+            if apart:
+                yield rare()
+
+    names = ["key", "row", "doc_id", "tokens", "known", "base", "bits"]
+    parts = rows.select("row", "doc_id", "text").mapInArrow(add_up, f"key binary, row long, doc_id {kind}, tokens long, known long, base double, bits double")
+    known = F.coalesce("known", (~is_junction & (F.col("n") > 0)).cast("long"))
+    return (
+        parts.join(words.select("key", "n", F.col("base").alias("word_base"), F.col("bits").alias("word_bits")), "key", "left")
+        .groupBy("row")
+        .agg(
+            F.max("doc_id").alias("doc_id"),
+            F.sum("tokens").alias("n_tokens"),
+            F.sum(known).alias("n_known"),
+            F.lit(total).cast("long").alias("train_tokens"),
+            F.sum(F.coalesce("base", "word_base")).alias("base_score"),
+            (-F.sum(F.coalesce("bits", "word_bits")) * float(np.log10(2))).alias("score"),
+        )
+        .drop("row")
     )
-    spelled = F.col("bits") - float(np.log2(new))
-    whole = F.when(F.col("seen") > 0, -F.log2((1 - new) * F.col("seen") / float(max(passages, 1)) + new * F.pow(F.lit(2.0), -F.col("bits")))).otherwise(spelled)
-    return by_passage.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("n_tokens"), F.sum(F.col("known").cast("long")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), (-F.sum(whole) * float(np.log10(2))).alias("score")
-    ).drop("row")

@@ -171,6 +171,51 @@ def test_corpus_scores(spark):
     assert got[4]["score"] < got[2]["score"] < 0
 
 
+def plain_bits(text, taught):
+    """Code length of a text by contexts of up to five bytes, kept as plain dictionaries."""
+    seen = [Counter() for _ in range(trie.ORDER + 1)]
+    grams = lambda t: packed(np.frombuffer(bytes(4) + b" " + lm.normal_form(t)[0], np.uint8), trie.ORDER + 1)[5:].tolist()
+    for gram in (g for t in taught for g in grams(t)):
+        for k in range(trie.ORDER + 1):
+            seen[k][gram & (1 << 8 * (k + 1)) - 1] += 1
+    keys, counts = (np.array(c, d) for c, d in zip(zip(*seen[-1].items()), (np.uint64, float)))
+    escapes = trie.escape_probabilities(trie.escape_counts(keys, counts, range(trie.ORDER + 1)))
+    followers = [{} for _ in seen]
+    for k, level in enumerate(seen):
+        for gram, n in level.items():
+            followers[k].setdefault(gram >> 8, {})[gram & 255] = n
+    bits = 0.0
+    for gram in grams(text):
+        excluded = {}
+        for k in range(trie.ORDER, -1, -1):
+            here = followers[k].get(gram >> 8 & (1 << 8 * k) - 1, {})
+            free = {b: n for b, n in here.items() if b not in excluded}
+            if free:
+                size, new = (int(trie.size_class(np.array([float(v)]))[0]) for v in (sum(free.values()), len(free)))
+                escape = escapes[k, size, new]
+                if gram & 255 in free:
+                    bits -= math.log2((1 - escape) * free[gram & 255] / sum(free.values()))
+                    break
+                bits -= math.log2(escape)
+            excluded = here
+        else:
+            bits += math.log2(256 - len(excluded))
+    return bits
+
+
+def test_scores_equal_plain_contexts_for_taught_and_new_texts(spark):
+    rng = np.random.default_rng(4)
+    words = ["lamp", "river", "riverbank", "early", "earlier", "paper", "7", "İz"]
+    texts = [" ".join(rng.choice(words, rng.integers(0, 25))) for _ in range(60)] + ["early riverboat", "", None, "ζ paper", "lamp " * 3000]
+    taught = [i % 3 > 0 for i in range(len(texts))]
+    docs = table(spark, texts, taught=[int(t) for t in taught]).withColumn("taught", F.col("taught") == 1)
+    got = lm.corpus_scores(docs, "taught").orderBy("doc_id").collect()
+    lessons = [t or "" for t, known in zip(texts, taught) if known]
+    wanted = [-plain_bits(t or "", lessons) * math.log10(2) for t in texts]
+    assert [r["score"] for r in got] == pytest.approx(wanted, rel=1e-5)
+    assert lm.corpus_scores(docs.limit(0), "taught").count() == 0
+
+
 def test_scores_depend_on_word_order(spark):
     rng = np.random.default_rng(3)
     pairs = ["silver lamp", "quiet river", "early train", "green paper", "seven stones"]
