@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spindle.functions.text import base_name, utc_day, words
 from spindle.operators import document_clusters as clusters
-from spindle.operators import ordering, similarity, sketches, text
+from spindle.operators import ordering, positions, similarity, sketches, suggestions, text
 from spindle.plans.params import ingestion_point
 from spindle.session import cut_lineage, work_path
 from spindle.sources.corpus import corpus_as_of, current_corpus, doc_corpus, document_count
@@ -323,3 +323,23 @@ def document_clusters(spark: SparkSession, folder: str, k: int = 2, root: str |
     """
     tf = cut_lineage(_tf(spark, folder))
     return clusters.cluster_documents(tf, clusters.largest_documents(tf, k), root or work_path(spark, "document-clusters"))
+
+
+def positional_index(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """word, file_path, tf, positions: where in its file each word stands, as written to ``table``.
+
+    ``spindle.operators.positions.find_phrase`` searches the written table for phrases.
+    """
+    target = table or work_path(spark, "positional-index")
+    found = positions.positional_postings(_corpus(spark, folder))
+    # Sorted by word, so that a search skips the files and row groups of all others.
+    found.repartitionByRange("word", "file_path", "stretch").sortWithinPartitions("word", "file_path", "stretch").write.parquet(target)
+    return positions.whole_positions(spark.read.parquet(target))
+
+
+def spelling_suggestions(spark: SparkSession, folder: str, ratio: int = 10) -> DataFrame:
+    """word, cnt, suggestion, suggestion_cnt: likely misspellings, each with the far more common
+    word that is one edit away.  Words are compared in lower case; those with digits are left out."""
+    words_found = text.word_count(_corpus(spark, folder)).filter(~F.col("word").rlike("[0-9]"))
+    counts = words_found.groupBy(F.lower("word").alias("word")).agg(F.sum("cnt").alias("cnt"))
+    return suggestions.suggest_spellings(counts, ratio)

@@ -254,3 +254,22 @@ tokens AS (SELECT month, doc, unnest(regexp_extract_all(line, '[a-zA-Z0-9-]+'))
 SELECT month, count(DISTINCT word)::BIGINT AS words, count(DISTINCT doc)::BIGINT AS documents,
        count(DISTINCT (word, doc))::BIGINT AS postings, count(word)::BIGINT AS occurrences
 FROM months LEFT JOIN tokens USING (month) GROUP BY month"""
+
+POSITIONAL_INDEX_SQL = "WITH " + CORPUS_CTE + """,
+seq AS (
+  SELECT file_path, line_no, line_id, unnest(regexp_extract_all(line, '[a-zA-Z0-9-]+')) AS word,
+         generate_subscripts(regexp_extract_all(line, '[a-zA-Z0-9-]+'), 1) AS nth
+  FROM corpus
+),
+numbered AS (SELECT word, file_path, row_number() OVER (PARTITION BY file_path ORDER BY line_no, line_id, nth) AS position FROM seq)
+SELECT word, file_path, count(*)::BIGINT AS tf, list(position ORDER BY position) AS positions FROM numbered GROUP BY ALL"""
+
+SPELLING_SUGGESTIONS_SQL = "WITH " + CORPUS_CTE + """,
+vocabulary AS (SELECT lower(word) AS word, count(*)::BIGINT AS cnt FROM tokens WHERE NOT regexp_matches(word, '[0-9]') GROUP BY 1),
+near AS (
+  SELECT a.word, a.cnt, b.word AS suggestion, b.cnt AS suggestion_cnt,
+         row_number() OVER (PARTITION BY a.word ORDER BY b.cnt DESC, b.word) AS choice
+  FROM vocabulary a JOIN vocabulary b ON b.cnt >= 10 * a.cnt AND abs(len(a.word) - len(b.word)) <= 1
+  WHERE len(a.word) >= 4 AND damerau_levenshtein(a.word, b.word) = 1
+)
+SELECT word, cnt, suggestion, suggestion_cnt FROM near WHERE choice = 1"""

@@ -16,7 +16,7 @@ from spindle.functions.text import base_name, is_hidden, utc_day
 from spindle.operators import ordering, text
 from spindle.plans.params import ingestion_point
 from spindle.session import broadcast_if_bounded, cut_lineage, work_path
-from spindle.sources import increments
+from spindle.sources import increments, numbering
 from spindle.sources.corpus import corpus_as_of, doc_corpus
 from spindle.sources.integers import integer_lines
 from spindle.sources.tables import read_table
@@ -158,41 +158,37 @@ def inverted_index_store(spark: SparkSession, folder: str, index: str | None = N
 
 
 def append_numbers(
-    spark: SparkSession, number_lines: DataFrame, numbering: str, t1: dt.datetime, t2: dt.datetime, rejects: str
+    spark: SparkSession, number_lines: DataFrame, table: str, t1: dt.datetime, t2: dt.datetime, rejects: str
 ) -> None:
-    """Adds the lines ingested in (t1, t2] to a stored numbering kept as value runs
-    (value, cnt, first_position, last_position).  Invalid new lines go to ``rejects``.
+    """Adds the lines ingested in (t1, t2] to a stored numbering (see ``spindle.sources.numbering``).
 
-    A new value moves all positions after it, so each part holds the whole numbering,
-    one row per distinct value; earlier ones stay as they were.
+    Invalid new lines go to ``rejects``.  Only value ranges that get new values are rewritten.
     """
-    if not increments.is_due(spark, numbering, t1, t2):
+    if not increments.is_due(spark, table, t1, t2):
         return
     window = (F.col("ingested_at") > F.lit(t1)) & (F.col("ingested_at") <= F.lit(t2))
     new = integer_lines(number_lines.filter(window))
     bad = new.filter(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
     if increments.micros(t2) not in increments.parts(spark, rejects):
         increments.add(bad, rejects, t2)
-    added = new.filter(F.col("reason").isNull()).groupBy("value").agg(F.count(F.lit(1)).alias("cnt"))
-    stored = increments.read_latest(spark, numbering).select("value", "cnt")
-    counts = stored.unionByName(added).groupBy("value").agg(F.sum("cnt").alias("cnt"))
-    ends = ordering.running_totals(counts, [F.col("value").asc()], {"last_position": F.col("cnt")})
-    first = (F.col("last_position") - F.col("cnt") + 1).alias("first_position")
-    increments.add(ends.select("value", "cnt", first, "last_position"), numbering, t2)
+    numbering.add_counts(cut_lineage(_value_counts(new)), table, t2)
+
+
+def _value_counts(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(F.col("reason").isNull()).groupBy("value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def numbered_sort_append(
-    spark: SparkSession, folder: str, t1: dt.datetime | None = None, t2: dt.datetime | None = None, numbering: str | None = None
+    spark: SparkSession, folder: str, t1: dt.datetime | None = None, t2: dt.datetime | None = None, table: str | None = None
 ) -> DataFrame:
     """position, value of every valid line ingested up to ``t2``, reached by adding the
     lines of (t1, t2] to a numbering stored as of ``t1``."""
     number_lines = read_table(spark, folder, "number_lines")
     t1 = t1 or ingestion_point(number_lines, 0.5)
     t2 = t2 or ingestion_point(number_lines, 0.75)
-    if numbering is None:
-        numbering = work_path(spark, "numbering")
+    if table is None:
+        table = work_path(spark, "numbering")
         first = integer_lines(number_lines.filter(F.col("ingested_at") <= F.lit(t1)))
-        base = ordering.value_runs(first.filter(F.col("reason").isNull()).select("value"))
-        increments.add(base.select("value", "cnt", "first_position", "last_position"), numbering, t1)
-    append_numbers(spark, number_lines, numbering, t1, t2, f"{numbering}-rejects")
-    return ordering.expand_runs(increments.read_latest(spark, numbering), ["value"]).select("position", "value")
+        numbering.add_counts(cut_lineage(_value_counts(first)), table, t1)
+    append_numbers(spark, number_lines, table, t1, t2, f"{table}-rejects")
+    return ordering.expand_runs(numbering.read_runs(spark, table), ["value"]).select("position", "value")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,9 +57,9 @@ def is_due(spark: SparkSession, table: str, after: dt.datetime, until: dt.dateti
     return True
 
 
-def add(df: DataFrame, table: str, until: dt.datetime) -> None:
-    """Writes the part that brings ``table`` to ``until``."""
-    df.write.mode("errorifexists").parquet(f"{table}/until={micros(until)}/attempt={uuid.uuid4().hex}")
+def add(df: DataFrame, table: str, until: dt.datetime, by: Sequence[str] = ()) -> None:
+    """Writes the part that brings ``table`` to ``until``, in folders named for the columns ``by``."""
+    df.write.partitionBy(*by).mode("errorifexists").parquet(f"{table}/until={micros(until)}/attempt={uuid.uuid4().hex}")
 
 
 def read(spark: SparkSession, table: str, until: int | None = None) -> DataFrame:
@@ -76,8 +76,3 @@ def compact(spark: SparkSession, table: str, content: Callable[[int], DataFrame]
     last, path = list(parts(spark, table).items())[-1]
     if not _is_snapshot(path):
         content(last).write.mode("errorifexists").parquet(f"{table}/until={last}/attempt=snapshot-{uuid.uuid4().hex}")
-
-
-def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    """Rows of the newest finished part, for tables whose parts are whole."""
-    return spark.read.parquet(list(parts(spark, table).values())[-1])

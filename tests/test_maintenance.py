@@ -6,10 +6,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from spindle.operators import clustering, similarity
 from spindle.plans import ingest, maintenance
-from spindle.sources import increments
+from spindle.sources import increments, numbering
 from spindle.sources.tables import SCHEMAS
 
 T0, T1, T2, T3 = (dt.datetime(2024, 5, day, 12, tzinfo=dt.timezone.utc) for day in (1, 2, 3, 4))
@@ -55,7 +56,7 @@ def test_index_upsert_writes_changed_documents_only(spark, doc_lines, scratch):
         maintenance.upsert_index(spark, doc_lines, index, T1, T2)
         got = {tuple(r) for r in maintenance.stored_index(spark, index).collect()}
         assert got == {("red", "x.txt", 1), ("grey", "x.txt", 1), ("blue", "y.txt", 1), ("green", "y.txt", 1)}
-    assert {r.doc for r in increments.read_latest(spark, index).collect()} == {"x.txt"}
+    assert {r.doc for r in increments.read(spark, index).filter(F.col("until") == increments.micros(T2)).collect()} == {"x.txt"}
 
 
 def test_compacting_changes_nothing_for_readers(spark, doc_lines, scratch):
@@ -84,14 +85,29 @@ def test_compacting_changes_nothing_for_readers(spark, doc_lines, scratch):
 def test_repeated_appends_keep_the_numbering(spark, scratch):
     numbers = rows_of(spark, "number_lines", [(1, "/n/a", 1, "5", T2, T2), (2, "/n/a", 2, "x", T2, T2), (3, "/n/a", 3, "-1", T2, T2)])
     table, rejects = os.path.join(scratch, "numbering"), os.path.join(scratch, "rejects")
-    increments.add(spark.createDataFrame([(5, 2, 1, 2)], "value int, cnt bigint, first_position bigint, last_position bigint"), table, T1)
+    numbering.add_counts(spark.createDataFrame([(5, 2)], "value int, cnt bigint"), table, T1)
     for _ in range(2):
         maintenance.append_numbers(spark, numbers, table, T1, T2, rejects)
-        got = sorted(tuple(r) for r in increments.read_latest(spark, table).select("value", "first_position", "last_position").collect())
+        got = sorted(tuple(r) for r in numbering.read_runs(spark, table).select("value", "first_position", "last_position").collect())
         assert got == [(-1, 1, 1), (5, 2, 4)]
         assert [r.line for r in increments.read(spark, rejects).collect()] == ["x"]
 
 
+def test_appends_leave_other_value_ranges_alone(spark, scratch):
+    table, width = os.path.join(scratch, "ranges"), 1 << numbering.RANGE_BITS
+    counts = lambda *rows: spark.createDataFrame(list(rows), "value int, cnt bigint")
+    runs = lambda: sorted(tuple(r) for r in numbering.read_runs(spark, table).collect())
+    numbering.add_counts(counts((-(1 << 31), 1), (-1, 2), (7, 3), (width, 1), ((1 << 31) - 1, 4)), table, T1)
+    before = numbering.stored_ranges(spark, table)
+    numbering.add_counts(counts((7, 1), (3, 2)), table, T2)
+    after = numbering.stored_ranges(spark, table)
+    assert [number for number in after if after[number] != before[number]] == [0]
+    lowest, highest = -(1 << 31), (1 << 31) - 1
+    assert runs() == [(lowest, 1, 1, 1), (-1, 2, 2, 3), (3, 2, 4, 5), (7, 4, 6, 9), (width, 1, 10, 10), (highest, 4, 11, 14)]
+    numbering.add_counts(counts(), table, T3)  # an interval without valid lines
+    assert numbering.stored_ranges(spark, table) == after and len(runs()) == 6
+
+
 def test_exported_files_hold_their_lines_in_order(spark, scratch):
     rows = [(i, "/a b/long.txt", i, f"line {i}", T0, T0) for i in range(1, 300)]
     rows += [(1000, "/c.txt", 2, None, T0, T0), (1001, "/c.txt", 1, "é", T0, T0), (1002, "/_hidden", 1, "no", T0, T0)]
