@@ -1,9 +1,10 @@
 """Byte-pair encoding of whole corpora through a table of distinct words.
 
-It suits tokenizers that drop white space.  Spark gathers documents in blocks of equal
-bytes; each block lists its distinct words once, every distinct word of the corpus is
-encoded once, and its ids go back to the blocks by the word's position in their lists.
-Nothing is remembered between blocks, so memory does not grow with the vocabulary.
+It suits tokenizers that drop white space.  Neighbouring documents are gathered in
+compressed blocks of about equal bytes; each block lists its distinct words once, every
+distinct word of the corpus is encoded once, and its ids go back to the blocks by the
+word's position in their lists.  Nothing is remembered between blocks, so memory does not
+grow with the vocabulary.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from spindle.llm.common import by_bytes, documents_view
 from spindle.llm.tokens import read_tokenizer
+from spindle.session import cut_lineage
 
 _SPACES = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"  # Unicode white space
 _LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
@@ -105,6 +107,48 @@ def _text_ids(lists: WordLists, ids: pa.Array) -> pa.Array:
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), data]).cast(pa.binary())
 
 
+def _packed(batches: list[pa.RecordBatch]) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        for batch in batches:
+            writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(block: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(block.as_buffer()).read_all().combine_chunks()
+
+
+def _texts(docs: pa.Table) -> pa.Array:
+    return docs["text"].combine_chunks()
+
+
+def document_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
+    """block, docs: the rows as compressed Arrow tables, each with about ``block_bytes`` of text or one longer text.
+
+    They are written to the shared checkpoint folder, so a block stays the same whichever executor is lost.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        size = 0
+        for batch in batches:
+            reached = size + np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64))
+            # A row that reaches the next multiple of the size starts a block.
+            starts = np.flatnonzero(np.diff(reached // block_bytes, prepend=0)).tolist()
+            for a, b in zip([0, *starts], [*starts, batch.num_rows]):
+                if a in starts and waiting:
+                    yield pa.RecordBatch.from_arrays([pa.array([_packed(waiting)])], ["docs"])
+                    waiting = []
+                if b > a:
+                    waiting.append(batch.slice(a, b - a))
+            size = int(reached[-1]) % block_bytes if len(reached) else size
+        if waiting:
+            yield pa.RecordBatch.from_arrays([pa.array([_packed(waiting)])], ["docs"])
+
+    return cut_lineage(rows.mapInArrow(gather, "docs binary").select(F.monotonically_increasing_id().alias("block"), "docs"))
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text", block_bytes: int = 16_000_000) -> DataFrame:
     """doc_id, ids: every whole text's token ids as little-endian 32-bit integers.
 
@@ -112,13 +156,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id
     """
     rows = documents_view(docs, doc_id, text)
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).collect()[0][0] or 0
-    blocks = 1 + size // block_bytes
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
+    blocks = document_blocks(rows, block_bytes)
 
-    def list_words(block: pa.Table) -> pa.Table:
-        parts = word_lists(block["text"].combine_chunks()).parts
-        return pa.table({"block": pa.array(np.full(len(parts), block["block"][0].as_py(), np.int32)), "place": pa.array(np.arange(len(parts), dtype=np.int32)), "word": parts})
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, docs in zip(batch["block"].to_pylist(), batch["docs"]):
+                parts = word_lists(_texts(_unpacked(docs))).parts
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(parts), number)), pa.array(np.arange(len(parts), dtype=np.int32)), parts], ["block", "place", "word"])
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PartEncoder(definition.value)
@@ -135,10 +179,11 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id
             yield pa.RecordBatch.from_arrays([batch["block"], batch["place"], ids.take(words.indices)], ["block", "place", "ids"])
 
     def join_ids(block: pa.Table, words: pa.Table) -> pa.Table:
+        docs = _unpacked(block["docs"][0])
         ids = words["ids"].combine_chunks().take(pc.sort_indices(words["place"]))
-        return pa.table({"doc_id": block["doc_id"], "ids": _text_ids(word_lists(block["text"].combine_chunks()), ids)})
+        return pa.table({"doc_id": docs["doc_id"], "ids": _text_ids(word_lists(_texts(docs)), ids)})
 
-    words = rows.groupBy("block").applyInArrow(list_words, "block int, place int, word string")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, "block int, place int, ids binary")
+    words = blocks.mapInArrow(list_words, "block long, place int, word string")
+    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, "block long, place int, ids binary")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(join_ids, f"doc_id {kind}, ids binary")
+    return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(join_ids, f"doc_id {kind}, ids binary")
