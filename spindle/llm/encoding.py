@@ -1,10 +1,10 @@
 """Byte-pair encoding of whole corpora through a table of distinct words.
 
 It suits tokenizers that drop white space.  Neighbouring documents are gathered in
-compressed blocks of about equal bytes; each block lists its distinct words once, every
-distinct word of the corpus is encoded once, and its ids go back to the blocks by the
-word's position in their lists.  Nothing is remembered between blocks, so memory does not
-grow with the vocabulary.
+compressed blocks of about equal bytes.  Each block lists its distinct words once, in
+buckets by the words' hash.  A bucket is gathered from all blocks, each distinct word in it
+is encoded once for the whole corpus, and the ids go back to the blocks by the word's
+position in their lists.  Only one bucket's words are remembered at a time.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 
 from spindle.llm.common import by_bytes, documents_view
 from spindle.llm.tokens import read_tokenizer
-from spindle.session import cut_lineage
 
 _SPACES = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"  # Unicode white space
 _LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
@@ -29,6 +29,8 @@ _LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 _SIGNED_WORD = f"^(?P<word>{_LETTERS})(?P<signs>[!-/:-@\\[-`{{-~]+)$"
 _JOINED = 200  # words of letters that go through the tokenizer as one text
 _BATCH = 250_000  # bytes given to the tokenizer at once
+_BUCKET_BYTES = 64_000_000  # bytes of text for each bucket of words
+_MAX_BUCKETS = 10_000
 
 
 class WordLists(NamedTuple):
@@ -109,7 +111,7 @@ def _text_ids(lists: WordLists, ids: pa.Array) -> pa.Array:
 
 def _packed(batches: list[pa.RecordBatch]) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as writer:
         for batch in batches:
             writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
@@ -126,7 +128,8 @@ def _texts(docs: pa.Table) -> pa.Array:
 def document_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
     """block, docs: the rows as compressed Arrow tables, each with about ``block_bytes`` of text or one longer text.
 
-    They are written to the shared checkpoint folder, so a block stays the same whichever executor is lost.
+    Read again after the loss of an executor, the rows have to come in the same order, as those
+    of a stored table do.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +149,15 @@ def document_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
         if waiting:
             yield pa.RecordBatch.from_arrays([pa.array([_packed(waiting)])], ["docs"])
 
-    return cut_lineage(rows.mapInArrow(gather, "docs binary").select(F.monotonically_increasing_id().alias("block"), "docs"))
+    return rows.mapInArrow(gather, "docs binary").select(F.monotonically_increasing_id().alias("block"), "docs").repartition("block")
+
+
+def in_buckets(parts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that gathers parts by bucket, the buckets that hold any, and where each starts and the last ends."""
+    numbers = np.fromiter(map(crc32, parts.cast(pa.binary()).to_pylist()), np.int64, len(parts)) % buckets
+    order = np.argsort(numbers, kind="stable")
+    found, starts = np.unique(numbers[order], return_index=True)
+    return order, found, np.append(starts, len(parts))
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text", block_bytes: int = 16_000_000) -> DataFrame:
@@ -156,34 +167,47 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id
     """
     rows = documents_view(docs, doc_id, text)
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).collect()[0][0] or 0
+    buckets = min(1 + size // _BUCKET_BYTES, _MAX_BUCKETS)
     blocks = document_blocks(rows, block_bytes)
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, docs in zip(batch["block"].to_pylist(), batch["docs"]):
                 parts = word_lists(_texts(_unpacked(docs))).parts
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(parts), number)), pa.array(np.arange(len(parts), dtype=np.int32)), parts], ["block", "place", "word"])
+                order, found, starts = in_buckets(parts, buckets)
+                # No word holds a line feed.
+                words = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), parts.take(pa.array(order))), "\n")
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), number)), pa.array(found), words], ["block", "bucket", "words"])
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PartEncoder(definition.value)
-        last = None  # equal words are neighbours, but may lie in two batches
+        bucket = None
         for batch in batches:
-            words = batch["word"].dictionary_encode()
-            if not len(words):
-                continue
-            if last and last[0] == words.dictionary[0]:
-                ids = pa.concat_arrays([last[1], encoder.encode(words.dictionary[1:])])
-            else:
-                ids = encoder.encode(words.dictionary)
-            last = words.dictionary[-1], ids[-1:]
-            yield pa.RecordBatch.from_arrays([batch["block"], batch["place"], ids.take(words.indices)], ["block", "place", "ids"])
+            numbers = batch["bucket"].to_numpy()
+            starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
+            for a, b in zip(starts, [*starts[1:], len(numbers)]):
+                if bucket != numbers[a]:
+                    bucket, known, ids = numbers[a], pa.array([], pa.string()), pa.array([], pa.binary())
+                lists = pc.split_pattern(batch["words"].slice(a, b - a), "\n")
+                words = lists.flatten()
+                new = pc.unique(words)
+                new = new.filter(pc.is_null(pc.index_in(new, known)))
+                known, ids = pa.concat_arrays([known, new]), pa.concat_arrays([ids, encoder.encode(new)])
+                places = pc.index_in(words, known)
+                ends = np.cumsum(pc.list_value_length(lists).to_numpy()).tolist()
+                packed = [_packed([pa.record_batch([ids.take(places[i:j])], ["ids"])]) for i, j in zip([0, *ends], ends)]
+                yield pa.RecordBatch.from_arrays([batch["block"].slice(a, b - a), batch["bucket"].slice(a, b - a), pa.array(packed, pa.binary())], ["block", "bucket", "ids"])
 
     def join_ids(block: pa.Table, words: pa.Table) -> pa.Table:
         docs = _unpacked(block["docs"][0])
-        ids = words["ids"].combine_chunks().take(pc.sort_indices(words["place"]))
-        return pa.table({"doc_id": docs["doc_id"], "ids": _text_ids(word_lists(_texts(docs)), ids)})
-
-    words = blocks.mapInArrow(list_words, "block long, place int, word string")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, "block long, place int, ids binary")
+        lists = word_lists(_texts(docs))
+        order, _, _ = in_buckets(lists.parts, buckets)
+        gathered = [_unpacked(ids)["ids"].combine_chunks() for ids in words["ids"].take(pc.sort_indices(words["bucket"]))]
+        ids = pa.concat_arrays(gathered).take(pa.array(np.argsort(order)))
+        return pa.table({"doc_id": docs["doc_id"], "ids": _text_ids(lists, ids)})
+
+    words = blocks.mapInArrow(list_words, "block long, bucket long, words string")
+    encoded = words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode_words, "block long, bucket long, ids binary")
     kind = rows.schema["doc_id"].dataType.simpleString()
     return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(join_ids, f"doc_id {kind}, ids binary")
