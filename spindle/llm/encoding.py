@@ -160,7 +160,7 @@ def in_buckets(parts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, n
     return order, found, np.append(starts, len(parts))
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text", block_bytes: int = 16_000_000) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text", block_bytes: int = 4_000_000) -> DataFrame:
     """doc_id, ids: every whole text's token ids as little-endian 32-bit integers.
 
     Null and empty texts have no ids.  Repeated rows and ids are encoded each for itself.

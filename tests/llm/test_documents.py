@@ -41,7 +41,7 @@ def test_tokens_equal_the_tokenizer(spark, monkeypatch, name, count):
         got = docs.select("doc_id", tokens.token_count_column(docs, F.col("text"), path).alias("n")).orderBy("doc_id").collect()
         assert [r["n"] for r in got] == list(map(len, wanted))
         return
-    for block_bytes, bucket_bytes in ((16_000_000, 64_000_000), (500, 900)):
+    for block_bytes, bucket_bytes in ((4_000_000, 64_000_000), (500, 900)):
         monkeypatch.setattr(encoding, "_BUCKET_BYTES", bucket_bytes)
         ids = encoding.encode_documents(docs, path, block_bytes=block_bytes)
         got = ids.select("doc_id", "ids", tokens.text_columns(docs, F.col("ids"), path)["text"].alias("back")).orderBy("doc_id").collect()
