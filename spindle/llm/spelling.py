@@ -29,10 +29,11 @@ LEVELS = ("e", "t", "a", "o", "i", "n", "s", "r", "h", "l", "d", "u", "c", "m",
 _REST = 2
 # Counts above this are taken as this, which keeps their differences at most as large.
 _MOST = 14
-# Words of one cell in one task; larger cells are split.
+# Words of a cell, and words that look for them, in one group; larger cells are split both ways.
 _CELL_WORDS = 50_000
-# Places of the trie that are searched together.
-_BLOCK = 500_000
+_SEEKING_WORDS = 100_000
+# Places of the trie that are searched, and pairs that are compared, together.
+_BLOCK = 30_000
 # Longer words are compared one pair at a time.
 _WIDE = 40
 
@@ -46,7 +47,7 @@ def _profile(words: list[str]) -> np.ndarray:
     width = len(LEVELS) + _REST
     row = np.repeat(np.arange(len(words)), [len(w) for w in words])
     counts = np.bincount(row * width + groups[letters], minlength=len(words) * width)
-    return np.minimum(counts, _MOST).reshape(len(words), width)
+    return np.minimum(counts, _MOST).astype(np.int8).reshape(len(words), width)
 
 
 class Trie:
@@ -157,15 +158,20 @@ def near_words(words: DataFrame) -> DataFrame:
     counts = [size(letters) for letters in CLASSES]
     placed = words.select("word", "n", *[c.alias(f"c{i}") for i, c in enumerate(counts)], (F.length("word") - sum(counts[1:], counts[0])).alias("c2"))
     cell = ["c0", "c1", "c2"]
-    sizes = placed.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / _CELL_WORDS).cast("int").alias("shares"))
-    sizes = broadcast_if_bounded(cut_lineage(sizes))
-    home = placed.join(sizes, cell).select(*cell, F.pmod(F.hash("word"), "shares").alias("share"), "word", "n", F.lit(True).alias("lives"), F.lit(True).alias("own"))
     # Half of the cells around are enough, because pairs count in both directions.
     steps = [s for s in itertools.product((-1, 0, 1), repeat=3) if s >= (0, 0, 0) and s.count(1) <= 1 and s.count(-1) <= 1]
-    reached = F.explode(F.array(*[F.struct(*[(F.col(c) + d).alias(c) for c, d in zip(cell, s)], F.lit(not any(s)).alias("own")) for s in steps]))
-    visits = placed.select("word", "n", reached.alias("at")).select("word", "n", "at.*").join(sizes, cell)
-    visits = visits.select(*cell, F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "word", "n", F.lit(False).alias("lives"), "own")
-    return home.unionByName(visits).groupBy(*cell, "share").applyInArrow(_near_pairs, "word string, near string, near_n long")
+    reached = F.inline(F.array(*[F.struct(*[(F.col(c) + d).alias(c) for c, d in zip(cell, s)], F.lit(not any(s)).alias("own")) for s in steps]))
+    filled = cut_lineage(placed.groupBy(*cell).agg(F.count(F.lit(1)).alias("size")))
+    seeking = filled.select("size", reached).groupBy(*cell).agg(F.sum("size").alias("seeking"))
+    parts = lambda size, most: F.ceil(F.col(size) / most).cast("int")
+    sizes = filled.join(seeking, cell).select(*cell, parts("size", _CELL_WORDS).alias("shares"), parts("seeking", _SEEKING_WORDS).alias("turns"))
+    sizes = broadcast_if_bounded(cut_lineage(sizes))
+    part = lambda parts: F.pmod(F.hash("word"), parts)
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    home = placed.join(sizes, cell).select(*cell, part("shares").alias("share"), every("turns").alias("turn"), "word", "n", F.lit(True).alias("lives"), F.lit(True).alias("own"))
+    visits = placed.select("word", "n", reached).join(sizes, cell)
+    visits = visits.select(*cell, every("shares").alias("share"), part("turns").alias("turn"), "word", "n", F.lit(False).alias("lives"), "own")
+    return home.unionByName(visits).groupBy(*cell, "share", "turn").applyInArrow(_near_pairs, "word string, near string, near_n long")
 
 
 def _roots(forms: DataFrame) -> DataFrame:

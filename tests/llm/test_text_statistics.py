@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +121,7 @@ def test_one_edit():
 def test_spelling_variants_equal_all_pairs(spark, monkeypatch, cell_words):
     """Also when cells are split."""
     monkeypatch.setattr(spelling, "_CELL_WORDS", cell_words)
+    monkeypatch.setattr(spelling, "_SEEKING_WORDS", cell_words)
     rng = random.Random(4)
     stems = ["".join(rng.choice("abeéz中") for _ in range(rng.randint(3, 9))) for _ in range(40)] + ["a" * 38, "a" * 39, "a" * 40, "a" * 41, "ab" * 300]
     words = [None, "", "abc"]
@@ -131,3 +134,17 @@ def test_spelling_variants_equal_all_pairs(spark, monkeypatch, cell_words):
     got = sorted(map(tuple, spelling.spelling_variants(rows, min_length=4).collect()), key=lambda r: r[0])
     assert got == _variants(words, 4, 2)
     assert spelling.spelling_variants(rows.limit(0)).count() == 0
+
+
+def test_near_words_of_a_full_cell_take_little_memory():
+    """The search holds a few blocks at a time, however many words are alike."""
+    rng = random.Random(6)
+    words = sorted({"".join(rng.choices("etaoinsr", k=8)) for _ in range(12_000)})
+    table = pa.table({"word": words * 2, "n": [2] * 2 * len(words), "lives": [True] * len(words) + [False] * len(words), "own": [True] * 2 * len(words)})
+    tracemalloc.start()
+    try:
+        pairs = spelling._near_pairs(table)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pairs.num_rows and peak < 100_000_000, f"{pairs.num_rows} pairs took {peak} bytes"
