@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from spindle.operators.text import top_k_per_group
 from spindle.session import broadcast_if_bounded, cut_lineage, work_path
 
-PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
-WORDS = r"[^\x20\x09]+"
+# Beside the line feed, which stands for all of them.
+PIECE_ENDS = ".,;:!?\x0B\x0C\x0D"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 EDGE = ["a", "b", "c"]
 # The bitmap of frequent pairs takes 16 MB, whatever the size of the corpus.
@@ -46,23 +46,34 @@ def _small(side: DataFrame) -> DataFrame:
 
 def _pieces(docs: DataFrame, group: str, text: str) -> DataFrame:
     """``group``, start, w: the words of each piece of text, and a number for the place of the first."""
-    pieces = docs.select(F.coalesce(F.col(group), F.lit("und")).alias(group), F.explode(F.split(F.translate(text, UPPER, LOWER), PIECE_ENDS, -1)).alias("piece"))
+    # With one character for each kind of separator, texts are split without regular expressions.
+    plain = F.translate(text, UPPER + PIECE_ENDS + "\t", LOWER + "\n" * len(PIECE_ENDS) + " ")
+    pieces = docs.select(F.coalesce(F.col(group), F.lit("und")).alias(group), F.explode(F.split(plain, "\n", -1)).alias("piece")).filter("piece <> ''")
     start = F.shiftrightunsigned(F.xxhash64("piece"), 1)
-    return pieces.select(group, start.alias("start"), F.regexp_extract_all("piece", F.lit(WORDS), 0).alias("w")).filter(F.size("w") > 0)
+    return pieces.select(group, start.alias("start"), F.array_remove(F.split("piece", " ", -1), "").alias("w"))
 
 
-def _hashes(group: Column, words: Column) -> Column:
-    """For each word, numbers for it with the next word and with the next two; null where a piece ends."""
+def _following(words: Column) -> Column:
+    """For each word, a struct of it and the next two as a, b, c; null where a piece ends."""
+    return F.arrays_zip(words.alias("a"), F.slice(words, 2, F.size(words)).alias("b"), F.slice(words, 3, F.size(words)).alias("c"))
+
+
+def _numbers(group: Column, a: Column, b: Column, c: Column) -> Column:
+    """Numbers for a word with the next word and with the next two; null where a piece ends."""
     number = lambda *of: F.shiftrightunsigned(F.xxhash64(group, *of), 64 - _HASH_BITS)
-    following = F.arrays_zip(words.alias("a"), F.slice(words, 2, F.size(words)).alias("b"), F.slice(words, 3, F.size(words)).alias("c"))
-    pair = lambda e: F.when(e["b"].isNotNull(), number(e["a"], e["b"]))
-    triple = lambda e: F.when(e["c"].isNotNull(), number(e["a"], e["b"], e["c"]))
-    return F.flatten(F.transform(following, lambda e: F.array(pair(e), triple(e))))
+    return F.array(F.when(b.isNotNull(), number(a, b)), F.when(c.isNotNull(), number(a, b, c)))
+
+
+def _hashes(group: Column, words: Column) -> Column:
+    """The numbers of all words of a piece, two for each word."""
+    return F.flatten(F.transform(_following(words), lambda e: _numbers(group, e["a"], e["b"], e["c"])))
 
 
 def frequent_slots(pieces: DataFrame, group: str, least: int) -> np.ndarray:
     """Bitmap of all phrases of two and three words that occur ``least`` times."""
-    hashes = pieces.select(F.explode(_hashes(F.col(group), F.col("w"))).alias("hash")).filter("hash is not null")
+    # Rows of three words, unlike arrays of them, are hashed by compiled code.
+    phrases = pieces.select(group, F.inline(_following(F.col("w"))))
+    hashes = phrases.select(F.explode(_numbers(F.col(group), F.col("a"), F.col("b"), F.col("c"))).alias("hash")).filter("hash is not null")
     full = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
     full = full.select(F.shiftright("hash", _HASH_BITS - _BITMAP_BITS).alias("slot"))
     # Spark's bitmap functions number places from 1 and cut them into blocks of 4096 bytes.
