@@ -20,6 +20,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -385,6 +387,39 @@ def convergence(shifts: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _nearest_of_each(point: str, models: Sequence[Centroids]) -> Column:
+    """Array of the cluster_id and sq_distance of the nearest centroid in each model, as ``nearest`` finds them.
+
+    Unrolled into one expression, many models outgrow what the JVM compiles, so whole
+    batches of points are compared here.
+    """
+    dims = _check(models[0])[1]
+    if any(_check(m)[1] != dims for m in models):
+        raise ValueError("models differ in dimension")
+    tables = [(np.array(_check(m)[0], np.int32), np.array([m[cid] for cid in sorted(m)], np.float64)) for m in models]
+
+    @F.arrow_udf("array<struct<cluster_id int, sq_distance double>>")
+    def compared(points: pa.Array) -> pa.Array:
+        coordinates = points.flatten().to_numpy(zero_copy_only=False).reshape(len(points), dims).T
+        ids = np.empty((len(points), len(tables)), np.int32)
+        squares = np.empty((len(points), len(tables)))
+        for i, (names, centres) in enumerate(tables):
+            least = None
+            for name, centre in zip(names, centres):
+                square = sum((x - c) * (x - c) for x, c in zip(coordinates, centre))
+                distance = np.sqrt(square)
+                if least is None:
+                    least, ids[:, i], squares[:, i] = distance, name, square
+                    continue
+                nearer = distance < least
+                least = np.where(nearer, distance, least)
+                ids[nearer, i], squares[nearer, i] = name, square[nearer]
+        found = pa.StructArray.from_arrays([pa.array(ids.ravel()), pa.array(squares.ravel())], ["cluster_id", "sq_distance"])
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(points) + 1) * len(tables), pa.int32()), found)
+
+    return compared(F.when(_is_sound(point, dims), F.col(point)).otherwise(_raise_bad(point)))
+
+
 def kmeans_many(
     points: DataFrame,
     starts: Mapping[str, Sequence[Sequence[float]]],
@@ -394,8 +429,8 @@ def kmeans_many(
 ) -> dict[str, KMeansRun]:
     """Runs one k-means per named start, sharing each pass's scan of the points.
 
-    Every pass evaluates the nearest centroid of each model still running in a
-    single projection and aggregates by (model, cluster), so ``len(starts)`` runs
+    Every pass finds the nearest centroid of each model still running in a
+    single scan and aggregates by (model, cluster), so ``len(starts)`` runs
     cost one scan per pass instead of one per model.  Each run stops on its own
     terms, exactly as ``kmeans`` would.
     """
@@ -414,15 +449,11 @@ def kmeans_many(
             if not active:
                 break
             dims = len(next(iter(current[active[0]].values())))
-            picks = F.array(
-                *[
-                    F.struct(F.lit(i).alias("model"), nearest(point, current[n]).alias("b"))
-                    for i, n in enumerate(active)
-                ]
-            )
+            picks = _nearest_of_each(point, [current[n] for n in active])
             rows = (
-                data.select(point, F.explode(picks).alias("m"))
-                .groupBy(F.col("m.model").alias("model"), F.col("m.b.cluster_id").alias("cluster_id"))
+                data.select(point, picks.alias("picks"))
+                .select(point, F.posexplode("picks").alias("model", "b"))
+                .groupBy("model", F.col("b.cluster_id").alias("cluster_id"))
                 .agg(
                     F.count(F.lit(1)).alias("size"),
                     F.array(*[F.avg(F.col(point)[d]) for d in range(dims)]).alias("centroid"),
@@ -466,7 +497,6 @@ def total_sse_many(points: DataFrame, models: Mapping[str, Centroids], point: st
     names = [n for n in sorted(models) if models[n]]
     if not names:
         return {n: 0.0 for n in models}
-    sums = points.agg(*[F.sum(nearest(point, models[n])["sq_distance"]).alias(f"m{i}") for i, n in enumerate(names)]).collect()[0]
-    result = {n: 0.0 for n in models}
-    result.update({n: float(sums[f"m{i}"] or 0.0) for i, n in enumerate(names)})
-    return result
+    picks = points.select(_nearest_of_each(point, [models[n] for n in names]).alias("picks"))
+    sums = picks.select(F.posexplode("picks").alias("model", "b")).groupBy("model").agg(F.sum("b.sq_distance").alias("sse")).collect()
+    return dict.fromkeys(models, 0.0) | {names[r["model"]]: float(r["sse"]) for r in sums}

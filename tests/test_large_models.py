@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spindle.operators import clustering, codebook, document_clusters
 from spindle.plans import points
@@ -103,3 +104,15 @@ def test_document_clusters_equal_dense_vectors(spark, scratch, k):
     assert got == _dense_clusters(tf, k)
     assert got["twin-a"] == got["twin-b"] == 0
     assert spark.read.parquet(f"{scratch}/0").columns == ["word", "weights"]
+
+
+def test_many_models_are_compared_in_a_plan_of_fixed_size(spark):
+    """Each finds the same centroid as alone, ties and far points included."""
+    models = [{2 * i: [float(i), float(i % 3)] for i in range(k)} for k in range(1, 41)]
+    pts = spark.createDataFrame([([0.5, 0.0],), ([1.5, 1.5],), ([-3.0, 1e9],), ([1e200, 0.0],), ([7.25, 1.0],)], "point array<double>")
+    together = clustering._nearest_of_each("point", models)
+    few = (0, 1, 7, 39)
+    alone = [clustering.nearest("point", models[i]) for i in few]
+    for row in pts.select(together.alias("all"), F.array(*alone).alias("alone")).collect():
+        assert [tuple(row["all"][i]) for i in few] == [(r["cluster_id"], r["sq_distance"]) for r in row["alone"]]
+    assert len(pts.select(together)._jdf.queryExecution().toString()) < 10_000
