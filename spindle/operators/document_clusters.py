@@ -1,31 +1,50 @@
 """K-means over documents as vectors of word weights.
 
-A vector has one coordinate per word of the corpus, nearly all of them zero, so vectors
-and centroids are kept as long tables.  The distance of a document from a centroid
-follows from their dot product and the centroid's length, and only words that both hold
-add to a dot product.
+A vector has one coordinate per word of the corpus, nearly all of them zero.  The distance of
+a document from a centroid follows from their dot product and the centroid's length, and only
+words that both hold add to a dot product.
+
+Documents are numbered, and every word is kept with the numbers of its documents and its
+counts there, in pages.  So no pass exchanges words or names per occurrence: it exchanges
+pages at most, besides a row for each word and for each document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spindle.operators.clustering import DEFAULT_MAX_ITER, DEFAULT_TOL
-from spindle.session import broadcast_if_bounded, cut_lineage
+from spindle.operators.ordering import running_totals
+from spindle.session import broadcast_if_bounded, cut_lineage, work_path
 
 # Distances this close are ties, which go to the lowest cluster id.
 TIE = 1e-9
 # Squared distances come from sums near 1, which are exact to about this much.
 _ROUNDING = 1e-14
+# Documents whose counts of one word share a row at most.
+_PAGE = 1 << 16
+
+
+def numbered_documents(tf: DataFrame, doc: str = "doc") -> DataFrame:
+    """``doc``, number, length: the documents numbered by name, with the lengths of their count vectors."""
+    lengths = tf.groupBy(doc).agg(F.sqrt(F.sum(F.col("tf").cast("double") * F.col("tf"))).alias("length"))
+    numbered = running_totals(lengths.filter(F.col(doc).isNotNull()), [F.col(doc).asc()], {"number": F.lit(1)})
+    return cut_lineage(numbered.select(doc, "number", "length"))
 
 
-def unit_vectors(tf: DataFrame, doc: str = "doc") -> DataFrame:
-    """word, ``doc``, weight: occurrences scaled so that each document's vector has length 1."""
-    lengths = tf.groupBy(doc).agg(F.sqrt(F.sum(F.col("tf").cast("double") * F.col("tf"))).alias("_length"))
-    return tf.join(broadcast_if_bounded(lengths), doc).select("word", doc, (F.col("tf") / F.col("_length")).alias("weight"))
+def word_pages(tf: DataFrame, documents: DataFrame, doc: str = "doc") -> DataFrame:
+    """word, number, tf: each word with the numbers of its documents and its count in each, in pages."""
+    path = work_path(tf.sparkSession, "word-pages")
+    numbers = documents.select(doc, F.col("number").cast("int").alias("number"))
+    entries = tf.join(broadcast_if_bounded(numbers), doc).select("word", "number", "tf")
+    pages = entries.groupBy("word", F.floor(F.col("number") / _PAGE).alias("page")).agg(
+        F.sort_array(F.collect_list(F.struct("number", "tf"))).alias("_entries")
+    )
+    pages.select("word", F.col("_entries.number").alias("number"), F.col("_entries.tf").alias("tf")).write.parquet(path)
+    return tf.sparkSession.read.parquet(path)
 
 
 def largest_documents(tf: DataFrame, k: int, doc: str = "doc") -> list[str]:
@@ -34,27 +53,34 @@ def largest_documents(tf: DataFrame, k: int, doc: str = "doc") -> list[str]:
     return [r[0] for r in sizes.orderBy(F.col("n").desc(), F.col(doc).asc()).limit(k).collect()]
 
 
-def _nearest(dots: Column, norms: dict[int, float]) -> Column:
+def _nearest(dots: dict[int, Column], norms: dict[int, float]) -> Column:
     """cluster_id of the nearest centroid from the dot products with all of them."""
     gaps = {i: F.greatest(F.lit(1.0 + norm) - 2 * dots[i], F.lit(0.0)) for i, norm in sorted(norms.items())}
     least = F.sqrt(F.array_min(F.array(*gaps.values())))
     return F.coalesce(*[F.when(gap <= (least + TIE) * (least + TIE) + _ROUNDING, i) for i, gap in gaps.items()])
 
 
-def _labels(vectors: DataFrame, centres: DataFrame, norms: dict[int, float], doc: str) -> DataFrame:
-    """``doc``, cluster_id: one row per document."""
-    k = max(norms) + 1
-    shared = vectors.join(broadcast_if_bounded(centres), "word", "left")
-    product = lambda i: F.coalesce(F.sum(F.col("weight") * F.col("weights")[i]), F.lit(0.0))
-    dots = shared.groupBy(doc).agg(F.array(*[product(i) for i in range(k)]).alias("dots"))
-    return cut_lineage(dots.select(doc, _nearest(F.col("dots"), norms).alias("cluster_id")))
+def _entries(pages: DataFrame, *keep: str) -> DataFrame:
+    """``*keep``, number, tf: one row for each document of a page."""
+    return pages.select(*keep, F.inline(F.arrays_zip("number", "tf")))
+
+
+def _labels(pages: DataFrame, documents: DataFrame, centres: DataFrame, norms: dict[int, float]) -> DataFrame:
+    """``documents`` with the cluster_id of the nearest centroid, and the one before as ``was``."""
+    shared = _entries(pages.join(broadcast_if_bounded(centres), "word"), "weights")
+    sums = F.array(*[F.sum(F.col("tf") * F.col("weights")[i]) for i in range(max(norms) + 1)])
+    dots = shared.groupBy("number").agg(sums.alias("dots"))
+    # Documents that share no word with any centroid have no sums.
+    cosines = {i: F.coalesce(F.col("dots")[i] / F.col("length"), F.lit(0.0)) for i in norms}
+    placed = documents.drop("was").withColumnRenamed("cluster_id", "was").join(dots, "number", "left")
+    return cut_lineage(placed.withColumn("cluster_id", _nearest(cosines, norms)).drop("dots"))
 
 
-def _means(vectors: DataFrame, labels: DataFrame, sizes: dict[int, int], k: int, doc: str) -> DataFrame:
-    """word, weights: the mean vector of each cluster; a cluster without members has no weights."""
-    member = vectors.join(broadcast_if_bounded(labels), doc)
-    mean = lambda i: F.sum(F.when(F.col("cluster_id") == i, F.col("weight")).otherwise(0.0)) / sizes[i] if i in sizes else F.lit(None).cast("double")
-    return member.groupBy("word").agg(F.array(*[mean(i) for i in range(k)]).alias("weights"))
+def _mean(cluster: str, sizes: dict[int, int], k: int) -> Column:
+    """A word's mean weight in each cluster of the column ``cluster``, null for those without members."""
+    weight = F.col("tf") / F.col("length")
+    total = lambda i: F.sum(F.when(F.col(cluster) == i, weight).otherwise(0.0))
+    return F.array(*[total(i) / sizes[i] if i in sizes else F.lit(None).cast("double") for i in range(k)])
 
 
 def cluster_documents(
@@ -75,23 +101,27 @@ def cluster_documents(
     k = len(seeds)
     if not k:
         return spark.createDataFrame([], f"{doc} string, cluster_id int")
-    vectors = cut_lineage(unit_vectors(tf, doc))
-    first = F.array(*[F.sum(F.when(F.col(doc) == seed, F.col("weight")).otherwise(0.0)) for seed in seeds])
-    centres = cut_lineage(vectors.filter(F.col(doc).isin(list(seeds))).groupBy("word").agg(first.alias("weights")))
-    norms = dict.fromkeys(range(k), 1.0)
+    documents = numbered_documents(tf, doc)
+    pages = word_pages(tf, documents, doc)
+    # To begin with, each seed is the only member of its cluster.
+    seed = F.coalesce(*[F.when(F.col(doc) == name, i) for i, name in enumerate(seeds)])
+    labels, sizes, norms = documents.withColumn("cluster_id", seed), dict.fromkeys(range(k), 1), dict.fromkeys(range(k), 1.0)
+    first = _entries(pages, "word").join(F.broadcast(labels.filter(F.col("cluster_id").isNotNull())), "number")
+    centres = cut_lineage(first.groupBy("word").agg(_mean("cluster_id", sizes, k).alias("weights")))
     for iteration in range(max_iter):
-        labels = _labels(vectors, centres, norms, doc)
+        labels, before = _labels(pages, labels, centres, norms), sizes
         sizes = {r["cluster_id"]: r["count"] for r in labels.groupBy("cluster_id").count().collect()}
-        path = f"{root.rstrip('/')}/{iteration}"
-        _means(vectors, labels, sizes, k, doc).write.mode("overwrite").parquet(path)
-        moved = spark.read.parquet(path)
-        both = moved.join(centres.withColumnRenamed("weights", "old"), "word", "full")
-        new, old = (lambda i: F.coalesce(F.col("weights")[i], F.lit(0.0))), (lambda i: F.coalesce(F.col("old")[i], F.lit(0.0)))
-        row = both.agg(
+        members = _entries(pages, "word").join(broadcast_if_bounded(labels.select("number", "length", "cluster_id", "was")), "number")
+        # The centroids before are summed up again beside the new ones, which saves joining both by word.
+        moved = members.groupBy("word").agg(_mean("cluster_id", sizes, k).alias("weights"), _mean("was", before, k).alias("old"))
+        path, seen = f"{root.rstrip('/')}/{iteration}", Observation()
+        new, old = (lambda i: F.col("weights")[i]), (lambda i: F.col("old")[i])
+        moved.observe(
+            seen,
             *[F.max(F.abs(new(i) - old(i))).alias(f"shift{i}") for i in sizes],
             *[F.sum(new(i) * new(i)).alias(f"norm{i}") for i in sizes],
-        ).collect()[0]
-        centres, norms = moved, {i: row[f"norm{i}"] for i in sizes}
-        if sum(row[f"shift{i}"] <= tol for i in sizes) == k:
+        ).select("word", "weights").write.mode("overwrite").parquet(path)
+        centres, norms = spark.read.parquet(path), {i: seen.get[f"norm{i}"] for i in sizes}
+        if sum(seen.get[f"shift{i}"] <= tol for i in sizes) == k:
             break
-    return _labels(vectors, centres, norms, doc)
+    return _labels(pages, labels, centres, norms).select(doc, "cluster_id")

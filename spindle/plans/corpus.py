@@ -321,7 +321,10 @@ def document_clusters(spark: SparkSession, folder: str, k: int = 2, root: str |
 
     Each pass's centroids are saved below ``root``.
     """
-    tf = cut_lineage(_tf(spark, folder))
+    # Parquet stores the repeated words and names once, unlike a checkpoint.
+    path = work_path(spark, "document-words")
+    _tf(spark, folder).write.parquet(path)
+    tf = spark.read.parquet(path)
     return clusters.cluster_documents(tf, clusters.largest_documents(tf, k), root or work_path(spark, "document-clusters"))
 
 

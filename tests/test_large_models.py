@@ -106,6 +106,24 @@ def test_document_clusters_equal_dense_vectors(spark, scratch, k):
     assert spark.read.parquet(f"{scratch}/0").columns == ["word", "weights"]
 
 
+def test_documents_of_a_word_share_rows(spark, scratch, monkeypatch):
+    """Passes read a row for each page of a word, not for each document; nothing needs to be broadcast."""
+    rng = np.random.default_rng(3)
+    tf = [(f"w{w}", f"d{d:02d}", int(n)) for d in range(60) for w, n in enumerate(rng.poisson(2 if d % 3 else 0.5, 9)) if n]
+    table = spark.createDataFrame(tf, "word string, doc string, tf bigint")
+    documents = document_clusters.numbered_documents(table)
+    assert document_clusters.word_pages(table, documents).count() == len({w for w, _, _ in tf})
+    monkeypatch.setattr(document_clusters, "_PAGE", 16)
+    monkeypatch.setattr(document_clusters, "broadcast_if_bounded", lambda df: df.hint("merge"))
+    pages = document_clusters.word_pages(table, documents).collect()
+    assert len(pages) <= 4 * len({w for w, _, _ in tf}) and max(len(p.number) for p in pages) <= 16
+    names = {r.number: r.doc for r in documents.collect()}
+    assert sorted((p.word, names[i], n) for p in pages for i, n in zip(p.number, p.tf)) == sorted(tf)
+    seeds = document_clusters.largest_documents(table, 3)
+    got = {r.doc: r.cluster_id for r in document_clusters.cluster_documents(table, seeds, scratch).collect()}
+    assert got == _dense_clusters(tf, 3)
+
+
 def test_many_models_are_compared_in_a_plan_of_fixed_size(spark):
     """Each finds the same centroid as alone, ties and far points included."""
     models = [{2 * i: [float(i), float(i % 3)] for i in range(k)} for k in range(1, 41)]
